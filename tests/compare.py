@@ -78,16 +78,31 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
             if isinstance(v, float) and math.isnan(v):
                 vals.append("NaN")
             elif isinstance(v, list):
-                vals.append(tuple(v))
+                vals.append(tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in v))
             else:
                 vals.append(v)
         out.append(tuple(vals))
     return cols, out
 
 
+def _plain(v):
+    import datetime as dt
+
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    return v
+
+
 def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
-    pdf = con.execute(sql).fetchdf()
-    return list(pdf.columns), _rows(pdf)
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, [tuple(_plain(x) for x in r) for r in cur.fetchall()]
 
 
 def assert_same(df, con, sql: str, rel: float = 1e-9, ordered: bool = False) -> int:
