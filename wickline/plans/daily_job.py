@@ -287,3 +287,50 @@ SELECT symbol, interval, snapshot_date, open_time,
 FROM newest
 WHERE open_time IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR low = 0
 """
+
+
+def metrics_cells(m: DataFrame) -> DataFrame:
+    """Metrics rows with the month column that, with symbol and interval, keys their storage cell."""
+    return m.withColumn("_month", F.trunc(utc_day("date"), "month"))
+
+
+def merge_metrics(table, name: str, m: DataFrame) -> dict:
+    """Bring the cell-stored metrics table ``name`` to exactly ``m`` by rewriting changed cells only."""
+    return table.merge_cells(name, metrics_cells(m), ("symbol", "interval", "_month"), ("symbol", "interval", "date"))
+
+
+def second_newest_snapshot(ohlc: DataFrame) -> DataFrame:
+    """Rows of each series' second-newest snapshot, or its newest where it has only one."""
+    from wickline.operators.candles import snapshot_ranks
+    from wickline.operators.joins import bounded
+
+    ranks = snapshot_ranks(ohlc)
+    chosen = ranks.groupBy("symbol", "interval").agg(
+        F.max(F.when(F.col("snapshot_rank") == 2, F.col("snapshot_date"))).alias("_second"),
+        F.max("snapshot_date").alias("_newest"),
+    ).select("symbol", "interval", F.coalesce("_second", "_newest").alias("snapshot_date"))
+    return ohlc.join(bounded(chosen), ["symbol", "interval", "snapshot_date"], "left_semi")
+
+
+def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Start from metrics of the previous snapshots, then merge in only what the newest snapshot changed.
+
+    The table is stored in (symbol, interval, month) cells. The merge
+    rewrites cells whose rows changed (added, revised or removed candles, or
+    a series accepted or rejected anew), drops cells that no longer exist,
+    and leaves all other cells' files untouched. Merging the same snapshot
+    again finds no changed cell and writes nothing.
+    """
+    from wickline.sources.warehouse import CellTable
+
+    table = CellTable(spark, warehouse or work_folder(spark, "warehouse"))
+    ohlc = ohlc_rows(spark, data_dir)
+    start, _ = metrics_of(second_newest_snapshot(ohlc))
+    merge_metrics(table, "daily_range", start)
+    target, report = metrics_of(newest_snapshot(ohlc))
+    first = merge_metrics(table, "daily_range", target)
+    again = merge_metrics(table, "daily_range", target)
+    log.info("merge wrote %s; repeated merge %s", first, again)
+    if again["written"] or again["dropped"]:
+        raise RuntimeError("repeating the merge changed the table")
+    return declare_non_nullable(table.read("daily_range").drop("_month"))

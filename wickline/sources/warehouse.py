@@ -38,6 +38,7 @@ class TableVersion:
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...]
+    cells: dict | None = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -89,6 +90,7 @@ class Warehouse:
             path=f"{self._table_dir(name)}/{meta['version']}",
             schema=T.StructType.fromJson(meta["schema"]),
             partition_by=tuple(meta.get("partition_by", ())),
+            cells=meta.get("cells"),
         )
 
     def exists(self, name: str) -> bool:
@@ -136,6 +138,11 @@ class Warehouse:
         if v is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
         reader = self.spark.read.schema(v.schema)
+        if v.cells is not None:
+            paths = [f"{self._table_dir(name)}/{rel}" for rel in sorted(v.cells.values())]
+            if not paths:
+                return self.spark.createDataFrame([], v.schema)
+            return reader.parquet(*paths).select(*[f.name for f in v.schema.fields])
         if v.partition_by:
             reader = reader.option("basePath", v.path)
         return reader.parquet(v.path).select(*[f.name for f in v.schema.fields])
@@ -143,3 +150,100 @@ class Warehouse:
     def properties(self, name: str) -> dict:
         text = _read_text(self.spark, f"{self._table_dir(name)}/{POINTER}")
         return json.loads(text).get("properties", {}) if text else {}
+
+
+CELL = "cell"
+
+
+def _cell_key(cols: tuple[str, ...]):
+    from pyspark.sql import functions as F
+
+    return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256).substr(1, 24)
+
+
+def _checksums(df: DataFrame) -> DataFrame:
+    """Per cell: row count and two independent order-free hash sums of the rows."""
+    from pyspark.sql import functions as F
+
+    cols = [F.col(c) for c in df.columns if c != CELL]
+    return df.groupBy(CELL).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
+    )
+
+
+class CellTable(Warehouse):
+    """A table stored as independent cells (for example one per series and month).
+
+    The pointer file lists the folder of every cell. Replacing writes all
+    cells; merging compares per-cell checksums of the current and the new
+    content, writes only cells that changed, drops cells that vanished, and
+    keeps every other cell's files untouched. A merge with nothing to change
+    writes nothing.
+    """
+
+    def _commit(self, name: str, schema: T.StructType, version: str, cells: dict, cell_cols, properties=None) -> None:
+        meta = {
+            "version": version,
+            "schema": json.loads(schema.json()),
+            "partition_by": [],
+            "cells": cells,
+            "cell_columns": list(cell_cols),
+            "properties": properties or {},
+        }
+        _write_text_atomically(self.spark, f"{self._table_dir(name)}/{POINTER}", json.dumps(meta))
+        self.read(name).createOrReplaceTempView(name)
+
+    def _write_cells(self, name: str, keyed: DataFrame, sort_within: tuple[str, ...]) -> tuple[str, list[str]]:
+        version = f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        path = f"{self._table_dir(name)}/{version}"
+        out = keyed.repartition(CELL)
+        out = out.sortWithinPartitions(CELL, *sort_within)
+        out.write.mode("errorifexists").partitionBy(CELL).parquet(path)
+        written = [r[CELL] for r in keyed.select(CELL).distinct().collect()]
+        return version, written
+
+    def replace_cells(self, name: str, df: DataFrame, cell_cols: tuple[str, ...], sort_within: tuple[str, ...] = ()) -> None:
+        """Write ``df`` as a new version made of cells keyed by ``cell_cols``."""
+        keyed = df.withColumn(CELL, _cell_key(cell_cols))
+        version, written = self._write_cells(name, keyed, sort_within)
+        cells = {c: f"{version}/{CELL}={c}" for c in written}
+        self._commit(name, df.schema, version, cells, cell_cols)
+
+    def merge_cells(self, name: str, df: DataFrame, cell_cols: tuple[str, ...], sort_within: tuple[str, ...] = ()) -> dict:
+        """Make ``name`` hold exactly ``df``, rewriting only the cells whose content differs.
+
+        Returns counts of cells written, dropped and kept.
+        """
+        from pyspark.sql import functions as F
+
+        v = self.current(name)
+        if v is None or v.cells is None:
+            self.replace_cells(name, df, cell_cols, sort_within)
+            return {"written": -1, "dropped": 0, "kept": 0}
+        keyed_new = df.withColumn(CELL, _cell_key(cell_cols))
+        keyed_old = self.read(name).withColumn(CELL, _cell_key(cell_cols))
+        new_sums = _checksums(keyed_new)
+        old_sums = _checksums(keyed_old)
+        j = new_sums.alias("a").join(old_sums.alias("b"), CELL, "full_outer")
+        same = (F.col("a.n") == F.col("b.n")) & (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
+        # One row per cell: a small table of keys, not data.
+        diff = j.select(
+            CELL,
+            F.col("a.n").isNotNull().alias("in_new"),
+            F.col("b.n").isNotNull().alias("in_old"),
+            F.coalesce(same, F.lit(False)).alias("same"),
+        ).collect()
+        changed = [r[CELL] for r in diff if r["in_new"] and not r["same"]]
+        dropped = [r[CELL] for r in diff if r["in_old"] and not r["in_new"]]
+        if not changed and not dropped:
+            return {"written": 0, "dropped": 0, "kept": len(v.cells)}
+        cells = {c: p for c, p in v.cells.items() if c not in set(changed) | set(dropped)}
+        version = v.path.rsplit("/", 1)[-1]
+        if changed:
+            to_write = keyed_new.where(F.col(CELL).isin(changed))
+            version, written = self._write_cells(name, to_write, sort_within)
+            cells.update({c: f"{version}/{CELL}={c}" for c in written})
+        self._commit(name, df.schema, version, cells, cell_cols)
+        return {"written": len(changed), "dropped": len(dropped), "kept": len(cells) - len(changed)}
