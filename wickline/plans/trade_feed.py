@@ -113,7 +113,7 @@ DEDUPE_TRADES_SQL = DISTINCT_TRADES_SQL + """
 SELECT trade_id, symbol, price, qty, quote_qty, trade_time, is_buyer_maker, ingest_time FROM D
 """
 
-_CANDLE_SQL = """
+CANDLE_SQL_TEMPLATE = """
 SELECT symbol, '{interval}' AS interval,
        to_timestamp(epoch_us(trade_time) // ({seconds} * 1000000::BIGINT) * {seconds}) AS open_time,
        arg_min(price, (trade_time, trade_id)) AS open, max(price) AS high, min(price) AS low,
@@ -124,12 +124,12 @@ FROM D WHERE price IS NOT NULL GROUP BY 1, 2, 3
 """
 
 CANDLES_FROM_TRADES_SQL = DISTINCT_TRADES_SQL + " UNION ALL ".join(
-    _CANDLE_SQL.format(interval=i, seconds=s) for i, s in (("1h", 3600), ("4h", 14400), ("1d", 86400))
+    CANDLE_SQL_TEMPLATE.format(interval=i, seconds=s) for i, s in (("1h", 3600), ("4h", 14400), ("1d", 86400))
 )
 
 INTRADAY_METRICS_SQL = DISTINCT_TRADES_SQL + """
 , K AS (""" + " UNION ALL ".join(
-    _CANDLE_SQL.format(interval=i, seconds=s) for i, s in (("1h", 3600), ("4h", 14400))
+    CANDLE_SQL_TEMPLATE.format(interval=i, seconds=s) for i, s in (("1h", 3600), ("4h", 14400))
 ) + """)
 SELECT symbol, interval, open_time AS date, (open + close) / 2 AS avg_price, high - low AS price_range,
        (high - low) / NULLIF(low, 0) * 100 AS price_range_pct, (open + high + low + close) / 4 AS vwap,
@@ -227,7 +227,7 @@ GROUP BY 1, 2
 """
 
 TRADE_CANDLE_RECONCILIATION_SQL = DISTINCT_TRADES_SQL + """
-, T AS (""" + _CANDLE_SQL.format(interval="1d", seconds=86400) + """),
+, T AS (""" + CANDLE_SQL_TEMPLATE.format(interval="1d", seconds=86400) + """),
 v0 AS (SELECT * FROM ohlc_rows WHERE interval = '1d'),
 V AS (
   SELECT v0.* FROM v0 JOIN (SELECT symbol, max(snapshot_date) AS s FROM v0 GROUP BY symbol) x
