@@ -15,13 +15,19 @@ from pyspark.sql import functions as F
 from wickline.session import checkpoint_dir
 
 # Rows a derived lookup table may have and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Materialise a small derived table and broadcast it only if it has at most ``max_rows`` rows."""
     checkpoint_dir(df.sparkSession)
-    solid = df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint reuses the computed rows
+    # instead of computing them a second time.
+    df.persist()
+    try:
+        solid = df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
     if solid.count() <= max_rows:
         return F.broadcast(solid)
     return solid
