@@ -77,3 +77,9 @@ def test_incremental_merge_equals_full_and_repeats_nothing(spark, sf001, wh_root
     target, _ = daily_range(newest_snapshot(ohlc_rows(spark, sf001)))
     stats = J.merge_metrics(table, "daily_range", target)
     assert stats["written"] == 0 and table.current("daily_range").cells == before
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejected_series_matches_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(J.rejected_series(spark, d), duck(d), J.REJECTED_SERIES_SQL)

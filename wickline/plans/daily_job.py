@@ -334,3 +334,31 @@ def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str
     if again["written"] or again["dropped"]:
         raise RuntimeError("repeating the merge changed the table")
     return declare_non_nullable(table.read("daily_range").drop("_month"))
+
+
+def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of the newest snapshots that daily_range rejects, with the first column that held a NULL."""
+    _, report = metrics_of(newest_snapshot(ohlc_rows(spark, data_dir)))
+    return report.select("symbol", "interval", "null_column", F.col("null_rows").cast("long").alias("null_rows"))
+
+
+REJECTED_SERIES_SQL = """
+WITH newest AS (
+  SELECT o.* FROM ohlc_rows o
+  JOIN (SELECT symbol, interval, max(snapshot_date) AS s FROM ohlc_rows GROUP BY 1, 2) x
+    ON o.symbol = x.symbol AND o.interval = x.interval AND o.snapshot_date = x.s
+),
+f AS (
+  SELECT symbol, interval,
+         CASE WHEN open_time IS NULL THEN 1
+              WHEN open IS NULL OR close IS NULL THEN 2
+              WHEN high IS NULL OR low IS NULL THEN 3
+              WHEN (high - low) / NULLIF(low, 0) IS NULL THEN 4
+              WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 5 END AS k
+  FROM newest
+)
+SELECT symbol, interval,
+       ['date', 'avg_price', 'price_range', 'price_range_pct', 'vwap'][min(k)] AS null_column,
+       count(*) AS null_rows
+FROM f WHERE k IS NOT NULL GROUP BY 1, 2
+"""
