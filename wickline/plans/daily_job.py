@@ -73,25 +73,27 @@ def transform(spark: SparkSession, raw: DataFrame, wh: Warehouse, metrics_table:
     return declare_non_nullable(wh.read(metrics_table))
 
 
-def publish(wh: Warehouse, metrics_table: str, published_table: str, grain: str = "day") -> DataFrame:
+def publish(wh: Warehouse, metrics_table: str, published_table: str, grain: str = "day", read_back: bool = True):
     """Create or replace the published table from the metrics table.
 
     Rows are stored in partitions by the UTC day (or month or year) of date,
     and sorted within each partition by volatility level, so filters on
     date prune folders and filters on volatility_level skip row groups by
-    their min/max statistics. Range partitioning on the same keys splits a
-    large partition over several tasks while keeping each file sorted.
+    their min/max statistics. Rows are hash-partitioned by period, so each
+    period is written by one task as one sorted file: a day holds one row per
+    series, so a period stays small however many days the table covers.
     """
     m = wh.read(metrics_table).withColumn("period", period_of(F.col("date"), grain))
+    # A fixed task count keeps adaptive execution from merging all periods into one writing task.
+    tasks = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
     wh.replace(
         published_table,
-        m,
+        m.repartition(tasks, "period"),
         partition_by=("period",),
-        range_partition=("period", "volatility_level", "symbol"),
         sort_within=("period", "volatility_level", "symbol", "interval", "date"),
         properties={"grain": grain},
     )
-    return published_view(wh, published_table)
+    return published_view(wh, published_table) if read_back else None
 
 
 def published_view(wh: Warehouse, published_table: str) -> DataFrame:
@@ -145,7 +147,7 @@ class DailyRun:
         transform(self.spark, raw, self.wh, self.config.metrics_table, self.config.rejects_table)
 
     def publish(self) -> None:
-        publish(self.wh, self.config.metrics_table, self.config.published_table, self.config.grain)
+        publish(self.wh, self.config.metrics_table, self.config.published_table, self.config.grain, read_back=False)
 
     def run(self) -> DataFrame:
         """Run the stages in order, skipping those this run id already finished.
@@ -193,11 +195,11 @@ def publish_partitioned_metrics(spark: SparkSession, data_dir: str, warehouse: s
     return publish(wh, "daily_range", "daily_range_partitioned")
 
 
-def refresh_from_snapshot(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> DataFrame:
+def refresh_from_snapshot(spark: SparkSession, wh: Warehouse, rows: DataFrame) -> None:
     """One daily run over a snapshot's rows as the whole raw table: replace raw, metrics, published."""
     wh.replace("raw_prices", rows)
     transform(spark, wh.read("raw_prices"), wh, "daily_range", "daily_range_rejects")
-    return publish(wh, "daily_range", "daily_range_partitioned")
+    publish(wh, "daily_range", "daily_range_partitioned", read_back=False)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -210,13 +212,12 @@ def full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     wh = Warehouse(spark, warehouse or work_folder(spark, "warehouse"))
     rows = ohlc_rows(spark, data_dir)
     dates = [r.snapshot_date for r in rows.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
-    out = None
+    if not dates:
+        raise ValueError("no snapshots to refresh from")
     for d in dates + dates[-1:]:
         log.info("full refresh run for snapshot %s", d)
-        out = refresh_from_snapshot(spark, wh, rows.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date"))
-    if out is None:
-        raise ValueError("no snapshots to refresh from")
-    return out
+        refresh_from_snapshot(spark, wh, rows.where(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date"))
+    return published_view(wh, "daily_range_partitioned")
 
 
 def quarantine_reason():

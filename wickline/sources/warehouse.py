@@ -15,8 +15,8 @@ version folder that no pointer names and no reader sees. Version folders
 whose names start with ``v-`` are visible to Spark; the pointer file, which
 starts with ``_``, is hidden from Spark's file listing.
 
-The same session also gets a temporary view named after the table, so SQL
-users can query it by name.
+``register_view`` makes a temporary view named after the table in the
+current session, so SQL users can query it by name.
 """
 
 from __future__ import annotations
@@ -129,9 +129,12 @@ class Warehouse:
             "properties": properties or {},
         }
         _write_text_atomically(self.spark, f"{self._table_dir(name)}/{POINTER}", json.dumps(meta))
-        self.read(name).createOrReplaceTempView(name)
         return self.current(name)
 
+    def register_view(self, name: str) -> None:
+        """Expose the current content of ``name`` as a temporary view of the same name."""
+        self.read(name).createOrReplaceTempView(name)
+
     def read(self, name: str) -> DataFrame:
         """The current content of ``name``; raises if the table was never written."""
         v = self.current(name)
@@ -193,7 +196,6 @@ class CellTable(Warehouse):
             "properties": properties or {},
         }
         _write_text_atomically(self.spark, f"{self._table_dir(name)}/{POINTER}", json.dumps(meta))
-        self.read(name).createOrReplaceTempView(name)
 
     def _write_cells(self, name: str, keyed: DataFrame, sort_within: tuple[str, ...]) -> tuple[str, list[str]]:
         version = f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
