@@ -62,11 +62,17 @@ def period_of(date_col, grain: str):
 
 
 def transform(spark: SparkSession, raw: DataFrame, wh: Warehouse, metrics_table: str, rejects_table: str) -> DataFrame:
-    """Write daily_range of ``raw`` (rows of one snapshot) and its rejected-series report."""
-    m, report = metrics_of(raw)
+    """Write daily_range of ``raw`` (rows of one snapshot) and its rejected-series report.
+
+    When the raw rows carry the file they were loaded from, each file is a
+    series of its own; otherwise a series is a (symbol, interval) pair.
+    """
+    keys = ("symbol", "interval", "file") if "file" in raw.columns else ("symbol", "interval")
+    m, report = metrics_of(raw, keys)
     for r in report.collect():
         log.warning(
-            "rejected series %s %s: column %s held NULL in %d rows", r.symbol, r.interval, r.null_column, r.null_rows
+            "rejected series %s %s: column %s held NULL in %d rows",
+            r["symbol"], r["interval"], r["null_column"], r["null_rows"],
         )
     wh.replace(rejects_table, report)
     wh.replace(metrics_table, declare_non_nullable(m))

@@ -230,14 +230,18 @@ class CellTable(Warehouse):
         old_sums = _checksums(keyed_old)
         j = new_sums.alias("a").join(old_sums.alias("b"), CELL, "full_outer")
         same = (F.col("a.n") == F.col("b.n")) & (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
-        # One row per cell: a small table of keys, not data.
-        diff = j.select(
-            CELL,
-            F.col("a.n").isNotNull().alias("in_new"),
-            F.col("b.n").isNotNull().alias("in_old"),
-            F.coalesce(same, F.lit(False)).alias("same"),
-        ).collect()
-        changed = [r[CELL] for r in diff if r["in_new"] and not r["same"]]
+        # Only the keys of cells that differ reach the driver.
+        diff = (
+            j.select(
+                CELL,
+                F.col("a.n").isNotNull().alias("in_new"),
+                F.col("b.n").isNotNull().alias("in_old"),
+                F.coalesce(same, F.lit(False)).alias("same"),
+            )
+            .where(~F.col("same"))
+            .collect()
+        )
+        changed = [r[CELL] for r in diff if r["in_new"]]
         dropped = [r[CELL] for r in diff if r["in_old"] and not r["in_new"]]
         if not changed and not dropped:
             return {"written": 0, "dropped": 0, "kept": len(v.cells)}
