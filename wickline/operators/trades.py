@@ -44,8 +44,9 @@ def distinct_trades(trades: DataFrame, with_copies: bool = False) -> DataFrame:
 
     With ``with_copies`` a ``copies`` column counts the raw rows of the trade.
     """
+    # Copies agree on the upper-cased symbol, so it is part of the key: every
+    # remaining buffer is fixed-width and Spark can hash-aggregate.
     aggs = [
-        F.max(F.upper("symbol")).alias("symbol"),
         F.max("price").alias("price"),
         F.max("qty").alias("qty"),
         F.max("quote_qty").alias("quote_qty"),
@@ -55,7 +56,8 @@ def distinct_trades(trades: DataFrame, with_copies: bool = False) -> DataFrame:
     ]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    return trades.groupBy("trade_id").agg(*aggs)
+    out = trades.groupBy("trade_id", F.upper("symbol").alias("symbol")).agg(*aggs)
+    return out.select(*TRADE_COLUMNS, *(["copies"] if with_copies else []))
 
 
 def _taker_buy(qty: Column, is_buyer_maker: Column) -> Column:
