@@ -145,14 +145,18 @@ class TradeStreamState:
         state = state or self.load()
         return self._read(state["alerts"], ALERTS_SCHEMA)
 
-    def write_cells(self, df: DataFrame, table: str, key_col: str = "day") -> dict:
+    def write_cells(self, df: DataFrame, table: str, key_col: str = "day", one_file_per_cell: bool = False) -> dict:
         """Write ``df`` under a new folder, one sub-folder per value of ``key_col``; return value -> path.
 
         The files keep ``key_col`` itself; the sub-folders are keyed by a copy.
+        ``one_file_per_cell`` gathers each cell into one task first, which suits
+        small aggregated tables; trade rows are written by the tasks that hold
+        them, so a busy day is never funnelled through one task.
         """
         folder = f"{table}/{uuid.uuid4().hex[:16]}"
         keyed = df.withColumn("cell", F.col(key_col).cast("string"))
-        keyed.repartition("cell").write.mode("errorifexists").partitionBy("cell").parquet(f"{self.root}/{folder}")
+        out = keyed.repartition("cell") if one_file_per_cell else keyed
+        out.write.mode("errorifexists").partitionBy("cell").parquet(f"{self.root}/{folder}")
         days = [r[0] for r in keyed.select("cell").distinct().collect()]
         return {d: f"{folder}/cell={d}" for d in days}
 
@@ -207,9 +211,9 @@ class TradeStreamJob:
             )
             .select(*[f.name for f in CANDLE_PARTS_SCHEMA.fields])
         )
-        candle_cells = self.state.write_cells(merged, "candles")
+        candle_cells = self.state.write_cells(merged, "candles", one_file_per_cell=True)
         finished = finish_candles(self.state._read(candle_cells, CANDLE_PARTS_SCHEMA), "1h")
-        alert_cells = self.state.write_cells(green_high(finished), "alerts")
+        alert_cells = self.state.write_cells(green_high(finished), "alerts", one_file_per_cell=True)
         state["trades"].update(new_trade_cells)
         state["candles"].update(candle_cells)
         for d in touched:
