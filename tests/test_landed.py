@@ -206,3 +206,12 @@ def test_landed_content_empties_tokens_only(made_up):
     assert out[(a, 1)].startswith("Open time,")
     assert out[(a, 3)] == '2026-06-02 00:00:00,"1.5",,,1.2 ,11,2026-06-02 23:59:59,12,4,5,6,'
     assert out[(a, 7)] == ""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["require_columns_check", "schema_drift_report"])
+def test_header_checks_match_sql(spark, data_root, folder, name):
+    from tests.compare import assert_same, duck
+
+    d = f"{data_root}/{folder}"
+    assert_same(getattr(ingest, name)(spark, d), duck(d), getattr(ingest, name.upper() + "_SQL"))
