@@ -1,7 +1,9 @@
 """Command-line entry points, for use with spark-submit or a scheduler.
 
-    spark-submit -m wickline daily-run --source S --raw R --warehouse W [--run-id ID] [--grain day]
-    spark-submit -m wickline stream-trades --source TRADES --work FOLDER [--max-files N]
+    spark-submit --py-files wickline.zip wickline/__main__.py daily-run \
+        --source S --raw R --warehouse W [--run-id ID] [--grain day]
+    spark-submit --py-files wickline.zip wickline/__main__.py stream-trades \
+        --source TRADES --work FOLDER [--max-files N]
 
 Both read ``spark.checkpoint.dir`` from the session for their working data;
 set it to a folder every executor can reach.
