@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from wickline.functions import metrics as M
 from wickline.operators.joins import bounded
-from wickline.operators.validation import enforce_not_null, require_columns
+from wickline.operators.validation import REQUIRED_SOURCE_COLUMNS, enforce_not_null, require_columns
 
 SERIES_KEYS = ("symbol", "interval")
 PRICE_COLUMNS = ("open", "high", "low", "close")
@@ -175,3 +175,36 @@ def with_labels(c: DataFrame) -> DataFrame:
         .withColumn("candle_color", M.candle_color("open", "close"))
         .withColumn("volatility_level", M.volatility_level(F.col("pct")))
     )
+
+
+def candle_time(df: DataFrame, name: str) -> Column:
+    """A candle open-time column as a timestamp, whatever type it was read as.
+
+    Text is parsed as vendor time (dates, date-times with optional fraction
+    and ' UTC', or epoch seconds); numbers are epoch seconds; dates and
+    timestamps are cast. Unparseable values become NULL.
+    """
+    from wickline.functions.timecols import parse_candle_time
+
+    col = F.col(f"`{name}`")
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.StringType):
+        return parse_candle_time(col)
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)):
+        return F.timestamp_seconds(col.cast("long"))
+    return col.cast("timestamp")
+
+
+def source_daily_range(candles: DataFrame) -> DataFrame:
+    """The seven metrics columns from a table with the vendor's column names.
+
+    Checks 'Open time', 'Open', 'High', 'Low' and 'Close' by exact name
+    first; other columns are dropped. Prices are cast to double before any
+    arithmetic, so integer prices cannot overflow.
+    """
+    require_columns(candles, REQUIRED_SOURCE_COLUMNS)
+    typed = candles.select(
+        candle_time(candles, "Open time").alias("open_time"),
+        *[F.col(f"`{src}`").cast("double").alias(src.lower()) for src in ("Open", "High", "Low", "Close")],
+    )
+    return typed.select(*M.metric_columns())

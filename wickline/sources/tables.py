@@ -42,3 +42,28 @@ def markets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landed_lines")
+
+
+def scan_csv(spark: SparkSession, uri: str, schema=None) -> DataFrame:
+    """Read headered CSV files; infer column types unless a schema is given.
+
+    A malformed row fails the read (no bad-record allowance). With an
+    explicit schema the header must match it by name, so a reordered header
+    fails instead of silently binding columns by position.
+    """
+    reader = spark.read.option("header", True).option("mode", "FAILFAST").option("enforceSchema", False)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(uri)
+
+
+def write_csv(df: DataFrame, uri: str) -> None:
+    """Write headered CSV files to ``uri``, replacing what is there."""
+    df.write.mode("overwrite").option("header", True).csv(uri)
+
+
+def write_table(df: DataFrame, target: str, format: str = "parquet", mode: str = "overwrite", **options) -> None:
+    """Write through any data source format (a path, or a table for catalog-backed formats).
+
+    For tables readers must never see half-written, use ``Warehouse.replace``.
+    """
+    df.write.format(format).options(**options).mode(mode).save(target)
