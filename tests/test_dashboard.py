@@ -1,4 +1,4 @@
-"""Dashboard screens against their reference SQL on the sf0.01 tables."""
+"""Dashboard screens against their DuckDB SQL on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Data-quality reports against reference SQL."""
+"""Data-quality reports against DuckDB SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Time-series analytics against reference SQL, and recursive indicators against loops."""
+"""Time-series analytics against DuckDB SQL, and recursive indicators against loops."""
 
 from __future__ import annotations
 

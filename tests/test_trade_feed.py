@@ -1,4 +1,4 @@
-"""Trade-feed queries against reference SQL, approximate ones against exact values."""
+"""Trade-feed queries against DuckDB SQL, approximate ones against exact values."""
 
 from __future__ import annotations
 

@@ -253,7 +253,7 @@ def quarantine_invalid_candles(spark: SparkSession, data_dir: str, warehouse: st
     return wh.read("candle_quarantine")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# DuckDB SQL over the raw tables registered as views under
 # their own names.
 DAILY_RANGE_SQL = """
 WITH newest AS (

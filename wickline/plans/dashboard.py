@@ -94,7 +94,7 @@ def approx_range_pct_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return S.approx_range_pct_percentiles(metrics(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each screen returns, over the
+# DuckDB SQL stating what each screen returns, over the
 # raw tables registered as views under their own names. DAILY_METRICS_SQL is
 # the shared prefix that defines m.
 DAILY_METRICS_SQL = """

@@ -23,7 +23,7 @@ def ohlc_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return QA.ohlc_consistency(ohlc_rows(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# DuckDB SQL over the raw tables registered as views under
 # their own names. DuckDB's GROUP BY and DISTINCT also treat NULL = NULL and NaN = NaN.
 DUPLICATE_CANDLE_REPORT_SQL = """
 SELECT symbol, interval, snapshot_date, open_time, count(*) AS rows,

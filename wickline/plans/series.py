@@ -168,7 +168,7 @@ def interval_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# DuckDB SQL over the raw tables registered as views under
 # their own names. CLEAN_SERIES_SQL is the shared prefix that defines C.
 CLEAN_SERIES_SQL = """
 WITH d AS (SELECT * FROM ohlc_rows WHERE interval = '1d'),

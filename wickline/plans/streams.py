@@ -41,7 +41,7 @@ def live_green_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.alerts_view(consume_trades(spark, table_path(data_dir, "trades")))
 
 
-# Reference SQL (DuckDB dialect): the stream tables equal these batch results.
+# DuckDB SQL: the stream tables equal these batch results.
 
 STREAMING_TRADE_CANDLES_SQL = DISTINCT_TRADES_SQL + CANDLE_SQL_TEMPLATE.format(interval="1h", seconds=3600)
 STREAMING_DEDUPE_TRADES_SQL = DEDUPE_TRADES_SQL

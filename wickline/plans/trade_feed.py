@@ -97,7 +97,7 @@ def trade_candle_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     return T.reconcile_with_vendor(vendor, built)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views under
+# DuckDB SQL over the raw tables registered as views under
 # their own names. DISTINCT_TRADES_SQL is the shared prefix defining D.
 DISTINCT_TRADES_SQL = """
 WITH D AS (
