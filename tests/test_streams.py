@@ -93,3 +93,18 @@ def test_registered_stream_queries(spark, sf001):
     con = duck(sf001)
     assert_same(S.streaming_trade_candles(spark, sf001), con, HOURLY_SQL)
     assert_same(S.streaming_dedupe_trades(spark, sf001), con, T.DEDUPE_TRADES_SQL)
+
+
+def test_alert_log_raises_each_alert_once(spark, sf001, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    _split_feed(f"{sf001}/trades.parquet", str(feed), 3)
+    state = S.consume_trades(spark, str(feed), str(tmp_path / "work"), max_files_per_trigger=1)
+    log = TS.alert_log_view(state).collect()
+    keys = [(r.symbol, r.open_time) for r in log]
+    assert len(keys) == len(set(keys))
+    final = {(r.symbol, r.open_time) for r in TS.alerts_view(state).collect()}
+    # Every alert still standing was raised once; a raised alert may later be
+    # withdrawn from the keyed table when late trades change its candle.
+    assert final <= set(keys)
+    assert {r.batch_id for r in log} <= set(range(state.load()["last_batch"] + 1))

@@ -41,6 +41,11 @@ def live_green_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.alerts_view(consume_trades(spark, table_path(data_dir, "trades")))
 
 
+def live_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts in the order a trading bot receives them: each at the batch it was first raised."""
+    return TS.alert_log_view(consume_trades(spark, table_path(data_dir, "trades")))
+
+
 # DuckDB SQL: the stream tables equal these batch results.
 
 STREAMING_TRADE_CANDLES_SQL = DISTINCT_TRADES_SQL + CANDLE_SQL_TEMPLATE.format(interval="1h", seconds=3600)

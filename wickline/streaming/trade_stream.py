@@ -9,7 +9,9 @@ through ``foreachBatch``. Three tables are kept under one state folder:
   trade, so later trades can still be merged in), stored in cells of trade
   day;
 - ``alerts``: the hourly candles that are Green with High volatility,
-  stored in cells of trade day.
+  stored in cells of trade day;
+- ``alert_log``: append-only, one row per alert at the batch in which its
+  candle first became Green and High, the feed a trading bot reads.
 
 A batch reads the committed state, drops trades whose trade_id is already
 stored for the same trade day (copies of a trade share its trade time, so
@@ -85,6 +87,15 @@ ALERTS_SCHEMA = T.StructType(
         T.StructField("day", T.DateType()),
     ]
 )
+ALERT_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("open_time", T.TimestampType()),
+        T.StructField("price_range_pct", T.DoubleType()),
+        T.StructField("day", T.DateType()),
+    ]
+)
 
 
 def source_glob(path: str) -> str:
@@ -117,8 +128,10 @@ class TradeStreamState:
     def load(self) -> dict:
         text = _read_text(self.spark, self.pointer)
         if text is None:
-            return {"last_batch": -1, "trades": {}, "candles": {}, "alerts": {}}
-        return json.loads(text)
+            return {"last_batch": -1, "trades": {}, "candles": {}, "alerts": {}, "alert_log": {}}
+        state = json.loads(text)
+        state.setdefault("alert_log", {})
+        return state
 
     def commit(self, state: dict) -> None:
         _write_text_atomically(self.spark, self.pointer, json.dumps(state, sort_keys=True))
@@ -141,9 +154,16 @@ class TradeStreamState:
         state = state or self.load()
         return self._read(state["candles"], CANDLE_PARTS_SCHEMA, days)
 
-    def alerts(self, state: dict | None = None) -> DataFrame:
+    def alerts(self, state: dict | None = None, days: set[str] | None = None) -> DataFrame:
         state = state or self.load()
-        return self._read(state["alerts"], ALERTS_SCHEMA)
+        return self._read(state["alerts"], ALERTS_SCHEMA, days)
+
+    def alert_log(self, state: dict | None = None, days: set[str] | None = None) -> DataFrame:
+        state = state or self.load()
+        cells = state["alert_log"]
+        if days is not None:
+            cells = {k: v for k, v in cells.items() if k.split("/")[0] in days}
+        return self._read(cells, ALERT_LOG_SCHEMA)
 
     def write_cells(self, df: DataFrame, table: str, key_col: str = "day", one_file_per_cell: bool = False) -> dict:
         """Write ``df`` under a new folder, one sub-folder per value of ``key_col``; return value -> path.
@@ -214,6 +234,15 @@ class TradeStreamJob:
         candle_cells = self.state.write_cells(merged, "candles", one_file_per_cell=True)
         finished = finish_candles(self.state._read(candle_cells, CANDLE_PARTS_SCHEMA), "1h")
         alert_cells = self.state.write_cells(green_high(finished), "alerts", one_file_per_cell=True)
+        raised = self.state._read(alert_cells, ALERTS_SCHEMA).join(
+            self.state.alert_log(state, touched).select("symbol", "open_time"), ["symbol", "open_time"], "left_anti"
+        )
+        log_cells = self.state.write_cells(
+            raised.select(F.lit(batch_id).cast("long").alias("batch_id"), *[c for c in ALERTS_SCHEMA.names]),
+            "alert_log",
+            one_file_per_cell=True,
+        )
+        state["alert_log"].update({f"{d}/{batch_id:012d}": p for d, p in log_cells.items()})
         state["trades"].update(new_trade_cells)
         state["candles"].update(candle_cells)
         for d in touched:
@@ -261,3 +290,8 @@ def dedup_view(state: TradeStreamState) -> DataFrame:
 def alerts_view(state: TradeStreamState) -> DataFrame:
     """The committed alert table: one row per Green, High hourly candle."""
     return state.alerts().select("symbol", "open_time", "price_range_pct")
+
+
+def alert_log_view(state: TradeStreamState) -> DataFrame:
+    """Every alert at the batch in which its candle first became Green and High."""
+    return state.alert_log().select("batch_id", "symbol", "open_time", "price_range_pct")
