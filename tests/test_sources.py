@@ -1,4 +1,8 @@
-"""CSV scans, format writes and the metrics transform over vendor column names."""
+"""CSV scans, format writes and the metrics transform over vendor column names.
+
+The CSV files written here are made up for the test: the hand-made candles of
+the metric tests, plus reordered, malformed and header-only files.
+"""
 
 from __future__ import annotations
 
