@@ -177,8 +177,17 @@ class TradeStreamState:
         keyed = df.withColumn("cell", F.col(key_col).cast("string"))
         out = keyed.repartition("cell") if one_file_per_cell else keyed
         out.write.mode("errorifexists").partitionBy("cell").parquet(f"{self.root}/{folder}")
-        days = [r[0] for r in keyed.select("cell").distinct().collect()]
-        return {d: f"{folder}/cell={d}" for d in days}
+        return {d: f"{folder}/cell={d}" for d in self._written_cells(f"{self.root}/{folder}")}
+
+    def _written_cells(self, path: str) -> list[str]:
+        """Cell values of the sub-folders a write produced, from the folder listing."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+        return sorted(n[len("cell="):] for n in names if n.startswith("cell="))
 
 
 def green_high(candles: DataFrame) -> DataFrame:
@@ -202,12 +211,21 @@ class TradeStreamJob:
         if batch_id <= state["last_batch"]:
             log.info("batch %d already committed, skipped", batch_id)
             return
-        fresh = distinct_trades(batch).withColumn("day", utc_day("trade_time"))
-        days = {str(r[0]) for r in fresh.select("day").distinct().collect()}
+        # The batch is read several times below; keep it for this handler only.
+        batch.persist()
+        try:
+            self._process(batch, batch_id, state)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int, state: dict) -> None:
+        # Copies of a trade share its trade time, so the raw rows name the same days.
+        days = {str(r[0]) for r in batch.select(utc_day("trade_time")).distinct().collect()}
         if not days:
             state["last_batch"] = batch_id
             self.state.commit(state)
             return
+        fresh = distinct_trades(batch).withColumn("day", utc_day("trade_time"))
         seen = self.state.trades(state, days).select("day", "trade_id")
         new = fresh.join(seen, ["day", "trade_id"], "left_anti")
         trade_cells = self.state.write_cells(new.select(*DEDUP_COLUMNS, "day"), "trades")
