@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 
 from wickline.functions import metrics as M
 from wickline.functions.timecols import utc_day
+from wickline.operators.joins import bounded
 from wickline.operators.trades import distinct_trades, finish_candles, hourly_partials
 from wickline.sources.warehouse import _read_text, _write_text_atomically
 
@@ -226,8 +227,16 @@ class TradeStreamJob:
             self.state.commit(state)
             return
         fresh = distinct_trades(batch).withColumn("day", utc_day("trade_time"))
-        seen = self.state.trades(state, days).select("day", "trade_id")
-        new = fresh.join(seen, ["day", "trade_id"], "left_anti")
+        # Stored trades of the batch's days are only scanned (trade_id column)
+        # against the batch's keys, broadcast after a size check; the few ids
+        # already stored come back as a small table for the anti-join.
+        if any(k.split("/")[0] in days for k in state["trades"]):
+            keys = bounded(fresh.select("day", "trade_id"))
+            seen = self.state.trades(state, days).select("day", "trade_id")
+            already = bounded(seen.join(keys, ["day", "trade_id"], "left_semi"))
+            new = fresh.join(already, ["day", "trade_id"], "left_anti")
+        else:
+            new = fresh
         trade_cells = self.state.write_cells(new.select(*DEDUP_COLUMNS, "day"), "trades")
         new_trade_cells = {f"{d}/{batch_id:012d}": p for d, p in trade_cells.items()}
         written = self.state._read(trade_cells, TRADES_SCHEMA)
