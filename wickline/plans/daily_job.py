@@ -296,14 +296,19 @@ WHERE open_time IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close
 """
 
 
-def metrics_cells(m: DataFrame) -> DataFrame:
-    """Metrics rows with the month column that, with symbol and interval, keys their storage cell."""
-    return m.withColumn("_month", F.trunc(utc_day("date"), "month"))
+def metrics_cells(m: DataFrame, grain: str = "year") -> DataFrame:
+    """Metrics rows with the period column that, with symbol and interval, keys their storage cell."""
+    return m.withColumn("_period", F.trunc(utc_day("date"), grain))
 
 
-def merge_metrics(table, name: str, m: DataFrame) -> dict:
-    """Bring the cell-stored metrics table ``name`` to exactly ``m`` by rewriting changed cells only."""
-    return table.merge_cells(name, metrics_cells(m), ("symbol", "interval", "_month"), ("symbol", "interval", "date"))
+def merge_metrics(table, name: str, m: DataFrame, grain: str = "year") -> dict:
+    """Bring the cell-stored metrics table ``name`` to exactly ``m`` by rewriting changed cells only.
+
+    Cells are (symbol, interval, period of ``grain``): a year of hourly
+    candles of one series is under 9,000 rows, so a changed cell is cheap to
+    rewrite, while the table stays at a few files per series.
+    """
+    return table.merge_cells(name, metrics_cells(m, grain), ("symbol", "interval", "_period"), ("symbol", "interval", "date"))
 
 
 def second_newest_snapshot(ohlc: DataFrame) -> DataFrame:
@@ -322,7 +327,7 @@ def second_newest_snapshot(ohlc: DataFrame) -> DataFrame:
 def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Start from metrics of the previous snapshots, then merge in only what the newest snapshot changed.
 
-    The table is stored in (symbol, interval, month) cells. The merge
+    The table is stored in (symbol, interval, year) cells. The merge
     rewrites cells whose rows changed (added, revised or removed candles, or
     a series accepted or rejected anew), drops cells that no longer exist,
     and leaves all other cells' files untouched. Merging the same snapshot
@@ -340,7 +345,7 @@ def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str
     log.info("merge wrote %s; repeated merge %s", first, again)
     if again["written"] or again["dropped"]:
         raise RuntimeError("repeating the merge changed the table")
-    return declare_non_nullable(table.read("daily_range").drop("_month"))
+    return declare_non_nullable(table.read("daily_range").drop("_period"))
 
 
 def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,39 +179,52 @@ def _checksums(df: DataFrame) -> DataFrame:
 class CellTable(Warehouse):
     """A table stored as independent cells (for example one per series and month).
 
-    The pointer file lists the folder of every cell. Replacing writes all
-    cells; merging compares per-cell checksums of the current and the new
-    content, writes only cells that changed, drops cells that vanished, and
-    keeps every other cell's files untouched. A merge with nothing to change
+    The pointer file lists the folder and a content checksum (row count and
+    two order-free hash sums) of every cell. Replacing writes all cells;
+    merging computes the checksums of the new content only, compares them
+    with the stored ones, writes the cells that changed, drops cells that
+    vanished, and keeps every other cell's files untouched. The current
+    table is never re-read for a merge, and a merge with nothing to change
     writes nothing.
     """
 
-    def _commit(self, name: str, schema: T.StructType, version: str, cells: dict, cell_cols, properties=None) -> None:
+    def _commit(self, name, schema: T.StructType, version: str, cells: dict, sums: dict, cell_cols) -> None:
         meta = {
             "version": version,
             "schema": json.loads(schema.json()),
             "partition_by": [],
             "cells": cells,
+            "sums": sums,
             "cell_columns": list(cell_cols),
-            "properties": properties or {},
         }
         _write_text_atomically(self.spark, f"{self._table_dir(name)}/{POINTER}", json.dumps(meta))
 
-    def _write_cells(self, name: str, keyed: DataFrame, sort_within: tuple[str, ...]) -> tuple[str, list[str]]:
+    def stored_sums(self, name: str) -> dict | None:
+        text = _read_text(self.spark, f"{self._table_dir(name)}/{POINTER}")
+        return json.loads(text).get("sums") if text else None
+
+    @staticmethod
+    def _sums(keyed: DataFrame) -> dict:
+        """Checksum of every cell: one small row per cell reaches the Spark driver, like the cell list."""
+        return {r[CELL]: f"{r['n']}:{r['h1']}:{r['h2']}" for r in _checksums(keyed).collect()}
+
+    def _write_cells(self, name: str, keyed: DataFrame, sort_within: tuple[str, ...]) -> str:
         version = f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
         path = f"{self._table_dir(name)}/{version}"
-        out = keyed.repartition(CELL)
-        out = out.sortWithinPartitions(CELL, *sort_within)
+        out = keyed.repartition(CELL).sortWithinPartitions(CELL, *sort_within)
         out.write.mode("errorifexists").partitionBy(CELL).parquet(path)
-        written = [r[CELL] for r in keyed.select(CELL).distinct().collect()]
-        return version, written
+        return version
 
     def replace_cells(self, name: str, df: DataFrame, cell_cols: tuple[str, ...], sort_within: tuple[str, ...] = ()) -> None:
         """Write ``df`` as a new version made of cells keyed by ``cell_cols``."""
-        keyed = df.withColumn(CELL, _cell_key(cell_cols))
-        version, written = self._write_cells(name, keyed, sort_within)
-        cells = {c: f"{version}/{CELL}={c}" for c in written}
-        self._commit(name, df.schema, version, cells, cell_cols)
+        keyed = df.withColumn(CELL, _cell_key(cell_cols)).persist()
+        try:
+            sums = self._sums(keyed)
+            version = self._write_cells(name, keyed, sort_within)
+        finally:
+            keyed.unpersist()
+        cells = {c: f"{version}/{CELL}={c}" for c in sums}
+        self._commit(name, df.schema, version, cells, sums, cell_cols)
 
     def merge_cells(self, name: str, df: DataFrame, cell_cols: tuple[str, ...], sort_within: tuple[str, ...] = ()) -> dict:
         """Make ``name`` hold exactly ``df``, rewriting only the cells whose content differs.
@@ -224,32 +237,22 @@ class CellTable(Warehouse):
         if v is None or v.cells is None:
             self.replace_cells(name, df, cell_cols, sort_within)
             return {"written": -1, "dropped": 0, "kept": 0}
-        keyed_new = df.withColumn(CELL, _cell_key(cell_cols))
-        keyed_old = self.read(name).withColumn(CELL, _cell_key(cell_cols))
-        new_sums = _checksums(keyed_new)
-        old_sums = _checksums(keyed_old)
-        j = new_sums.alias("a").join(old_sums.alias("b"), CELL, "full_outer")
-        same = (F.col("a.n") == F.col("b.n")) & (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
-        # Only the keys of cells that differ reach the driver.
-        diff = (
-            j.select(
-                CELL,
-                F.col("a.n").isNotNull().alias("in_new"),
-                F.col("b.n").isNotNull().alias("in_old"),
-                F.coalesce(same, F.lit(False)).alias("same"),
-            )
-            .where(~F.col("same"))
-            .collect()
-        )
-        changed = [r[CELL] for r in diff if r["in_new"]]
-        dropped = [r[CELL] for r in diff if r["in_old"] and not r["in_new"]]
-        if not changed and not dropped:
-            return {"written": 0, "dropped": 0, "kept": len(v.cells)}
-        cells = {c: p for c, p in v.cells.items() if c not in set(changed) | set(dropped)}
-        version = v.path.rsplit("/", 1)[-1]
-        if changed:
-            to_write = keyed_new.where(F.col(CELL).isin(changed))
-            version, written = self._write_cells(name, to_write, sort_within)
-            cells.update({c: f"{version}/{CELL}={c}" for c in written})
-        self._commit(name, df.schema, version, cells, cell_cols)
+        old = self.stored_sums(name)
+        if old is None:
+            old = self._sums(self.read(name).withColumn(CELL, _cell_key(cell_cols)))
+        keyed = df.withColumn(CELL, _cell_key(cell_cols)).persist()
+        try:
+            new = self._sums(keyed)
+            changed = sorted(c for c, h in new.items() if old.get(c) != h)
+            dropped = sorted(c for c in old if c not in new)
+            if not changed and not dropped:
+                return {"written": 0, "dropped": 0, "kept": len(v.cells)}
+            cells = {c: p for c, p in v.cells.items() if c in new and c not in set(changed)}
+            version = v.path.rsplit("/", 1)[-1]
+            if changed:
+                version = self._write_cells(name, keyed.where(F.col(CELL).isin(changed)), sort_within)
+                cells.update({c: f"{version}/{CELL}={c}" for c in changed})
+        finally:
+            keyed.unpersist()
+        self._commit(name, df.schema, version, cells, new, cell_cols)
         return {"written": len(changed), "dropped": len(dropped), "kept": len(cells) - len(changed)}
