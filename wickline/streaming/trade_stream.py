@@ -1,7 +1,7 @@
 """Structured Streaming over the trade feed: deduplicated trades, hourly candles, alerts.
 
 The feed is read with the file stream source and every micro-batch goes
-through ``foreachBatch``. Three tables are kept under one state folder:
+through ``foreachBatch``. Four tables are kept under one state folder:
 
 - ``trades``: each trade_id once, at its first arrival, stored in cells of
   (trade day, batch);
@@ -17,7 +17,7 @@ A batch reads the committed state, drops trades whose trade_id is already
 stored for the same trade day (copies of a trade share its trade time, so
 only the cells of the batch's days are read), folds the new trades into the
 candle cells of the days they touch, recomputes those days' alerts, writes
-new cell folders, and commits all three tables at once with an atomic swap
+new cell folders, and commits all four tables at once with an atomic swap
 of the state pointer that also records the batch id. Late trades fold into
 their own window however late they arrive. A batch that Spark replays after
 a restart (its id is not above the committed one) is skipped, and a batch
@@ -116,7 +116,7 @@ def read_trade_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 class TradeStreamState:
-    """The committed state of the three stream tables: cell folders and the last batch id."""
+    """The committed state of the stream tables: cell folders and the last batch id."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
