@@ -201,7 +201,7 @@ def green_high(candles: DataFrame) -> DataFrame:
 
 
 class TradeStreamJob:
-    """The foreachBatch handler keeping the three stream tables."""
+    """The foreachBatch handler keeping the stream tables."""
 
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
