@@ -16,7 +16,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone='UTC'")
     for name in TABLES:
         path = os.path.join(data_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if not os.path.exists(path):
+            continue
+        pattern = f"{path}/*.parquet" if os.path.isdir(path) else path
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{pattern}')")
     return con
 
 
