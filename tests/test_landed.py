@@ -215,3 +215,12 @@ def test_header_checks_match_sql(spark, data_root, folder, name):
 
     d = f"{data_root}/{folder}"
     assert_same(getattr(ingest, name)(spark, d), duck(d), getattr(ingest, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_file_status_matches_sql(spark, data_root, folder):
+    from tests.compare import assert_same, duck
+
+    d = f"{data_root}/{folder}"
+    lines = spark.read.parquet(f"{d}/landed_lines.parquet")
+    assert_same(LD.file_status(lines), duck(d), ingest.LAND_RAW_CSV_SQL)
