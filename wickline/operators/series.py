@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import metrics as M
-from wickline.functions.timecols import MICROS_PER_DAY, epoch_micros, utc_day
+from wickline.functions.timecols import MICROS_PER_DAY, epoch_micros, iso_weekday, utc_day, week_start
 
 
 
@@ -281,8 +281,6 @@ def volatility_transition_matrix(c: DataFrame) -> DataFrame:
 
 def weekly_candles(c: DataFrame) -> DataFrame:
     """Daily candles resampled to weeks starting Monday 00:00 UTC."""
-    from wickline.functions.timecols import week_start
-
     return c.groupBy("symbol", week_start(utc_day("open_time")).alias("week_start")).agg(
         F.min_by("open", "open_time").alias("open"),
         F.max("high").alias("high"),
@@ -310,8 +308,6 @@ def monthly_summary(c: DataFrame) -> DataFrame:
 
 def volatility_by_weekday(c: DataFrame) -> DataFrame:
     """Volatility level counts per ISO weekday (1 = Monday) and their share."""
-    from wickline.functions.timecols import iso_weekday
-
     level = M.volatility_level(M.price_range_pct("high", "low"))
     counts = c.groupBy("symbol", iso_weekday(utc_day("open_time")).alias("weekday"), level.alias("volatility_level")).agg(
         F.count(F.lit(1)).alias("days")

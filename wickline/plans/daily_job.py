@@ -25,10 +25,12 @@ from wickline.operators.candles import (
     declare_non_nullable,
     metrics_rows,
     newest_snapshot,
+    snapshot_ranks,
 )
+from wickline.operators.joins import bounded
 from wickline.plans import ingest
 from wickline.sources.tables import ohlc_rows
-from wickline.sources.warehouse import Warehouse, _read_text, _write_text_atomically
+from wickline.sources.warehouse import CellTable, Warehouse, _read_text, _write_text_atomically
 from wickline.session import work_folder
 
 log = logging.getLogger(__name__)
@@ -313,9 +315,6 @@ def merge_metrics(table, name: str, m: DataFrame, grain: str = "year") -> dict:
 
 def second_newest_snapshot(ohlc: DataFrame) -> DataFrame:
     """Rows of each series' second-newest snapshot, or its newest where it has only one."""
-    from wickline.operators.candles import snapshot_ranks
-    from wickline.operators.joins import bounded
-
     ranks = snapshot_ranks(ohlc)
     chosen = ranks.groupBy("symbol", "interval").agg(
         F.max(F.when(F.col("snapshot_rank") == 2, F.col("snapshot_date"))).alias("_second"),
@@ -333,8 +332,6 @@ def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str
     and leaves all other cells' files untouched. Merging the same snapshot
     again finds no changed cell and writes nothing.
     """
-    from wickline.sources.warehouse import CellTable
-
     table = CellTable(spark, warehouse or work_folder(spark, "warehouse"))
     ohlc = ohlc_rows(spark, data_dir)
     start, _ = metrics_of(second_newest_snapshot(ohlc))
