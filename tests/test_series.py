@@ -116,3 +116,52 @@ def test_stationary_not_unique_gives_no_rows():
     one = pd.DataFrame({"from_level": ["Low", "Low", "High"], "to_level": ["High", "Low", "Low"], "n": [1, 1, 1]})
     out = stationary_shares(one).set_index("level")["share"]
     assert math.isclose(out["Low"], 2 / 3) and math.isclose(out["High"], 1 / 3)
+
+
+@pytest.mark.parametrize("block", [1, 7, 16])
+def test_recursions_are_exact_across_blocks(spark, sf001, block):
+    from wickline.operators import series as TS
+
+    c = Q.clean_daily_series(spark, sf001)
+    for small, big in (
+        (TS.ema(c, 20, block=block), TS.ema(c, 20)),
+        (TS.average_true_range(c, 14, block=block), TS.average_true_range(c, 14)),
+    ):
+        col = small.columns[3]
+        a = {(r.symbol, r.open_time): r[col] for r in small.collect()}
+        b = {(r.symbol, r.open_time): r[col] for r in big.collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            assert (a[k] is None and b[k] is None) or math.isclose(a[k], b[k], rel_tol=1e-11)
+
+
+def test_long_made_up_series_matches_loops(spark):
+    import datetime as dt
+
+    from wickline.operators import series as TS
+
+    # A made-up daily series of 3,000 days, long enough to span many blocks.
+    n = 3000
+    rows = []
+    for i in range(n):
+        close = 100 + 10 * math.sin(i / 17.0) + (i % 7)
+        rows.append(("LONG", dt.datetime(2010, 1, 1) + dt.timedelta(days=i), close - 1, close + 2, close - 3, close))
+    c = spark.createDataFrame(rows, "symbol string, open_time timestamp, open double, high double, low double, close double")
+    got_ema = [r.ema_20 for r in TS.ema(c, 20).orderBy("open_time").collect()]
+    got_atr = [r.atr_14 for r in TS.average_true_range(c, 14).orderBy("open_time").collect()]
+    a, e = 2.0 / 21.0, None
+    prev, trs, atr = None, [], None
+    for i, (_, _, o, h, lo, cl) in enumerate(rows):
+        e = cl if e is None else a * cl + (1 - a) * e
+        assert math.isclose(got_ema[i], e, rel_tol=1e-12)
+        tr = h - lo if prev is None else max(h - lo, abs(h - prev), abs(lo - prev))
+        trs.append(tr)
+        if i + 1 == 14:
+            atr = sum(trs) / 14
+        elif i + 1 > 14:
+            atr = (13 * atr + tr) / 14
+        if atr is None:
+            assert got_atr[i] is None
+        else:
+            assert math.isclose(got_atr[i], atr, rel_tol=1e-11)
+        prev = cl

@@ -6,11 +6,10 @@ decade). Windows partitioned by symbol therefore hold a bounded number of
 rows per task however large the trade or candle tables grow; the data grows
 by adding symbols, which spreads over tasks.
 
-Recursive indicators (EMA, Wilder's ATR) are computed inside the JVM with a
-bounded look-back: each row folds the last ``lookback`` values with the
-``aggregate`` higher-order function. Rows within the look-back of the start
-of a series get the exact recursion; later rows start the fold from a
-value whose weight has decayed below 1e-17, which is under double rounding.
+Recursive indicators (EMA, Wilder's ATR) are first-order linear
+recursions, computed exactly inside the JVM by folding fixed-size blocks of
+rows with the ``aggregate`` higher-order function and carrying each block's
+decay and sum into the blocks after it (``first_order_recursion``).
 """
 
 from __future__ import annotations
@@ -100,21 +99,56 @@ def _fold(values: Column, seed: Column, step) -> Column:
     return F.aggregate(values, seed, step)
 
 
-def ema(c: DataFrame, n: int = 20, lookback: int = 600) -> DataFrame:
+def first_order_recursion(
+    t: DataFrame, value: str, alpha: float, seed: Column, start: int, name: str, block: int = 256
+) -> DataFrame:
+    """Add ``name``: y = seed on row ``start``, then y_r = alpha * value_r + (1 - alpha) * y_(r-1).
+
+    ``t`` must hold ``symbol``, ``_rn`` (row number within the symbol) and
+    ``value``; ``seed`` is constant within a symbol. Rows before ``start``
+    get NULL. The recursion is exact for any series length: rows after
+    ``start`` are cut into blocks of ``block`` rows; each row folds only its
+    own block from zero, each block is summarised by its decay
+    (1 - alpha)^len and its folded sum, and a row's block entry state is the
+    seed carried through the summaries of the earlier blocks. Every list a
+    row folds has at most ``block`` or (blocks so far) elements.
+    """
+    keep = 1.0 - alpha
+    j = F.col("_rn") - F.lit(start)
+    x = t.withColumn("_seed", seed)
+    x = x.withColumn("_blk", F.when(j >= 1, F.floor((j - 1) / F.lit(block))).cast("long"))
+    x = x.withColumn("_pos", F.when(j >= 1, F.pmod(j - 1, F.lit(block))).cast("int"))
+    in_block = Window.partitionBy("symbol", "_blk").orderBy("_rn")
+    upto = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    whole = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    x = x.withColumn(
+        "_local",
+        _fold(F.collect_list(value).over(upto), F.lit(0.0), lambda acc, v: F.lit(keep) * acc + F.lit(alpha) * v),
+    )
+    x = x.withColumn("_sum", F.last("_local").over(whole)).withColumn(
+        "_decay", F.pow(F.lit(keep), F.count(F.lit(1)).over(whole).cast("double"))
+    )
+    marker = F.when(F.col("_pos") == 0, F.struct(F.col("_decay").alias("d"), F.col("_sum").alias("s")))
+    earlier = Window.partitionBy("symbol").orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
+    x = x.withColumn("_blocks", F.collect_list(marker).over(earlier))
+    entry = _fold(F.col("_blocks"), F.col("_seed"), lambda acc, b: b["d"] * acc + b["s"])
+    y = F.pow(F.lit(keep), (F.col("_pos") + 1).cast("double")) * entry + F.col("_local")
+    out = (
+        F.when(F.col("_rn") < start, F.lit(None).cast("double"))
+        .when(F.col("_rn") == start, F.col("_seed"))
+        .otherwise(y)
+    )
+    return x.withColumn(name, out).drop("_seed", "_blk", "_pos", "_local", "_sum", "_decay", "_blocks")
+
+
+def ema(c: DataFrame, n: int = 20, block: int = 256) -> DataFrame:
     """Exponential moving average of close: ema_1 = close_1, ema_t = a*close_t + (1-a)*ema_(t-1)."""
     alpha = 2.0 / (n + 1)
-    w = _by_time().rowsBetween(-lookback, 0)
-    closes = F.collect_list("close").over(w)
     name = f"ema_{n}"
-    out = c.select("symbol", "open_time", "close", closes.alias("_xs"))
-    value = _fold(
-        F.slice("_xs", 2, F.size("_xs") - 1),
-        F.element_at("_xs", 1),
-        lambda acc, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * acc,
-    )
-    return out.select(
-        "symbol", "open_time", "close", value.alias(name), (F.col("close") > value).alias("above")
-    )
+    t = c.select("symbol", "open_time", "close").withColumn("_rn", F.row_number().over(_by_time()))
+    first_close = F.first(F.when(F.col("_rn") == 1, F.col("close")), ignorenulls=True).over(_whole_series())
+    t = first_order_recursion(t, "close", alpha, first_close, 1, name, block)
+    return t.select("symbol", "open_time", "close", name, (F.col("close") > F.col(name)).alias("above"))
 
 
 def true_range(c: DataFrame) -> DataFrame:
@@ -128,30 +162,17 @@ def true_range(c: DataFrame) -> DataFrame:
     return p.withColumn("tr", tr)
 
 
-def average_true_range(c: DataFrame, n: int = 14, lookback: int = 600) -> DataFrame:
-    """Wilder's average true range: mean of the first n tr, then (prev*(n-1) + tr) / n."""
-    t = true_range(c).withColumn("_rn", F.row_number().over(_by_time()))
-    seed_mean = F.avg("tr").over(_by_time().rowsBetween(-(n - 1), 0))
-    t = t.withColumn("_mean_n", seed_mean)
-    t = t.withColumn(
-        "_seed", F.first(F.when(F.col("_rn") == n, F.col("_mean_n")), ignorenulls=True).over(_whole_series())
-    )
-    t = t.withColumn("_trs", F.collect_list("tr").over(_by_time().rowsBetween(-lookback, 0)))
-    rn = F.col("_rn")
-    start_row = F.greatest(F.lit(1), rn - F.lit(lookback))
-
-    def step(acc, x):
-        return (F.lit(float(n - 1)) * acc + x) / F.lit(float(n))
-
-    exact = _fold(F.slice("_trs", F.lit(n + 2) - start_row, rn - F.lit(n)), F.col("_seed"), step)
-    decayed = _fold(F.slice("_trs", 2, F.size("_trs") - 1), F.element_at("_trs", 1), step)
-    atr = (
-        F.when(rn < n, F.lit(None).cast("double"))
-        .when(rn == n, F.col("_seed"))
-        .when(start_row <= n, exact)
-        .otherwise(decayed)
-    )
-    return t.select("symbol", "open_time", "tr", atr.alias(f"atr_{n}"))
+def average_true_range(c: DataFrame, n: int = 14, block: int = 256) -> DataFrame:
+    """Wilder's average true range: mean of the first n tr, then (prev*(n-1) + tr) / n.
+
+    (prev*(n-1) + tr) / n is the first-order recursion with alpha = 1/n,
+    seeded on row n with the mean of the first n true ranges.
+    """
+    t = true_range(c).select("symbol", "open_time", "tr").withColumn("_rn", F.row_number().over(_by_time()))
+    t = t.withColumn("_mean_n", F.when(F.col("_rn") == n, F.avg("tr").over(_by_time().rowsBetween(-(n - 1), 0))))
+    seed = F.first("_mean_n", ignorenulls=True).over(_whole_series())
+    t = first_order_recursion(t, "tr", 1.0 / n, seed, n, f"atr_{n}", block)
+    return t.select("symbol", "open_time", "tr", f"atr_{n}")
 
 
 def runs(c: DataFrame, label: Column, name: str) -> DataFrame:
