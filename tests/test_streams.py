@@ -108,3 +108,17 @@ def test_alert_log_raises_each_alert_once(spark, sf001, tmp_path):
     # withdrawn from the keyed table when late trades change its candle.
     assert final <= set(keys)
     assert {r.batch_id for r in log} <= set(range(state.load()["last_batch"] + 1))
+
+
+def test_compaction_keeps_results(spark, sf001, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    _split_feed(f"{sf001}/trades.parquet", str(feed), 5)
+    work = str(tmp_path / "work")
+    state = TS.run_trade_stream(spark, str(feed), f"{work}/state", f"{work}/progress", 1, compact_after=1)
+    cells = state.load()["trades"]
+    days = [k.split("/")[0] for k in cells]
+    assert len(days) == len(set(days))
+    con = duck(sf001)
+    assert_same(TS.dedup_view(state), con, T.DEDUPE_TRADES_SQL)
+    assert_same(TS.candles_view(state), con, HOURLY_SQL)

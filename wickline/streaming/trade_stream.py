@@ -203,9 +203,28 @@ def green_high(candles: DataFrame) -> DataFrame:
 class TradeStreamJob:
     """The foreachBatch handler keeping the stream tables."""
 
-    def __init__(self, spark: SparkSession, state_root: str):
+    def __init__(self, spark: SparkSession, state_root: str, compact_after: int = 64):
+        """``compact_after``: a trade day with more stored cells than this is
+        rewritten as one cell within the batch commit, so the state and the
+        per-day probe stay small however many batches arrive."""
         self.spark = spark
         self.state = TradeStreamState(spark, state_root)
+        self.compact_after = compact_after
+
+    def _compact_trades(self, state: dict, days: set[str], batch_id: int) -> None:
+        """Rewrite the trade cells of each crowded day as one cell (files of the old cells are kept)."""
+        crowded = sorted(
+            d for d in days if sum(1 for k in state["trades"] if k.split("/")[0] == d) > self.compact_after
+        )
+        if not crowded:
+            return
+        merged = self.state.trades(state, set(crowded))
+        cells = self.state.write_cells(merged, "trades")
+        for d in crowded:
+            for k in [k for k in state["trades"] if k.split("/")[0] == d]:
+                del state["trades"][k]
+            state["trades"][f"{d}/{batch_id:012d}-compact"] = cells[d]
+        log.info("batch %d: compacted trade cells of %d days", batch_id, len(crowded))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.state.load()
@@ -271,6 +290,7 @@ class TradeStreamJob:
         )
         state["alert_log"].update({f"{d}/{batch_id:012d}": p for d, p in log_cells.items()})
         state["trades"].update(new_trade_cells)
+        self._compact_trades(state, touched, batch_id)
         state["candles"].update(candle_cells)
         for d in touched:
             state["alerts"].pop(d, None)
@@ -286,13 +306,14 @@ def run_trade_stream(
     state_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_after: int = 64,
 ) -> TradeStreamState:
     """Consume everything available in ``source`` and return the committed state.
 
     Progress is saved in ``checkpoint``: a later call with the same folders
     resumes where this one stopped.
     """
-    job = TradeStreamJob(spark, state_root)
+    job = TradeStreamJob(spark, state_root, compact_after)
     query = (
         read_trade_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(job.process)
