@@ -28,3 +28,19 @@ def test_daily_run_command(spark, tmp_path):
     assert sorted(os.listdir(tmp_path / "raw" / "raw" / "klines")) == ["1d", "1h"]
     # Rerunning the same run id skips every finished stage.
     assert main(args) == 0
+
+
+def test_daily_run_loads_only_the_files_it_landed(spark, tmp_path):
+    raw = tmp_path / "raw"
+    # An earlier day's file already in the raw zone, made up for the test.
+    old = raw / "raw/klines/1d/OLDUSDQ_1d_2026-06-30.csv"
+    os.makedirs(old.parent, exist_ok=True)
+    old.write_text("Open time,Open,High,Low,Close\n2026-06-29,1,2,1,1.5\n", encoding="utf-8")
+    source = tmp_path / "vendor"
+    new = source / "raw/klines/1d/NEWUSDQ_1d_2026-07-01.csv"
+    os.makedirs(new.parent, exist_ok=True)
+    new.write_text("Open time,Open,High,Low,Close\n2026-06-30,1,2,1,1.5\n", encoding="utf-8")
+    wh = str(tmp_path / "wh")
+    assert main(["daily-run", "--source", str(source), "--raw", str(raw), "--warehouse", wh]) == 0
+    rows = Warehouse(spark, wh).read("daily_range_partitioned").collect()
+    assert [r.symbol for r in rows] == ["NEWUSDQ"]

@@ -141,14 +141,30 @@ class DailyRun:
     def _finish(self, stage: str, detail: dict) -> None:
         _write_text_atomically(self.spark, self._marker(stage), json.dumps(detail))
 
-    def land(self) -> None:
+    def _detail(self, stage: str) -> dict:
+        text = _read_text(self.spark, self._marker(stage))
+        return json.loads(text) if text else {}
+
+    def land(self) -> dict:
+        """Land the source files; the names landed and rejected are kept in the stage marker."""
         status = ingest.land_raw_csv(self.spark, self.config.source_folder, self.config.raw_folder)
-        rejected = [r.file for r in status.where(F.col("status") == "rejected").select("file").collect()]
+        files = status.select("file", "status").collect()
+        landed = sorted(r.file for r in files if r.status == "landed")
+        rejected = sorted(r.file for r in files if r.status == "rejected")
         for f in rejected:
             log.warning("rejected file %s", f)
+        return {"stage": "land", "landed": landed, "rejected": rejected}
 
     def load(self) -> None:
-        ingest.load_raw_prices(self.spark, self.config.raw_folder, self.config.warehouse, self.config.raw_table)
+        """Reload the raw table from the files this run landed (all raw files when landing is not a stage).
+
+        Vendor file names carry the snapshot date, so the raw folder keeps
+        earlier days' files; loading only this run's files keeps one snapshot.
+        """
+        files = self._detail("land").get("landed") if "land" in self.config.stages else None
+        ingest.load_raw_prices(
+            self.spark, self.config.raw_folder, self.config.warehouse, self.config.raw_table, files
+        )
 
     def transform(self) -> None:
         raw = self.raw_input if self.raw_input is not None else self.wh.read(self.config.raw_table)
@@ -168,11 +184,11 @@ class DailyRun:
                 log.info("run %s: stage %s already finished, skipped", self.run_id, stage)
                 continue
             try:
-                getattr(self, stage)()
+                detail = getattr(self, stage)()
             except Exception:
                 log.exception("run %s: stage %s failed", self.run_id, stage)
                 raise
-            self._finish(stage, {"stage": stage})
+            self._finish(stage, detail or {"stage": stage})
             log.info("run %s: stage %s finished", self.run_id, stage)
         return published_view(self.wh, self.config.published_table)
 
