@@ -61,3 +61,22 @@ def test_approx_percentiles_within_rank_error(spark, sf001):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_screens_on_the_published_table_match_and_prune(spark, sf001, tmp_path):
+    from datetime import date
+
+    from wickline.operators import screens as S
+    from wickline.plans import daily_job
+
+    wh = str(tmp_path / "wh")
+    daily_job.publish_partitioned_metrics(spark, sf001, wh)
+    pub = D.published_daily(spark, wh)
+    con = duck(sf001)
+    assert_same(S.metrics_on(pub, "2026-06-18"), con, D.METRICS_ON_DATE_SQL)
+    assert_same(S.metrics_between(pub, date(2026, 4, 1), date(2026, 7, 1)), con, D.METRICS_IN_RANGE_SQL)
+    start, end = S.year_bounds(2026)
+    assert_same(S.screen(pub, color="Green", start=start, end=end), con, D.GREEN_DAYS_IN_YEAR_SQL)
+    assert_same(S.volatility_distribution(pub.drop("period")), con, D.VOLATILITY_DISTRIBUTION_SQL)
+    plan = S.metrics_on(pub, "2026-06-18")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period" in plan

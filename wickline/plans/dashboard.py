@@ -9,10 +9,12 @@ aggregation. Parameters default to the values the dashboard uses.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wickline.operators import screens as S
 from wickline.operators.candles import daily_metrics
 from wickline.sources.tables import ohlc_rows
+from wickline.sources.warehouse import Warehouse
 
 
 def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +22,16 @@ def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_metrics(ohlc_rows(spark, data_dir))
 
 
+def published_daily(spark: SparkSession, warehouse: str, table: str = "daily_range_partitioned") -> DataFrame:
+    """The daily rows of a published metrics table, with its ``period`` partition column.
+
+    Every screen in ``wickline.operators.screens`` accepts this frame: date
+    ranges then prune partition folders, and the helper column is dropped
+    from results. This is the read path for a deployed dashboard.
+    """
+    return Warehouse(spark, warehouse).read(table).where(F.col("interval") == "1d")
+
+
 def metrics_on_date(spark: SparkSession, data_dir: str, day: str = "2026-06-18") -> DataFrame:
     """Every pair's metrics for one UTC calendar day."""
     return S.metrics_on(metrics(spark, data_dir), day)
