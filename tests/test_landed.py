@@ -224,3 +224,28 @@ def test_file_status_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     lines = spark.read.parquet(f"{d}/landed_lines.parquet")
     assert_same(LD.file_status(lines), duck(d), ingest.LAND_RAW_CSV_SQL)
+
+
+def test_land_round_trip_on_made_up_files(spark, tmp_path):
+    source, raw = tmp_path / "vendor", tmp_path / "raw"
+    for name, lines in MADE_UP_FILES.items():
+        path = source / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    status = {r.file: (r.status, r.data_rows, r.bad_line) for r in ingest.land_raw_csv(spark, str(source), str(raw)).collect()}
+    assert status == expected_status(MADE_UP_FILES)
+    for name, lines in MADE_UP_FILES.items():
+        written = raw / name
+        if status[name][0] == "rejected":
+            assert not written.exists()
+            continue
+        want = []
+        for i, line in enumerate(lines):
+            text = _clean(line, i == 0)
+            if i > 0 and text:
+                text = ",".join("" if f in ("NaN", "nan", "NA", "N/A", "null", "NULL") else f for f in _split(text))
+            want.append(text)
+        assert written.read_text(encoding="utf-8").split("\n")[:-1] == want
+    # Landing again replaces each file with the same content.
+    ingest.land_raw_csv(spark, str(source), str(raw))
+    assert sorted(p.name for p in (raw / "raw/klines/1d").iterdir() if not p.name.startswith(".")) == ["AAAUSDQ_1d_2026-07-01.csv"]
