@@ -83,3 +83,16 @@ def test_incremental_merge_equals_full_and_repeats_nothing(spark, sf001, wh_root
 def test_rejected_series_matches_sql(spark, data_root, folder):
     d = f"{data_root}/{folder}"
     assert_same(J.rejected_series(spark, d), duck(d), J.REJECTED_SERIES_SQL)
+
+
+def test_tables_are_queryable_by_name_in_sql(spark, sf001, wh_root):
+    from wickline.sources.tables import scan_table
+
+    J.publish_partitioned_metrics(spark, sf001, wh_root)
+    wh = Warehouse(spark, wh_root)
+    wh.register_view("daily_range_partitioned")
+    by_sql = spark.sql(
+        "SELECT count(*) AS n FROM daily_range_partitioned WHERE volatility_level = 'High' AND interval = '1d'"
+    ).first().n
+    by_api = scan_table(spark, "daily_range_partitioned").where("volatility_level = 'High' AND interval = '1d'").count()
+    assert by_sql == by_api > 0
