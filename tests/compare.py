@@ -6,7 +6,6 @@ import math
 import os
 
 import duckdb
-import pandas as pd
 
 TABLES = ("markets", "ohlc_rows", "landed_lines", "trades")
 
@@ -23,35 +22,6 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm_value(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return "NaN"
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm_value(x) for x in v.tolist())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, bool):
-        return v
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
-    return v
-
-
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm_value(x) if not (x is pd.NaT) else None for x in rec))
-    return out
-
-
 def _sort_key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
