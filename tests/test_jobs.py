@@ -32,11 +32,15 @@ def test_publish_layout_and_pruning(spark, sf001, wh_root):
     v = wh.current("daily_range_partitioned")
     dirs = sorted(p for p in os.listdir(v.path) if p.startswith("period="))
     assert dirs and all(len(p) == len("period=2026-01-01") for p in dirs)
-    # Within each file, rows of one volatility level lie together.
-    one = os.path.join(v.path, dirs[-1])
-    levels = [r.volatility_level for r in spark.read.parquet(one).collect()]
-    runs = [lv for i, lv in enumerate(levels) if i == 0 or lv != levels[i - 1]]
-    assert len(runs) == len(set(runs))
+    # Each day folder is one file in which rows of one volatility level lie together.
+    import pyarrow.parquet as pq
+
+    for d in dirs:
+        files = [f for f in os.listdir(os.path.join(v.path, d)) if f.endswith(".parquet")]
+        assert len(files) == 1, d
+        levels = pq.read_table(os.path.join(v.path, d, files[0]), columns=["volatility_level"]).column(0).to_pylist()
+        runs = [lv for i, lv in enumerate(levels) if i == 0 or lv != levels[i - 1]]
+        assert len(runs) == len(set(runs)), d
     from wickline.operators.screens import metrics_on
 
     q = metrics_on(J.published_with_period(wh, "daily_range_partitioned"), "2026-06-18")

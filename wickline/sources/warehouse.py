@@ -17,6 +17,9 @@ starts with ``_``, is hidden from Spark's file listing.
 
 ``register_view`` makes a temporary view named after the table in the
 current session, so SQL users can query it by name.
+
+Each table has one writer at a time (the job that owns it); readers may be
+many and run at any moment.
 """
 
 from __future__ import annotations
