@@ -1,16 +1,20 @@
 """Session settings and the shared working folder.
 
 Jobs that write tables or checkpoints need a folder every executor can reach.
-On a cluster that is the folder named by ``spark.checkpoint.dir``; the library
-only reads that setting. Tests and local runs set it themselves.
+On a cluster that is the folder named by ``spark.checkpoint.dir``. When it is
+unset the library falls back to a folder under the SQL warehouse directory;
+tests and local runs set their own.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 # Settings the library relies on: UTC session time, adaptive execution with
 # skew-join splitting, and ANSI arithmetic (errors are explicit, not silent).
 RECOMMENDED_CONF = {
@@ -39,17 +43,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "wickl
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and working tables, from the session."""
+    """The shared folder for checkpoints and working tables, from the session.
+
+    ``spark.checkpoint.dir`` is used when set. Otherwise the folder falls
+    back to ``_checkpoints`` under the session's SQL warehouse directory,
+    which a cluster keeps on shared storage, and a warning says so.
+    """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder shared by all executors"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_checkpoints"
+            log.warning("spark.checkpoint.dir is not set; using %s", configured)
+        spark.sparkContext.setCheckpointDir(configured)
+        path = spark.sparkContext.getCheckpointDir()
     return path
 
 
