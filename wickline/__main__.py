@@ -3,7 +3,7 @@
     spark-submit --py-files wickline.zip wickline/__main__.py daily-run \
         --source S --raw R --warehouse W [--run-id ID] [--grain day]
     spark-submit --py-files wickline.zip wickline/__main__.py stream-trades \
-        --source TRADES --work FOLDER [--max-files N]
+        --source TRADES --work FOLDER [--max-files N] [--every SECONDS]
 
 Both read ``spark.checkpoint.dir`` from the session for their working data;
 set it to a folder every executor can reach.
@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     stream.add_argument("--source", required=True, help="folder (or file) of trade Parquet files")
     stream.add_argument("--work", required=True, help="folder for the stream tables and progress")
     stream.add_argument("--max-files", type=int, default=None)
+    stream.add_argument("--every", type=int, default=None, help="keep running, one batch every N seconds")
 
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from wickline.plans.streams import consume_trades
 
-        state = consume_trades(spark, args.source, args.work, args.max_files)
+        state = consume_trades(spark, args.source, args.work, args.max_files, args.every)
         logging.getLogger("wickline").info("committed through batch %d", state.load()["last_batch"])
     return 0
 

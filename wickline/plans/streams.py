@@ -20,10 +20,22 @@ from wickline.sources.tables import table_path
 from wickline.streaming import trade_stream as TS
 
 
-def consume_trades(spark: SparkSession, source: str, work: str | None = None, max_files_per_trigger: int | None = None):
-    """Run the trade stream job over ``source`` into ``work`` (state and progress folders)."""
+def consume_trades(
+    spark: SparkSession,
+    source: str,
+    work: str | None = None,
+    max_files_per_trigger: int | None = None,
+    every_seconds: int | None = None,
+):
+    """Run the trade stream job over ``source`` into ``work`` (state and progress folders).
+
+    Without ``every_seconds`` it consumes what is available and returns;
+    with it, it keeps running on that trigger interval.
+    """
     work = work or work_folder(spark, "trade-stream")
-    return TS.run_trade_stream(spark, source, f"{work}/state", f"{work}/progress", max_files_per_trigger)
+    return TS.run_trade_stream(
+        spark, source, f"{work}/state", f"{work}/progress", max_files_per_trigger, every_seconds=every_seconds
+    )
 
 
 def streaming_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:

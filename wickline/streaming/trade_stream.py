@@ -307,21 +307,27 @@ def run_trade_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     compact_after: int = 64,
+    every_seconds: int | None = None,
 ) -> TradeStreamState:
-    """Consume everything available in ``source`` and return the committed state.
+    """Consume ``source`` into the stream tables and return the committed state.
 
-    Progress is saved in ``checkpoint``: a later call with the same folders
-    resumes where this one stopped.
+    By default everything available is consumed and the call returns. With
+    ``every_seconds`` the stream keeps running, starting a batch at that
+    interval, until it is stopped or fails. Progress is saved in
+    ``checkpoint``: a later call with the same folders resumes where this
+    one stopped.
     """
     job = TradeStreamJob(spark, state_root, compact_after)
-    query = (
+    writer = (
         read_trade_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(job.process)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
-    query.awaitTermination()
+    if every_seconds:
+        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
+    else:
+        writer = writer.trigger(availableNow=True)
+    writer.start().awaitTermination()
     return job.state
 
 
