@@ -122,3 +122,37 @@ def test_compaction_keeps_results(spark, sf001, tmp_path):
     con = duck(sf001)
     assert_same(TS.dedup_view(state), con, T.DEDUPE_TRADES_SQL)
     assert_same(TS.candles_view(state), con, HOURLY_SQL)
+
+
+def test_continuous_trigger_picks_up_new_files(spark, sf001, tmp_path):
+    import threading
+    import time as clock
+
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    files = _split_feed(f"{sf001}/trades.parquet", str(feed), 2)
+    live = tmp_path / "live"
+    live.mkdir()
+    os.link(files[0], live / os.path.basename(files[0]))
+    work = str(tmp_path / "work")
+    state = TS.TradeStreamState(spark, f"{work}/state")
+    runner = threading.Thread(target=S.consume_trades, args=(spark, str(live), work, 1, 1), daemon=True)
+    runner.start()
+
+    def wait_for(batch):
+        deadline = clock.time() + 120
+        while clock.time() < deadline:
+            if state.load()["last_batch"] >= batch:
+                return
+            clock.sleep(0.5)
+        raise AssertionError(f"batch {batch} never committed")
+
+    wait_for(0)
+    os.link(files[1], live / os.path.basename(files[1]))
+    wait_for(1)
+    for q in spark.streams.active:
+        q.stop()
+    runner.join(timeout=60)
+    con = duck(sf001)
+    assert_same(TS.dedup_view(state), con, T.DEDUPE_TRADES_SQL)
+    assert_same(TS.candles_view(state), con, HOURLY_SQL)
