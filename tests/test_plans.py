@@ -45,3 +45,23 @@ def test_no_python_in_core_plans(spark, sf001):
     ):
         p = _plan(df)
         assert "Python" not in p and "ArrowEval" not in p and "BatchEval" not in p
+
+
+def test_candle_roll_up_is_hash_aggregated(spark, sf001):
+    p = _plan(trade_feed.candles_from_trades(spark, sf001))
+    assert "HashAggregate" in p and "SortAggregate" not in p
+
+
+def test_trade_order_key_orders_like_time_then_id(spark):
+    import datetime as dt
+
+    from wickline.operators.trades import trade_order_key
+
+    # Made-up trades on one UTC day: ties on the microsecond, extreme and negative ids.
+    base = dt.datetime(1969, 12, 31, 23, 59, 59)
+    rows = []
+    for i, tid in enumerate([5, -3, 2**63 - 1, -(2**63), 0, 7, 7_000_000_000_000]):
+        rows.append((base - dt.timedelta(microseconds=(i % 3) * 250_000), tid))
+    df = spark.createDataFrame(rows, "trade_time timestamp, trade_id long").withColumn("k", trade_order_key())
+    got = [(r.trade_time, r.trade_id) for r in df.orderBy("k").collect()]
+    assert got == sorted(rows)

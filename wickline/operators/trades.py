@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions import metrics as M
-from wickline.functions.timecols import MICROS_PER_SECOND, epoch_micros, utc_day, utc_floor, utc_hour_of_day
+from wickline.functions.timecols import (
+    MICROS_PER_DAY,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    utc_day,
+    utc_floor,
+    utc_hour_of_day,
+)
 from wickline.operators.joins import bounded
 
 TRADE_COLUMNS = (
@@ -38,6 +45,40 @@ TRADE_COLUMNS = (
 # Candle intervals built from trades, with their widths in seconds.
 INTERVAL_SECONDS = {"1h": 3_600, "4h": 14_400, "1d": 86_400}
 
+# The order key of a trade within its UTC day, as one decimal: microseconds
+# since the day's start times 10^20, plus the trade id shifted by 2^63 so it is
+# never negative (every 64-bit id then fits below 10^20). It orders trades
+# exactly like (trade_time, trade_id), and a decimal buffer lets Spark
+# hash-aggregate first and last trades.
+ORDER_KEY_TYPE = "decimal(38,0)"
+_ID_SPAN = 10**20
+_ID_SHIFT = 2**63
+
+
+def trade_order_key(ts: str = "trade_time", trade_id: str = "trade_id") -> Column:
+    """Decimal key ordering trades like (trade_time, trade_id) within one UTC day."""
+    micros = epoch_micros(ts)
+    in_day = micros - F.floor(micros / F.lit(MICROS_PER_DAY)).cast("long") * F.lit(MICROS_PER_DAY)
+    span = F.lit(str(_ID_SPAN)).cast(ORDER_KEY_TYPE)
+    shift = F.lit(str(_ID_SHIFT)).cast(ORDER_KEY_TYPE)
+    return (in_day.cast(ORDER_KEY_TYPE) * span + (F.col(trade_id).cast(ORDER_KEY_TYPE) + shift)).cast(ORDER_KEY_TYPE)
+
+
+def merge_aggs() -> list[Column]:
+    """Aggregates that merge candle partials of windows within one UTC day."""
+    return [
+        F.min("first_key").alias("first_key"),
+        F.min_by("open", "first_key").alias("open"),
+        F.max("last_key").alias("last_key"),
+        F.max_by("close", "last_key").alias("close"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.sum("quote_volume").alias("quote_volume"),
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("taker_buy_volume").alias("taker_buy_volume"),
+    ]
+
 
 def distinct_trades(trades: DataFrame, with_copies: bool = False) -> DataFrame:
     """One row per trade_id: symbol upper-cased, earliest ingest_time of its copies.
@@ -69,11 +110,13 @@ def _seller(qty: Column, is_buyer_maker: Column) -> Column:
 
 
 def hourly_partials(distinct: DataFrame) -> DataFrame:
-    """Hourly candle partials with the (trade_time, trade_id) keys of their first and last trade."""
-    priced = distinct.where(F.col("price").isNotNull())
+    """Hourly candle partials with the order keys of their first and last trade."""
+    priced = distinct.where(F.col("price").isNotNull()).withColumn("_key", trade_order_key())
     return priced.groupBy("symbol", utc_floor("trade_time", 3_600).alias("open_time")).agg(
-        F.min(F.struct("trade_time", "trade_id", "price")).alias("first"),
-        F.max(F.struct("trade_time", "trade_id", "price")).alias("last"),
+        F.min("_key").alias("first_key"),
+        F.min_by("price", "_key").alias("open"),
+        F.max("_key").alias("last_key"),
+        F.max_by("price", "_key").alias("close"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
         F.sum("qty").alias("volume"),
@@ -84,17 +127,8 @@ def hourly_partials(distinct: DataFrame) -> DataFrame:
 
 
 def merge_partials(parts: DataFrame, seconds: int) -> DataFrame:
-    """Merge candle partials into candles of ``seconds`` width aligned to UTC midnight."""
-    return parts.groupBy("symbol", utc_floor("open_time", seconds).alias("open_time")).agg(
-        F.min("first").alias("first"),
-        F.max("last").alias("last"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.sum("volume").alias("volume"),
-        F.sum("quote_volume").alias("quote_volume"),
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("taker_buy_volume").alias("taker_buy_volume"),
-    )
+    """Merge candle partials into candles of ``seconds`` width aligned to UTC midnight (at most a day)."""
+    return parts.groupBy("symbol", utc_floor("open_time", seconds).alias("open_time")).agg(*merge_aggs())
 
 
 def finish_candles(parts: DataFrame, interval: str) -> DataFrame:
@@ -102,10 +136,10 @@ def finish_candles(parts: DataFrame, interval: str) -> DataFrame:
         "symbol",
         F.lit(interval).alias("interval"),
         "open_time",
-        F.col("first.price").alias("open"),
+        "open",
         "high",
         "low",
-        F.col("last.price").alias("close"),
+        "close",
         "volume",
         "quote_volume",
         F.col("trade_count").cast("long").alias("trade_count"),

@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from wickline.functions import metrics as M
 from wickline.functions.timecols import utc_day
 from wickline.operators.joins import bounded
-from wickline.operators.trades import distinct_trades, finish_candles, hourly_partials
+from wickline.operators.trades import distinct_trades, finish_candles, hourly_partials, merge_aggs
 from wickline.sources.warehouse import _read_text, _write_text_atomically
 
 log = logging.getLogger(__name__)
@@ -58,19 +58,15 @@ TRADES_SCHEMA = T.StructType(
 
 DEDUP_COLUMNS = ("trade_id", "symbol", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker", "ingest_time")
 
-_KEY_T = T.StructType(
-    [
-        T.StructField("trade_time", T.TimestampType()),
-        T.StructField("trade_id", T.LongType()),
-        T.StructField("price", T.DoubleType()),
-    ]
-)
+_KEY_T = T.DecimalType(38, 0)
 CANDLE_PARTS_SCHEMA = T.StructType(
     [
         T.StructField("symbol", T.StringType()),
         T.StructField("open_time", T.TimestampType()),
-        T.StructField("first", _KEY_T),
-        T.StructField("last", _KEY_T),
+        T.StructField("first_key", _KEY_T),
+        T.StructField("open", T.DoubleType()),
+        T.StructField("last_key", _KEY_T),
+        T.StructField("close", T.DoubleType()),
         T.StructField("high", T.DoubleType()),
         T.StructField("low", T.DoubleType()),
         T.StructField("volume", T.DoubleType()),
@@ -265,16 +261,7 @@ class TradeStreamJob:
         merged = (
             old.unionByName(parts.select(*[f.name for f in CANDLE_PARTS_SCHEMA.fields]))
             .groupBy("symbol", "open_time", "day")
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max("high").alias("high"),
-                F.min("low").alias("low"),
-                F.sum("volume").alias("volume"),
-                F.sum("quote_volume").alias("quote_volume"),
-                F.sum("trade_count").alias("trade_count"),
-                F.sum("taker_buy_volume").alias("taker_buy_volume"),
-            )
+            .agg(*merge_aggs())
             .select(*[f.name for f in CANDLE_PARTS_SCHEMA.fields])
         )
         candle_cells = self.state.write_cells(merged, "candles", one_file_per_cell=True)
