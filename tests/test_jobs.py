@@ -48,6 +48,40 @@ def test_publish_layout_and_pruning(spark, sf001, wh_root):
     assert "PartitionFilters: [isnotnull(period" in plan
 
 
+def test_publish_splits_a_hot_day_across_files(spark, wh_root):
+    # Made-up metrics rows: one day holds 600 rows, two other days hold 3 each.
+    import datetime as dt
+
+    import pyarrow.parquet as pq
+
+    from wickline.operators.candles import METRICS_SCHEMA
+
+    levels = ("Low", "Medium", "High")
+    rows = []
+    for i in range(600):
+        t = dt.datetime(2026, 3, 1, i % 24, i % 60)
+        rows.append((f"S{i % 40}", "1h", t, 1.0 + i, 2.0, 3.0, 4.0, "Green" if i % 2 else "Red", levels[i % 3]))
+    for day in (2, 3):
+        for i in range(3):
+            t = dt.datetime(2026, 3, day, i)
+            rows.append(("S0", "1h", t, 1.0, 2.0, 3.0, 4.0, "Red", levels[i]))
+    rows.append(rows[0])  # an exact repeat stays a repeat
+    wh = Warehouse(spark, wh_root)
+    wh.replace("daily_range", spark.createDataFrame(rows, METRICS_SCHEMA))
+    out = J.publish(wh, "daily_range", "daily_range_partitioned", rows_per_file=100)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
+    v = wh.current("daily_range_partitioned")
+    files = {}
+    for d in sorted(p for p in os.listdir(v.path) if p.startswith("period=")):
+        files[d] = [os.path.join(v.path, d, f) for f in os.listdir(os.path.join(v.path, d)) if f.endswith(".parquet")]
+    assert len(files["period=2026-03-01"]) > 1
+    assert len(files["period=2026-03-02"]) == 1 and len(files["period=2026-03-03"]) == 1
+    for paths in files.values():
+        for p in paths:
+            lv = pq.read_table(p, columns=["volatility_level"]).column(0).to_pylist()
+            assert lv == sorted(lv)
+
+
 def test_failed_replace_keeps_previous_content(spark, sf001, wh_root):
     J.daily_range(spark, sf001, wh_root)
     wh = Warehouse(spark, wh_root)
