@@ -82,6 +82,18 @@ def test_publish_splits_a_hot_day_across_files(spark, wh_root):
             assert lv == sorted(lv)
 
 
+def test_rejected_series_log_names_a_few_and_counts_all(spark, caplog):
+    report = spark.createDataFrame(
+        [(f"P{i:02d}", "1d", "avg_price", 1) for i in range(25)],
+        "symbol string, interval string, null_column string, null_rows long",
+    )
+    with caplog.at_level("WARNING", logger=J.log.name):
+        J.log_rejected(report, "daily_range_rejects")
+    named = [r for r in caplog.messages if r.startswith("rejected series")]
+    assert len(named) == J.LOGGED_REJECTS and named[0].startswith("rejected series P00 1d")
+    assert any(m.startswith("25 series rejected in all") for m in caplog.messages)
+
+
 def test_failed_replace_keeps_previous_content(spark, sf001, wh_root):
     J.daily_range(spark, sf001, wh_root)
     wh = Warehouse(spark, wh_root)
