@@ -82,6 +82,27 @@ def test_publish_splits_a_hot_day_across_files(spark, wh_root):
             assert lv == sorted(lv)
 
 
+@pytest.mark.parametrize(("grain", "folders"), [("month", {"2025-12-01", "2026-01-01"}), ("year", {"2025-01-01", "2026-01-01"})])
+def test_publish_coarser_grains(spark, wh_root, grain, folders):
+    # Made-up metrics rows on both sides of a year boundary, one repeated.
+    import datetime as dt
+
+    from wickline.operators.candles import METRICS_SCHEMA
+
+    rows = [
+        ("A", "1d", dt.datetime(2025, 12, 30), 1.0, 2.0, 3.0, 4.0, "Red", "Low"),
+        ("A", "1d", dt.datetime(2025, 12, 31), 1.0, 2.0, 8.0, 4.0, "Green", "High"),
+        ("A", "1d", dt.datetime(2026, 1, 1), 1.0, 2.0, 5.0, 4.0, "Red", "Medium"),
+        ("A", "1d", dt.datetime(2026, 1, 1), 1.0, 2.0, 5.0, 4.0, "Red", "Medium"),
+    ]
+    wh = Warehouse(spark, wh_root)
+    wh.replace("daily_range", spark.createDataFrame(rows, METRICS_SCHEMA))
+    out = J.publish(wh, "daily_range", "daily_range_partitioned", grain=grain)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
+    v = wh.current("daily_range_partitioned")
+    assert {p.split("=", 1)[1] for p in os.listdir(v.path) if p.startswith("period=")} == folders
+
+
 def test_rejected_series_log_names_a_few_and_counts_all(spark, caplog):
     report = spark.createDataFrame(
         [(f"P{i:02d}", "1d", "avg_price", 1) for i in range(25)],
