@@ -97,9 +97,3 @@ def whole_runs(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     runs = np.maximum(np.diff(first) - width + 1, 0)
     text = np.repeat(np.arange(len(runs)), runs)
     return np.arange(len(text)) + (first[:-1] - (np.cumsum(runs) - runs))[text], text
-
-
-def list_array(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """Arrow lists of the given lengths over consecutive values."""
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
