@@ -6,8 +6,8 @@ bounds that follow from set sizes keep the product small without losing a pair:
 
 - a document needs most of its n-grams in other documents to have a partner, so
   rows with too many columns of their own are left out;
-- with columns in one fixed order, partners share one among their first few, so
-  the product runs over these columns, in blocks that Spark deals out;
+- with columns ordered from rare to common, partners share one among their first
+  few, so the product runs over these columns, in blocks that Spark deals out;
 - a pair's count over those columns limits its whole overlap, and pairs that
   can't reach the threshold are dropped before whole rows are compared.
 
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from wickline.llm.components import connected_components
 from wickline.llm.tables import materialised
 from wickline.llm.words import LOWER, Words, mix, run_hashes, slices, split_words, whole_runs
+from wickline.operators.joins import BROADCAST_ROW_LIMIT
 
 #: Share of the columns, of 1024, in which rows are searched for columns of their own.
 PROBED = 300
@@ -103,9 +104,18 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 def _join_sets(rows: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets in ``rows`` (key, n, shingles) that have a partner."""
-    first = rows.select("key", "n", F.explode(F.slice("shingles", 1, (_spare("n", percent) + 1).cast("int"))).alias("c"))
-    columns = first.groupBy("c").agg(F.min_by(F.struct("key", "n"), "key").alias("least"), F.count("*").alias("m"))
-    columns = columns.where("m > 1").select("c", "least")
+    entries = rows.select("key", "n", F.explode("shingles").alias("c"))
+    shared = entries.groupBy("c").agg(F.count("*").alias("m")).where("m > 1")
+    # Rare columns come first; those that a row has to itself count among its first but join nothing.
+    room = _spare("n", percent) + 1 - F.col("n") + F.size("cs")
+    first = (
+        entries.join(shared, "c")
+        .groupBy("key", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("m", "c"))).alias("cs"))
+        .select("key", "n", F.explode(F.slice("cs", 1, F.greatest(room, F.lit(0)).cast("int"))["c"]).alias("c"))
+    )
+    first = materialised(first, "first-columns")
+    columns = first.groupBy("c").agg(F.min_by(F.struct("key", "n"), "key").alias("least"))
     first = materialised(first.join(columns, "c"), "columns")
     # Each set against the member it shares most columns with among the least of every column.
     nearest = (
@@ -163,8 +173,10 @@ def near_duplicate_groups(
     )
     able = classes.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= _spare("n", percent))
     able = materialised(able.select("doc_id", "key"), "able")
+    few = able.count() <= BROADCAST_ROW_LIMIT
+    wanted = able.select("doc_id").distinct()
     rows = (
-        texts.join(able.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi")
+        texts.join(F.broadcast(wanted) if few else wanted.hint("shuffle_hash"), "doc_id", "left_semi")
         .select("text")
         .mapInArrow(lambda b: _rows(b, width), "key long, n long, shingles array<long>")
         .join(able.select("key"), "key", "left_semi")
