@@ -80,7 +80,10 @@ class TextEncoder:
             return np.concatenate([np.empty(0, "<u4"), *each]).astype("<u4"), np.array(list(map(len, each)), np.int64)
         words = split_words(texts, self._table)
         hashes = hash_strings(words.vocabulary)
-        new = ~np.isin(hashes, self._hashes, assume_unique=True)
+        near = np.searchsorted(self._hashes, hashes)
+        new = np.ones(len(hashes), bool)
+        inside = near < len(self._hashes)
+        new[inside] = self._hashes[near[inside]] != hashes[inside]
         if len(self._hashes) + new.sum() > MEMORY_WORDS:
             self._forget()
             new[:] = True

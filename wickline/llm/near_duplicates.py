@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
 from wickline.llm.tables import materialised
-from wickline.llm.words import LOWER, Words, mix, run_hashes, slices, split_words, whole_runs
+from wickline.llm.words import LOWER, Words, first_in_text, mix, run_hashes, slices, split_words, whole_runs
 from wickline.operators.joins import BROADCAST_ROW_LIMIT
 
 #: Share of the columns, of 1024, in which rows are searched for columns of their own.
@@ -35,7 +35,7 @@ PROBED = 300
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of each document by hash, sorted by document and hash; a shorter text is one n-gram."""
+    """Distinct n-grams of each document by hash, document by document; a shorter text is one n-gram."""
     hashes = words.hashes()
     start, doc = whole_runs(words.first, width)
     found, owner = [run_hashes(hashes, width)[start].view(np.int64)], [doc]
@@ -45,11 +45,10 @@ def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
             found.append(run_hashes(hashes, size)[words.first[short]].view(np.int64))
             owner.append(short)
     values, doc = np.concatenate(found), np.concatenate(owner)
-    order = np.lexsort((values, doc))
-    values, doc = values[order], doc[order]
-    new = np.ones(len(values), bool)
-    new[1:] = (np.diff(values) != 0) | (np.diff(doc) != 0)
-    return values[new], doc[new]
+    new = first_in_text(values, doc)
+    values, doc = values[new], doc[new]
+    order = np.argsort(doc, kind="stable")
+    return values[order], doc[order]
 
 
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, ...]:

@@ -13,13 +13,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.tables import materialised
-from wickline.llm.words import Words, run_hashes, slices, split_words, whole_runs
+from wickline.llm.words import Words, first_in_text, of_text, run_hashes, slices, split_words, whole_runs
 
 #: Words of a seed.
 SEED = 8
@@ -43,11 +44,7 @@ def _windows(words: Words, width: int) -> tuple[np.ndarray, ...]:
     seed = min(SEED, width)
     window = run_hashes(hashes, width)[start]
     anchor = _smallest(run_hashes(hashes, seed), width - seed + 1)[start]
-    order = np.lexsort((window, doc))
-    again = (np.diff(window[order]) == 0) & (np.diff(doc[order]) == 0)
-    first = np.ones(len(start), bool)
-    first[order[1:][again]] = False
-    return start, doc, window, anchor, first
+    return start, doc, window, anchor, first_in_text(window, doc)
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -64,8 +61,7 @@ def _member(values: np.ndarray, owner: np.ndarray, lists: pa.Array) -> np.ndarra
     flat = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
     sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
     of = np.repeat(np.arange(len(lists)), sizes)
-    mark = np.uint64(0x9E3779B97F4A7C15)
-    return np.isin(values ^ (owner.astype(np.uint64) * mark), flat ^ (of.astype(np.uint64) * mark))
+    return pd.Series(of_text(values, owner)).isin(of_text(flat, of)).to_numpy()
 
 
 def _shared(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

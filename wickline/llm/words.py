@@ -97,3 +97,13 @@ def whole_runs(first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     runs = np.maximum(np.diff(first) - width + 1, 0)
     text = np.repeat(np.arange(len(runs)), runs)
     return np.arange(len(text)) + (first[:-1] - (np.cumsum(runs) - runs))[text], text
+
+
+def of_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes that stand for a value together with the number of its text."""
+    return mix(values.view(np.uint64) ^ (text.astype(np.uint64) * _FACTOR))
+
+
+def first_in_text(values: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of its kind in its text."""
+    return ~pd.Series(of_text(values, text)).duplicated().to_numpy()
