@@ -46,19 +46,20 @@ class TextEncoder:
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words laid end to end, and how many each has."""
-        chunks = [words[k : k + CHUNK] for k in range(0, len(words), CHUNK)]
         ids, sizes = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-        for chunk, encoded in zip(
-            chunks, self._tokenizer.encode_batch(chunks, is_pretokenized=True, add_special_tokens=False)
-        ):
-            places = encoded.word_ids
-            if None in places:  # a special token's name, which belongs to no word
-                each = self._ids(chunk)
-                ids.append(np.array(sum(each, []), dtype="<u4"))
-                sizes.append(np.array([len(e) for e in each]))
-            else:
-                ids.append(np.array(encoded.ids, dtype="<u4"))
-                sizes.append(np.bincount(np.array(places, dtype=np.int64), minlength=len(chunk)))
+        for k in range(0, len(words), 16 * CHUNK):
+            chunks = [words[c : c + CHUNK] for c in range(k, min(k + 16 * CHUNK, len(words)), CHUNK)]
+            for chunk, encoded in zip(
+                chunks, self._tokenizer.encode_batch(chunks, is_pretokenized=True, add_special_tokens=False)
+            ):
+                places = encoded.word_ids
+                if None in places:  # a special token's name, which belongs to no word
+                    each = self._ids(chunk)
+                    ids.append(np.array(sum(each, []), dtype="<u4"))
+                    sizes.append(np.array([len(e) for e in each]))
+                else:
+                    ids.append(np.array(encoded.ids, dtype="<u4"))
+                    sizes.append(np.bincount(np.array(places, dtype=np.int64), minlength=len(chunk)))
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _remember(self, hashes: np.ndarray, words: list[str]) -> None:

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts of a batch are handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 #: Byte tables: lower-case A-Z; the same and every ASCII character but digits and letters turned to a space.
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
