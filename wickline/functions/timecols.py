@@ -73,9 +73,9 @@ def day_literal(day: str) -> Column:
 
 
 # A candle time as written in vendor files: a date, a date and time with
-# optional fractional seconds and an optional ' UTC' suffix, or all digits
+# optional fractional seconds and an optional ' UTC' after it, or all digits
 # (epoch seconds).
-_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,9})?))?(?: UTC)?$"
+_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,9})?)(?: UTC)?)?$"
 _DIGITS = r"^\d+$"
 
 

@@ -47,8 +47,10 @@ def daily_features(c: DataFrame) -> DataFrame:
     x = x.withColumn("pct_prev", F.lag("pct").over(w))
     x = x.withColumn("pct_avg7", F.avg("pct").over(w.rowsBetween(-6, 0)))
     x = x.withColumn("green_prev", F.lag("green").over(w))
-    x = x.withColumn("next_green", F.lead("green").over(w))
-    x = x.withColumn("next_pct", F.lead("pct").over(w))
+    # Targets come from the next day alone, not from the next candle after a gap.
+    next_day = F.datediff(F.lead("open_time").over(w), "open_time") == 1
+    x = x.withColumn("next_green", F.when(next_day, F.lead("green").over(w)))
+    x = x.withColumn("next_pct", F.when(next_day, F.lead("pct").over(w)))
     return x
 
 

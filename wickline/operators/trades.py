@@ -307,7 +307,7 @@ def bad_ticks(distinct: DataFrame, factor: float = 5.0) -> DataFrame:
     t = distinct.where(F.col("price").isNotNull()).withColumn("hour", utc_floor("trade_time", 3_600))
     j = t.join(bounded(flagged), ["symbol", "hour", "price"], "inner")
     return j.select(
-        "trade_id", "symbol", "trade_time", "price", "median_price", (F.col("price") / F.col("median_price")).alias("ratio")
+        "trade_id", "symbol", "trade_time", "price", "median_price", F.try_divide("price", "median_price").alias("ratio")
     )
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wickline.functions.timecols import utc_day
 from wickline.operators.candles import (
     METRICS_OUTPUT,
+    REQUIRED_TABLE_COLUMNS,
     daily_range as metrics_of,
     declare_non_nullable,
     metrics_rows,
@@ -28,6 +29,7 @@ from wickline.operators.candles import (
     snapshot_ranks,
 )
 from wickline.operators.joins import bounded
+from wickline.operators.validation import require_columns
 from wickline.plans import ingest
 from wickline.sources.tables import ohlc_rows
 from wickline.sources.warehouse import CellTable, Warehouse, _read_text, _write_text_atomically
@@ -246,23 +248,28 @@ def run_daily(spark: SparkSession, config: DailyRunConfig, run_id: str | None =
     return DailyRun(spark, config, run_id).run()
 
 
+def newest_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest snapshot of every series; a missing price column is reported before any work is done."""
+    return newest_snapshot(require_columns(ohlc_rows(spark, data_dir), REQUIRED_TABLE_COLUMNS))
+
+
 def metrics_run(spark: SparkSession, data_dir: str, warehouse: str, run_id: str | None = None) -> DailyRun:
     """A restartable transform-and-publish run over the newest snapshots of a raw candle table."""
     config = DailyRunConfig(source_folder="", raw_folder="", warehouse=warehouse, stages=("transform", "publish"))
-    return DailyRun(spark, config, run_id, raw_input=newest_snapshot(ohlc_rows(spark, data_dir)))
+    return DailyRun(spark, config, run_id, raw_input=newest_candles(spark, data_dir))
 
 
 def daily_range(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Metrics of the newest snapshot of every series, written to the daily_range table and read back."""
     wh = Warehouse(spark, warehouse or work_folder(spark, "warehouse"))
-    raw = newest_snapshot(ohlc_rows(spark, data_dir))
+    raw = newest_candles(spark, data_dir)
     return transform(spark, raw, wh, "daily_range", "daily_range_rejects")
 
 
 def publish_partitioned_metrics(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """daily_range published as a table partitioned by UTC day and clustered by volatility level."""
     wh = Warehouse(spark, warehouse or work_folder(spark, "warehouse"))
-    raw = newest_snapshot(ohlc_rows(spark, data_dir))
+    raw = newest_candles(spark, data_dir)
     transform(spark, raw, wh, "daily_range", "daily_range_rejects")
     return publish(wh, "daily_range", "daily_range_partitioned")
 
@@ -411,7 +418,7 @@ def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str
 
 def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series of the newest snapshots that daily_range rejects, with the first column that held a NULL."""
-    _, report = metrics_of(newest_snapshot(ohlc_rows(spark, data_dir)))
+    _, report = metrics_of(newest_candles(spark, data_dir))
     return report.select("symbol", "interval", "null_column", F.col("null_rows").cast("long").alias("null_rows"))
 
 
