@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.llm.phrase_index import PhraseIndex
+from wickline.llm.tables import map_texts
 from wickline.llm.words import LOWER_ALNUM, slices, split_words, whole_runs
 
 #: Benchmark texts are searched in blocks of about this size, each sent to all tasks.
@@ -163,7 +164,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, t
         phrases = docs.sparkSession.sparkContext.broadcast(item_phrases([tuple(r) for r in own.collect()], width))
         last = block == blocks - 1
         schema = T.StructType([marked.schema["row"], *[marked.schema["text"]] * (not last), T.StructField("found", FOUND)])
-        marked = marked.mapInArrow(lambda b, p=phrases, last=last: _search(b, p.value, not last), schema)
+        marked = marked.transform(map_texts, lambda b, p=phrases, last=last: _search(b, p.value, not last), schema)
     found = F.struct(
         F.col("found")["n_words"].alias("n_words"),
         _merged("found").alias("spans"),

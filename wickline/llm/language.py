@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.tables import materialised
+from wickline.llm.tables import map_texts, materialised
 
 #: Features that n-grams of one to three characters are hashed to.
 FEATURES = 1 << 16
@@ -117,7 +117,7 @@ def train(labelled: DataFrame) -> LanguageModel:
     found = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages, total = sorted(found), sum(found.values())
     frequency = np.zeros(FEATURES)
-    counts = rows.select("text").mapInArrow(_document_frequencies, "feature long, n long")
+    counts = rows.select("text").transform(map_texts, _document_frequencies, "feature long, n long")
     for r in counts.groupBy("feature").agg(F.sum("n").alias("n")).collect():  # FEATURES rows at most
         frequency[r["feature"]] = r["n"]
     idf = np.log((1 + total) / (1 + frequency)) + 1
@@ -193,7 +193,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_tex
     rows = docs.select(F.struct(*columns).alias("row"), F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(lambda b: _predict(b, shared.value), schema).select("row.*", "lang_pred", "score")
+    return rows.transform(map_texts, lambda b: _predict(b, shared.value), schema).select("row.*", "lang_pred", "score")
 
 
 def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:

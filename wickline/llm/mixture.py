@@ -15,57 +15,35 @@ partitions.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.encoding import read_tokenizer, task_encoder, with_end_ids
-from wickline.llm.tables import materialised, with_total_before
+from wickline.llm.tables import map_texts, materialised, with_total_before
 from wickline.llm.words import slices
 
 #: Parts in which a queue, and the schedule, are summed up; each is sorted in one task.
 BLOCKS = 1024
 
-PIECE_SCHEMA = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-)
+ENCODED_SCHEMA = "doc_id long, queue string, row long, n long, ids binary"
 
 
-def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = task_encoder(tokenizer)
-    for batch in slices(batches):
-        sizes = encoder.encode(batch["text"])[1] + 1
-        yield pa.RecordBatch.from_arrays([batch["row"], batch["queue"], pa.array(sizes)], ["row", "queue", "n"])
-
-
-def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, window: int) -> Iterator[pa.RecordBatch]:
-    """Cut each document's ids where windows end. The n-th of equal rows takes the n-th of their places."""
-    encoder, seen = task_encoder(tokenizer), Counter()
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[pa.RecordBatch]:
+    """Ids of each document as little-endian unsigned 32-bit integers, with a number that no other row has."""
+    encoder, row = task_encoder(tokenizer), TaskContext.get().partitionId() << 33
     for batch in slices(batches):
         ids, sizes = with_end_ids(*encoder.encode(batch["text"]), end_id)
-        places = []
-        for row, options in zip(batch["row"].to_pylist(), batch["places"].to_pylist()):
-            places.append(options[seen[row]] if len(options) > 1 else options[0])
-            if len(options) > 1:
-                seen[row] += 1
-        place = np.array(places, dtype=np.int64)
-        pieces = (place + sizes - 1) // window - place // window + 1
-        doc = np.repeat(np.arange(len(sizes)), pieces)
-        number = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        sequence = place[doc] // window + number
-        start = np.maximum(sequence * window - place[doc], 0)
-        length = np.minimum((sequence + 1) * window - place[doc], sizes[doc]) - start
-        at = (np.cumsum(sizes) - sizes)[doc] + start
-        data = ids.tobytes()
-        cut = [data[4 * a : 4 * (a + n)] for a, n in zip(at.tolist(), length.tolist())]
-        numbers = [start, length, sizes[doc], sequence, place[doc] + start - sequence * window]
+        places = pa.py_buffer(np.concatenate([[0], 4 * np.cumsum(sizes)]).astype(np.int32))
+        packed = pa.Array.from_buffers(pa.binary(), len(sizes), [None, places, pa.py_buffer(ids)])
+        numbers = pa.array(np.arange(row, row + len(sizes)))
+        row += len(sizes)
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"].take(pa.array(doc)), *map(pa.array, numbers), pa.array(cut, pa.binary())],
-            ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
+            [batch["doc_id"], batch["queue"], numbers, pa.array(sizes), packed], ["doc_id", "queue", "row", "n", "ids"]
         )
 
 
@@ -111,20 +89,26 @@ def pack_documents(
     documents without a source form a queue of their own.
     """
     rows = docs.select(
-        F.col("doc_id").cast("long"),
-        "text",
-        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("queue"),
-        F.xxhash64("doc_id", "text", source).alias("row"),
+        F.col("doc_id").cast("long"), "text", F.coalesce(F.col(source).cast("string"), F.lit("")).alias("queue")
     )
-    counted = rows.select("row", "queue", "text").mapInArrow(
-        lambda batches: _count(batches, tokenizer), "row long, queue string, n long"
+    encoded = map_texts(rows, lambda batches: _encode(batches, tokenizer, end_id), ENCODED_SCHEMA)
+    encoded = materialised(encoded, "ids")
+    places = round_robin_places(encoded.select("row", "queue", "n"), window, targets).select("row", "place")
+    first, last = F.expr(f"place DIV {window}"), F.expr(f"(place + n - 1) DIV {window}")
+    pieces = encoded.join(materialised(places, "places").hint("shuffle_hash"), "row").select(
+        "doc_id", "n", "ids", "place", F.explode(F.sequence(first, last)).alias("sequence_id")
     )
-    places = round_robin_places(materialised(counted, "sizes"), window, targets)
-    places = materialised(places.groupBy("row").agg(F.collect_list("place").alias("places")), "places")
-    return (
-        rows.drop("queue")
-        .join(places.hint("shuffle_hash"), "row")
-        .mapInArrow(lambda batches: _cut(batches, tokenizer, end_id, window), PIECE_SCHEMA)
+    begin = F.col("sequence_id") * window - F.col("place")
+    start = F.greatest(begin, F.lit(0).cast("long"))
+    length = F.least(begin + window, F.col("n")) - start
+    return pieces.select(
+        "doc_id",
+        start.alias("start"),
+        length.alias("length"),
+        F.col("n").alias("doc_tokens"),
+        "sequence_id",
+        (start - begin).alias("offset"),
+        F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("ids"),
     )
 
 

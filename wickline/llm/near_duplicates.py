@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.components import connected_components
-from wickline.llm.tables import materialised
+from wickline.llm.tables import map_texts, materialised
 from wickline.llm.words import LOWER, Words, first_in_text, mix, run_hashes, slices, split_words, whole_runs
 from wickline.operators.joins import BROADCAST_ROW_LIMIT
 
@@ -160,10 +160,10 @@ def near_duplicate_groups(
     64-bit hashes. Rows with equal keys are judged each by its own text.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    sets = materialised(texts.mapInArrow(lambda b: _measure(b, width), "doc_id long, n long, key long"), "sets")
+    sets = materialised(texts.transform(map_texts, lambda b: _measure(b, width), "doc_id long, n long, key long"), "sets")
     classes = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
     alone = (
-        texts.mapInArrow(lambda b: _probe(b, width), "shingle long, key long")
+        texts.transform(map_texts, lambda b: _probe(b, width), "shingle long, key long")
         .groupBy("shingle")
         .agg(F.min("key").alias("key"), F.max("key").alias("other"))
         .where("key = other")
@@ -177,7 +177,7 @@ def near_duplicate_groups(
     rows = (
         texts.join(F.broadcast(wanted) if few else wanted.hint("shuffle_hash"), "doc_id", "left_semi")
         .select("text")
-        .mapInArrow(lambda b: _rows(b, width), "key long, n long, shingles array<long>")
+        .transform(map_texts, lambda b: _rows(b, width), "key long, n long, shingles array<long>")
         .join(able.select("key"), "key", "left_semi")
         .dropDuplicates(["key"])
     )

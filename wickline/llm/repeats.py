@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.tables import materialised
+from wickline.llm.tables import map_texts, materialised
 from wickline.llm.words import Words, first_in_text, of_text, run_hashes, slices, split_words, whole_runs
 
 #: Words of a seed.
@@ -109,7 +109,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, key: str = "doc_id", text:
     docs = docs.drop("n_words", "n_removed", "kept")
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     own = (
-        texts.mapInArrow(lambda b: _seeds(b, width), "doc_id long, anchor long")
+        texts.transform(map_texts, lambda b: _seeds(b, width), "doc_id long, anchor long")
         .groupBy("anchor")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other"))
         .where("doc_id = other")
@@ -124,7 +124,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, key: str = "doc_id", text:
     ).join(own.hint("shuffle_hash"), "doc_id", "left")
     earliest = (
         seeded.select("doc_id", "text", "own")
-        .mapInArrow(lambda b: _shared(b, width), "doc_id long, window long")
+        .transform(map_texts, lambda b: _shared(b, width), "doc_id long, window long")
         .groupBy("window")
         .agg(F.min("doc_id").alias("doc_id"))
         .groupBy("doc_id")
@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, width: int = 20, key: str = "doc_id", text:
     row = seeded.schema["row"].dataType.simpleString()
     return (
         seeded.join(earliest.hint("shuffle_hash"), "doc_id", "left")
-        .mapInArrow(lambda b: _spans(b, width), f"row {row}, n_words long, n_removed long, kept string")
+        .transform(map_texts, lambda b: _spans(b, width), f"row {row}, n_words long, n_removed long, kept string")
         .select("row.*", "n_words", "n_removed", "kept")
     )
 

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.session import work_folder
 
 
+#: Texts go to Python workers in batches of about this many bytes, however long they are.
+BATCH_BYTES = 8 << 20
+
+
+def map_texts(df: DataFrame, function: Callable, schema: object) -> DataFrame:
+    """``df.mapInArrow``, with batches bounded by bytes and not only by rows.
+
+    The bound is a setting of the session, which this sets.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 def materialised(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new working table in the shared checkpoint folder and read it back.
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.encoding import read_tokenizer, task_encoder, with_end_ids
+from wickline.llm.tables import map_texts
 from wickline.llm.words import slices
 from wickline.session import work_folder
 
@@ -89,7 +90,7 @@ def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_i
         .repartitionByRange(parts, "doc_id")
         .sortWithinPartitions("doc_id")
     )
-    ordered.mapInArrow(lambda batches: _blocks(batches, tokenizer, end_id, block_ids), BLOCK_SCHEMA).write.parquet(
+    ordered.transform(map_texts, lambda batches: _blocks(batches, tokenizer, end_id, block_ids), BLOCK_SCHEMA).write.parquet(
         f"{folder}/blocks"
     )
     sizes = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks").groupBy("part").agg(F.sum("n_ids").alias("n"))
@@ -121,9 +122,9 @@ def read_ids(spark: SparkSession, folder: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit integers, with the end id.
     """
     blocks = spark.read.schema(BLOCK_SCHEMA).parquet(f"{folder}/blocks")
-    whole = blocks.mapInArrow(lambda b: _pieces(b, True), PIECE_SCHEMA).drop("at")
+    whole = blocks.transform(map_texts, lambda b: _pieces(b, True), PIECE_SCHEMA).drop("at")
     joined = (
-        blocks.mapInArrow(lambda b: _pieces(b, False), PIECE_SCHEMA)
+        blocks.transform(map_texts, lambda b: _pieces(b, False), PIECE_SCHEMA)
         .groupBy("part", "doc_id", "doc_first", "n_tokens")
         .agg(F.sort_array(F.collect_list(F.struct("at", "ids"))).alias("pieces"))
         .withColumn("ids", F.aggregate("pieces", F.lit(b""), lambda done, p: F.concat(done, p["ids"])))
