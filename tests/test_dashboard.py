@@ -10,6 +10,7 @@ from wickline.plans import dashboard as D
 CASES = [
     (D.metrics_on_date, D.METRICS_ON_DATE_SQL, False),
     (D.metrics_in_range, D.METRICS_IN_RANGE_SQL, False),
+    (D.published_screens, D.PUBLISHED_SCREENS_SQL, False),
     (D.volatility_on_date, D.VOLATILITY_ON_DATE_SQL, False),
     (D.green_days_in_year, D.GREEN_DAYS_IN_YEAR_SQL, False),
     (D.high_volatility_green_days, D.HIGH_VOLATILITY_GREEN_DAYS_SQL, False),

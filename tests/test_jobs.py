@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from wickline.plans import daily_job as J
 from wickline.sources.warehouse import Warehouse
 
 
+def stored_levels(folder):
+    """Volatility levels of a partition's rows in the order of its files."""
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    return [lv for f in files for lv in pq.read_table(os.path.join(folder, f), partitioning=None)["volatility_level"].to_pylist()]
+
+
 @pytest.fixture()
 def wh_root(tmp_path):
     return str(tmp_path / "wh")
@@ -32,28 +40,23 @@ def test_publish_layout_and_pruning(spark, sf001, wh_root):
     v = wh.current("daily_range_partitioned")
     dirs = sorted(p for p in os.listdir(v.path) if p.startswith("period="))
     assert dirs and all(len(p) == len("period=2026-01-01") for p in dirs)
-    # Each day folder is one file in which rows of one volatility level lie together.
-    import pyarrow.parquet as pq
-
+    # In each day folder, rows of one volatility level lie together, also where the day has several files.
     for d in dirs:
-        files = [f for f in os.listdir(os.path.join(v.path, d)) if f.endswith(".parquet")]
-        assert len(files) == 1, d
-        levels = pq.read_table(os.path.join(v.path, d, files[0]), columns=["volatility_level"]).column(0).to_pylist()
+        levels = stored_levels(os.path.join(v.path, d))
         runs = [lv for i, lv in enumerate(levels) if i == 0 or lv != levels[i - 1]]
         assert len(runs) == len(set(runs)), d
     from wickline.operators.screens import metrics_on
 
     q = metrics_on(J.published_with_period(wh, "daily_range_partitioned"), "2026-06-18")
     plan = q._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(period" in plan
+    # A table stored by day is read from the screen's first day on, not from the start of the year.
+    assert re.search(r"PartitionFilters: \[isnotnull\(period[^\]]*>= 2026-06-18", plan)
 
 
 def test_publish_splits_a_hot_day_across_files(spark, wh_root):
     # Made-up metrics rows: one day holds 600 rows, two other days hold 3 each.
     import datetime as dt
 
-    import pyarrow.parquet as pq
-
     from wickline.operators.candles import METRICS_SCHEMA
 
     levels = ("Low", "Medium", "High")
@@ -68,18 +71,12 @@ def test_publish_splits_a_hot_day_across_files(spark, wh_root):
     rows.append(rows[0])  # an exact repeat stays a repeat
     wh = Warehouse(spark, wh_root)
     wh.replace("daily_range", spark.createDataFrame(rows, METRICS_SCHEMA))
-    out = J.publish(wh, "daily_range", "daily_range_partitioned", rows_per_file=100)
+    out = J.publish(wh, "daily_range", "daily_range_partitioned")
     assert sorted(tuple(r) for r in out.collect()) == sorted(rows)
     v = wh.current("daily_range_partitioned")
-    files = {}
-    for d in sorted(p for p in os.listdir(v.path) if p.startswith("period=")):
-        files[d] = [os.path.join(v.path, d, f) for f in os.listdir(os.path.join(v.path, d)) if f.endswith(".parquet")]
-    assert len(files["period=2026-03-01"]) > 1
-    assert len(files["period=2026-03-02"]) == 1 and len(files["period=2026-03-03"]) == 1
-    for paths in files.values():
-        for p in paths:
-            lv = pq.read_table(p, columns=["volatility_level"]).column(0).to_pylist()
-            assert lv == sorted(lv)
+    hot = os.path.join(v.path, "period=2026-03-01")
+    assert len([f for f in os.listdir(hot) if f.endswith(".parquet")]) > 1
+    assert stored_levels(hot) == sorted(r[8] for r in rows if r[2].day == 1)
 
 
 @pytest.mark.parametrize(("grain", "folders"), [("month", {"2025-12-01", "2026-01-01"}), ("year", {"2025-01-01", "2026-01-01"})])

@@ -65,18 +65,3 @@ def test_trade_order_key_orders_like_time_then_id(spark):
     df = spark.createDataFrame(rows, "trade_time timestamp, trade_id long").withColumn("k", trade_order_key())
     got = [(r.trade_time, r.trade_id) for r in df.orderBy("k").collect()]
     assert got == sorted(rows)
-
-
-def test_publish_hot_period_lookup_is_broadcast(spark, sf001, tmp_path):
-    from pyspark.sql import functions as F
-
-    from wickline.plans import daily_job
-    from wickline.sources.warehouse import Warehouse
-
-    wh = Warehouse(spark, str(tmp_path / "wh"))
-    daily_job.daily_range(spark, sf001, wh.root)
-    m = wh.read("daily_range").withColumn("period", daily_job.period_of(F.col("date"), "day"))
-    p = _plan(daily_job.split_hot_periods(m))
-    # The per-period counts reach the metrics rows as a broadcast; the rows themselves are not shuffled for it.
-    assert "BroadcastHashJoin" in p and "LeftOuter" in p
-    assert "SortMergeJoin" not in p

@@ -9,6 +9,8 @@ per-pair matrices reach the solver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -57,11 +59,12 @@ def daily_features(c: DataFrame) -> DataFrame:
 COLOR_FEATURES = ("pct", "ret", "body_pct", "pct_avg7", "green", "green_prev")
 
 
-def _complete(df: DataFrame, cols) -> DataFrame:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return df.where(cond)
+def _filled(df: DataFrame, cols) -> tuple[DataFrame, list[str]]:
+    """Put 0 for absent features and add a 0/1 column for each that says where; returns all feature names."""
+    absent = {f"{c}_absent": (F.col(c).isNull() | F.isnan(c)).cast("double") for c in cols}
+    df = df.withColumns(absent)
+    df = df.withColumns({f"{c}_filled": F.when(F.col(f"{c}_absent") == 0, F.col(c)).otherwise(0.0) for c in cols})
+    return df, [f"{c}_filled" for c in cols] + list(absent)
 
 
 def time_split(df: DataFrame, holdout: float = 0.2) -> DataFrame:
@@ -83,9 +86,9 @@ def next_day_color(c: DataFrame, holdout: float = 0.2, seed: int = 7) -> DataFra
     predicted probability and class, and whether the day was used for
     training or held out.
     """
-    f = _complete(daily_features(c), COLOR_FEATURES)
+    f, features = _filled(daily_features(c), COLOR_FEATURES)
     f = time_split(f, holdout)
-    assembler = VectorAssembler(inputCols=list(COLOR_FEATURES), outputCol="raw_features")
+    assembler = VectorAssembler(inputCols=features, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="next_green", maxIter=50, regParam=0.01)
     train = f.where((F.col("split") == "train") & F.col("next_green").isNotNull())
@@ -101,22 +104,25 @@ def next_day_color(c: DataFrame, holdout: float = 0.2, seed: int = 7) -> DataFra
     )
 
 
-REGIME_FEATURES = ("pct", "abs_ret")
+REGIME_FEATURES = ("range", "abs_ret")
 
 
 def volatility_regimes(c: DataFrame, k: int = 3, seed: int = 11) -> DataFrame:
     """Cluster days on percentage range and absolute return; regimes numbered calm to wild.
 
-    Regime 0 has the lowest mean percentage range among the clusters.
+    Regime 0 has the lowest mean percentage range among the clusters. A day
+    without a previous close is judged by its move from open to close, and one
+    without a percentage range by its return.
     """
-    f = daily_features(c).withColumn("abs_ret", F.abs("ret"))
-    f = _complete(f, REGIME_FEATURES)
-    assembler = VectorAssembler(inputCols=list(REGIME_FEATURES), outputCol="raw_features")
+    f = daily_features(c).withColumn("abs_ret", F.abs(F.coalesce(F.nanvl("ret", F.lit(None).cast("double")), F.col("body_pct") / 100)))
+    f = f.withColumn("range", F.coalesce(F.nanvl("pct", F.lit(None).cast("double")), F.col("abs_ret") * 100))
+    f, features = _filled(f, REGIME_FEATURES)
+    assembler = VectorAssembler(inputCols=features[: len(REGIME_FEATURES)], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     km = KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=50)
     model = Pipeline(stages=[assembler, scaler, km]).fit(f)
     scored = model.transform(f)
-    order = scored.groupBy("cluster").agg(F.avg("pct").alias("_m"))
+    order = scored.groupBy("cluster").agg(F.avg("range").alias("_m"))
     order = order.withColumn("regime", F.row_number().over(Window.orderBy("_m")) - 1)
     # One row per cluster: k rows.
     out = scored.join(F.broadcast(order.select("cluster", "regime")), "cluster")
@@ -128,46 +134,46 @@ def volatility_regimes(c: DataFrame, k: int = 3, seed: int = 11) -> DataFrame:
 RANGE_FEATURES = ("pct", "pct_prev", "pct_avg7")
 
 
-def _solve(stats: pd.DataFrame) -> pd.DataFrame:
-    """Least-squares coefficients from one pair's summed X'X and X'y (intercept first)."""
-    k = len(RANGE_FEATURES) + 1
-    rows = []
-    for _, r in stats.iterrows():
-        xtx = np.array([[r[f"xx_{i}_{j}"] for j in range(k)] for i in range(k)], dtype=float)
-        xty = np.array([r[f"xy_{i}"] for i in range(k)], dtype=float)
-        beta, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
-        rows.append([r["symbol"], int(r["n"]), *[float(b) for b in beta]])
-    cols = ["symbol", "n", "b0", *[f"b{i + 1}" for i in range(k - 1)]]
-    return pd.DataFrame(rows, columns=cols)
+#: Average days of all pairs that count towards each pair's fit, beside its own days.
+SHARED_DAYS = 30
 
 
-def next_day_range(c: DataFrame, min_days: int = 30) -> DataFrame:
+def next_day_range(c: DataFrame, holdout: float = 0.2, shared_days: int = SHARED_DAYS) -> DataFrame:
     """Per-pair linear regression of next-day percentage range on today's, yesterday's and the 7-day mean.
 
-    X'X and X'y are summed per pair by Spark; a pandas function solves each
-    pair's 4x4 system. Every day with complete features gets a forecast.
+    Fitted on earlier days (``split`` is train); every day gets a forecast.
+    Each pair's sums hold ``shared_days`` average days of all pairs too, so a
+    pair with a short history, or none, leans on the others. The 7-day mean
+    stands in for a day without a range, and today for an absent yesterday.
     """
-    f = _complete(daily_features(c), RANGE_FEATURES)
-    xs = [F.lit(1.0)] + [F.col(n) for n in RANGE_FEATURES]
+    f = time_split(daily_features(c), holdout)
+    today, before, week = (F.nanvl(n, F.lit(None).cast("double")) for n in RANGE_FEATURES)
+    f = f.withColumn("x1", F.coalesce(today, week, F.lit(0.0)))
+    f = f.withColumns({"x2": F.coalesce(before, "x1"), "x3": F.coalesce(week, "x1")})
+    xs = [F.lit(1.0), F.col("x1"), F.col("x2"), F.col("x3")]
     k = len(xs)
-    train = f.where(F.col("next_pct").isNotNull() & ~F.isnan("next_pct"))
-    sums = [F.count(F.lit(1)).alias("n")]
-    for i in range(k):
-        for j in range(k):
-            sums.append(F.sum(xs[i] * xs[j]).alias(f"xx_{i}_{j}"))
-        sums.append(F.sum(xs[i] * F.col("next_pct")).alias(f"xy_{i}"))
-    stats = train.groupBy("symbol").agg(*sums).where(F.col("n") >= min_days)
-    schema = "symbol string, n long, b0 double, " + ", ".join(f"b{i + 1} double" for i in range(k - 1))
-    coef = stats.groupBy("symbol").applyInPandas(_solve, schema)
-    j = f.join(bounded(coef), "symbol", "inner")
-    forecast = F.col("b0")
-    for i, n in enumerate(RANGE_FEATURES):
-        forecast = forecast + F.col(f"b{i + 1}") * F.col(n)
-    return j.select(
+    used = (F.col("split") == "train") & F.col("next_pct").isNotNull() & ~F.isnan("next_pct")
+    terms = [x * y for x in xs for y in xs] + [x * F.col("next_pct") for x in xs]
+    sums = F.array(*[F.coalesce(F.sum(F.when(used, t)), F.lit(0.0)) for t in terms])
+    stats = f.groupBy("symbol").agg(F.count_if(used).alias("n"), sums.alias("sums"))
+    whole = f.agg(F.count_if(used).alias("n"), sums.alias("sums")).first()
+    shared = np.array(whole["sums"]) * shared_days / max(1, whole["n"])
+
+    def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            total = np.array(frame["sums"].tolist(), dtype=float).reshape(len(frame), k * k + k) + shared
+            inverse = np.linalg.pinv(total[:, : k * k].reshape(-1, k, k), hermitian=True)
+            weights = (inverse @ total[:, k * k :, None])[:, :, 0]
+            yield pd.DataFrame({"symbol": frame["symbol"], "n": frame["n"], "weights": weights.tolist()})
+
+    fitted = stats.mapInPandas(solve, "symbol string, n long, weights array<double>")
+    forecast = sum((F.col("weights")[i] * x for i, x in enumerate(xs)), F.lit(0.0))
+    return f.join(bounded(fitted), "symbol").select(
         "symbol",
         "open_time",
         F.col("pct").alias("price_range_pct"),
         forecast.alias("forecast_next_pct"),
         F.col("next_pct").alias("actual_next_pct"),
         F.col("n").alias("train_days"),
+        "split",
     )

@@ -17,18 +17,6 @@ from pyspark.sql import functions as F
 
 from wickline.functions.timecols import day_literal, utc_day
 
-METRIC_COLUMNS = (
-    "symbol",
-    "interval",
-    "date",
-    "avg_price",
-    "price_range",
-    "price_range_pct",
-    "vwap",
-    "candle_color",
-    "volatility_level",
-)
-
 
 def _as_date(d) -> date:
     return d if isinstance(d, date) else date.fromisoformat(str(d))
@@ -42,10 +30,11 @@ def _range_predicate(m: DataFrame, start, end) -> Column:
         cond = cond & (F.col("date") < day_literal(_as_date(end).isoformat()))
     if "period" in m.columns:
         # Partition pruning: the period of a row is its UTC day truncated to the
-        # table's grain, so it is never after the row's day and never before
-        # the start truncated to a year (safe for day, month and year grains).
+        # table's grain, which the column's metadata names; a year is safe for every grain.
         if start is not None:
-            cond = cond & (F.col("period") >= F.trunc(F.lit(_as_date(start).isoformat()).cast("date"), "year"))
+            first = F.lit(_as_date(start).isoformat()).cast("date")
+            grain = m.schema["period"].metadata.get("grain", "year")
+            cond = cond & (F.col("period") >= (first if grain == "day" else F.trunc(first, grain)))
         if end is not None:
             cond = cond & (F.col("period") < F.lit(_as_date(end).isoformat()).cast("date"))
     return cond

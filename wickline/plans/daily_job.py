@@ -95,60 +95,30 @@ def transform(spark: SparkSession, raw: DataFrame, wh: Warehouse, metrics_table:
     return declare_non_nullable(wh.read(metrics_table))
 
 
-# Rows one published file should hold before its period is split across writing tasks.
-ROWS_PER_FILE = 2_000_000
-
-
-def split_hot_periods(m: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Add ``_part``: 0 for every row of an ordinary period, a hash bucket for rows of a hot one.
-
-    Rows are counted per period (one small row per period, pre-aggregated
-    on the map side). A period with more than ``rows_per_file`` rows gets
-    ceil(rows / rows_per_file) buckets, so no single task writes it whole
-    however much of the table one day holds; every other period keeps one
-    bucket and is written as one file.
-    """
-    hot = (
-        m.groupBy("period")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > rows_per_file)
-        .select("period", F.ceil(F.col("_n") / rows_per_file).cast("long").alias("_parts"))
-    )
-    bucket = F.pmod(F.xxhash64("symbol", "interval", "date"), F.col("_parts"))
-    return (
-        m.join(bounded(hot), "period", "left")
-        .withColumn("_part", F.coalesce(bucket, F.lit(0).cast("long")))
-        .drop("_parts")
-    )
-
-
 def publish(
     wh: Warehouse,
     metrics_table: str,
     published_table: str,
     grain: str = "day",
     read_back: bool = True,
-    rows_per_file: int = ROWS_PER_FILE,
 ):
     """Create or replace the published table from the metrics table.
 
-    Rows are stored in partitions by the UTC day (or month or year) of date,
-    and sorted within each partition by volatility level, so filters on
-    date prune folders and filters on volatility_level skip row groups by
-    their min/max statistics. Rows are hash-partitioned by period, so an
-    ordinary period is written by one task as one sorted file; a period
-    holding more than ``rows_per_file`` rows is split into buckets written
-    by separate tasks, each file sorted the same way.
+    Rows are stored in partitions by the UTC day (or month or year) of date.
+    Writing tasks take ranges of (period, volatility level, series, date), so a
+    period of any size is shared out by its rows, and each of its files holds
+    one run of levels: filters on date prune folders, and filters on
+    volatility_level skip files and row groups by their statistics.
     """
     m = wh.read(metrics_table).withColumn("period", period_of(F.col("date"), grain))
+    order = ("period", "volatility_level", "symbol", "interval", "date")
     # A fixed task count keeps adaptive execution from merging all periods into one writing task.
-    tasks = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
-    out = split_hot_periods(m, rows_per_file).repartition(tasks, "period", "_part").drop("_part")
+    out = m.repartitionByRange(int(wh.spark.conf.get("spark.sql.shuffle.partitions")), *order)
     wh.replace(
         published_table,
         out,
         partition_by=("period",),
-        sort_within=("period", "volatility_level", "symbol", "interval", "date"),
+        sort_within=order,
         properties={"grain": grain},
     )
     return published_view(wh, published_table) if read_back else None
@@ -160,8 +130,8 @@ def published_view(wh: Warehouse, published_table: str) -> DataFrame:
 
 
 def published_with_period(wh: Warehouse, published_table: str) -> DataFrame:
-    """The published table with its ``period`` column, for screens that prune partitions."""
-    return wh.read(published_table)
+    """The published table with its ``period`` column, which names its grain, for screens that prune partitions."""
+    return wh.read(published_table).withMetadata("period", {"grain": wh.properties(published_table).get("grain", "year")})
 
 
 class DailyRun:

@@ -8,11 +8,15 @@ aggregation. Parameters default to the values the dashboard uses.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.operators import screens as S
 from wickline.operators.candles import daily_metrics
+from wickline.plans.daily_job import DAILY_RANGE_SQL, publish_partitioned_metrics, published_with_period
+from wickline.session import work_folder
 from wickline.sources.tables import ohlc_rows
 from wickline.sources.warehouse import Warehouse
 
@@ -29,7 +33,45 @@ def published_daily(spark: SparkSession, warehouse: str, table: str = "daily_ran
     ranges then prune partition folders, and the helper column is dropped
     from results. This is the read path for a deployed dashboard.
     """
-    return Warehouse(spark, warehouse).read(table).where(F.col("interval") == "1d")
+    return published_with_period(Warehouse(spark, warehouse), table).where(F.col("interval") == "1d")
+
+
+def published_screens(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The date and volatility screens, answered from the published table; one row per screen and row it selects.
+
+    The metrics are computed and published once. Every screen then reads only
+    the partitions of its dates.
+    """
+    warehouse = warehouse or work_folder(spark, "warehouse")
+    publish_partitioned_metrics(spark, data_dir, warehouse)
+    p = published_daily(spark, warehouse)
+    this_year, june = S.year_bounds(2026), S.month_bounds(2026, 6)
+    screens = {
+        "metrics_on_date": S.metrics_on(p, "2026-06-18"),
+        "volatility_on_date": S.metrics_on(p, "2026-06-18"),
+        "metrics_in_range": S.metrics_between(p, "2026-04-01", "2026-07-01"),
+        "green_days_in_year": S.screen(p, "Green", None, *this_year),
+        "high_volatility_green_days": S.screen(p, "Green", "High"),
+        "low_volatility_month_trend": S.screen(p, None, "Low", *june),
+        "high_volatility_range_pct": S.screen(p, None, "High", *this_year),
+    }
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(n).alias("screen"), "*") for n, rows in screens.items()])
+
+
+PUBLISHED_SCREENS_SQL = f"""
+WITH p AS (SELECT * FROM ({DAILY_RANGE_SQL.strip().rstrip(";")}) WHERE "interval" = '1d'),
+screens(screen, first_day, end_day, color, level) AS (VALUES
+  ('metrics_on_date', DATE '2026-06-18', DATE '2026-06-19', NULL, NULL),
+  ('volatility_on_date', DATE '2026-06-18', DATE '2026-06-19', NULL, NULL),
+  ('metrics_in_range', DATE '2026-04-01', DATE '2026-07-01', NULL, NULL),
+  ('green_days_in_year', DATE '2026-01-01', DATE '2027-01-01', 'Green', NULL),
+  ('high_volatility_green_days', NULL, NULL, 'Green', 'High'),
+  ('low_volatility_month_trend', DATE '2026-06-01', DATE '2026-07-01', NULL, 'Low'),
+  ('high_volatility_range_pct', DATE '2026-01-01', DATE '2027-01-01', NULL, 'High'))
+SELECT screen, p.* FROM screens JOIN p
+  ON (first_day IS NULL OR (p.date >= first_day AND p.date < end_day))
+ AND (color IS NULL OR candle_color = color) AND (level IS NULL OR volatility_level = level)
+"""
 
 
 def metrics_on_date(spark: SparkSession, data_dir: str, day: str = "2026-06-18") -> DataFrame:
