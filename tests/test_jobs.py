@@ -100,16 +100,15 @@ def test_publish_coarser_grains(spark, wh_root, grain, folders):
     assert {p.split("=", 1)[1] for p in os.listdir(v.path) if p.startswith("period=")} == folders
 
 
-def test_rejected_series_log_names_a_few_and_counts_all(spark, caplog):
+def test_rejected_series_log_gives_total_and_table(spark, caplog):
     report = spark.createDataFrame(
         [(f"P{i:02d}", "1d", "avg_price", 1) for i in range(25)],
         "symbol string, interval string, null_column string, null_rows long",
     )
     with caplog.at_level("WARNING", logger=J.log.name):
         J.log_rejected(report, "daily_range_rejects")
-    named = [r for r in caplog.messages if r.startswith("rejected series")]
-    assert len(named) == J.LOGGED_REJECTS and named[0].startswith("rejected series P00 1d")
-    assert any(m.startswith("25 series rejected in all") for m in caplog.messages)
+        J.log_rejected(report.limit(0), "daily_range_rejects")
+    assert caplog.messages == ["25 series rejected; table daily_range_rejects names each with its NULL column"]
 
 
 def test_failed_replace_keeps_previous_content(spark, sf001, wh_root):

@@ -65,20 +65,11 @@ def period_of(date_col, grain: str):
     raise ValueError(f"grain must be one of {GRAINS}")
 
 
-# Rejected series named one by one in the log; the rejects table holds all of them.
-LOGGED_REJECTS = 20
-
-
 def log_rejected(report: DataFrame, rejects_table: str) -> None:
-    """Log how many series were rejected and name the first few; only those rows reach the Spark driver."""
-    for r in report.orderBy("symbol", "interval").limit(LOGGED_REJECTS).collect():
-        log.warning(
-            "rejected series %s %s: column %s held NULL in %d rows",
-            r["symbol"], r["interval"], r["null_column"], r["null_rows"],
-        )
+    """Log how many series were rejected and which table names them."""
     total = report.count()
-    if total > LOGGED_REJECTS:
-        log.warning("%d series rejected in all; every one is in table %s", total, rejects_table)
+    if total:
+        log.warning("%d series rejected; table %s names each with its NULL column", total, rejects_table)
 
 
 def transform(spark: SparkSession, raw: DataFrame, wh: Warehouse, metrics_table: str, rejects_table: str) -> DataFrame:
