@@ -12,8 +12,10 @@ bounds that follow from set sizes keep the product small without losing a pair:
   can't reach the threshold are dropped before whole rows are compared.
 
 Documents with equal sets are one row. Large groups of near copies are first
-joined through one member each, and then only pairs from different groups are
-multiplied.
+joined through the members that are most like the rest, and then only pairs from
+different groups are multiplied. A parity sketch of each row, a few words long,
+gives a least size of two rows' difference, so most of these pairs are dropped
+where they arise.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ from wickline.operators.joins import BROADCAST_ROW_LIMIT
 
 #: Share of the columns, of 1024, in which rows are searched for columns of their own.
 PROBED = 300
+#: Bits of a row's sketch. Each holds whether an odd number of the row's columns falls on it.
+SKETCH = 256
+#: Columns of a pair of rows ``ra`` and ``rb``.
+PAIR = ("ra.key AS a", "ra.n AS na", "rb.key AS b", "rb.n AS nb")
 
 
 def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,11 +80,20 @@ def _probe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(values[pick]), pa.array(keys[doc[pick]])], ["shingle", "key"])
 
 
+def _sketches(values: np.ndarray, doc: np.ndarray, docs: int) -> pa.Array:
+    """A sketch of each set. Two sketches differ in no more bits than their sets do in members."""
+    bit = (mix(values.view(np.uint64)) % np.uint64(SKETCH)).astype(np.int64)
+    odd = (np.bincount(doc * SKETCH + bit, minlength=docs * SKETCH) & 1).astype(np.uint8)
+    words = np.packbits(odd).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(docs + 1) * (SKETCH // 64), pa.int32()), pa.array(words))
+
+
 def _rows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        values, _, sizes, keys = _sets(batch["text"], width)
+        values, doc, sizes, keys = _sets(batch["text"], width)
         lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values))
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sizes), lists], ["key", "n", "shingles"])
+        columns = [pa.array(keys), pa.array(sizes), _sketches(values, doc, len(keys)), lists]
+        yield pa.RecordBatch.from_arrays(columns, ["key", "n", "sketch", "shingles"])
 
 
 def _spare(n: str, percent: int) -> Column:
@@ -86,8 +101,16 @@ def _spare(n: str, percent: int) -> Column:
     return F.floor(F.col(n) * (100 - percent) / 100)
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two rows (structs of n and sketch) can overlap enough, judged by their sizes and sketches."""
+    na, nb = F.col(a)["n"], F.col(b)["n"]
+    bits = [F.bit_count(F.col(a)["sketch"][k].bitwiseXOR(F.col(b)["sketch"][k])) for k in range(SKETCH // 64)]
+    near = (na * 100 >= nb * percent) & (nb * 100 >= na * percent)
+    return near & (sum(bits[1:], bits[0]) * (100 + percent) <= (na + nb) * (100 - percent))
+
+
 def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b, na, nb, shared) whose whole rows overlap enough; ``shared`` counts common first columns."""
+    """Pairs (a, b, na, nb, shared) whose whole rows overlap enough; they have at most ``shared`` first columns in common."""
     rest = F.greatest(F.col("na") - _spare("na", percent) - 1, F.col("nb") - _spare("nb", percent) - 1)
     possible = pairs.where((F.col("shared") + rest) * (100 + percent) >= percent * (F.col("na") + F.col("nb")))
     left = rows.select(F.col("key").alias("a"), F.col("shingles").alias("sa"))
@@ -102,7 +125,7 @@ def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _join_sets(rows: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets in ``rows`` (key, n, shingles) that have a partner."""
+    """``node`` and ``component`` of the sets in ``rows`` (key, n, sketch, shingles) that have a partner."""
     entries = rows.select("key", "n", F.explode("shingles").alias("c"))
     shared = entries.groupBy("c").agg(F.count("*").alias("m")).where("m > 1")
     # Rare columns come first; those that a row has to itself count among its first but join nothing.
@@ -110,39 +133,52 @@ def _join_sets(rows: DataFrame, percent: int) -> DataFrame:
     first = (
         entries.join(shared, "c")
         .groupBy("key", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("m", "c"))).alias("cs"))
-        .select("key", "n", F.explode(F.slice("cs", 1, F.greatest(room, F.lit(0)).cast("int"))["c"]).alias("c"))
+        .agg(F.sort_array(F.collect_list(F.struct("m", "c"))).alias("cs"), F.sum(F.ln("m")).alias("popular"))
+        .select(
+            "key",
+            "n",
+            (F.col("popular") / F.col("n")).alias("centre"),
+            F.explode(F.slice("cs", 1, F.greatest(room, F.lit(0)).cast("int"))["c"]).alias("c"),
+        )
     )
     first = materialised(first, "first-columns")
-    columns = first.groupBy("c").agg(F.min_by(F.struct("key", "n"), "key").alias("least"))
-    first = materialised(first.join(columns, "c"), "columns")
-    # Each set against the member it shares most columns with among the least of every column.
-    nearest = (
-        first.where("key != least.key")
-        .groupBy(F.col("key").alias("a"), F.col("n").alias("na"), F.col("least.key").alias("b"), F.col("least.n").alias("nb"))
-        .agg(F.count("*").alias("shared"))
-        .groupBy("a", "na")
-        .agg(F.max(F.struct("shared", "b", "nb")).alias("best"))
-        .select("a", "na", "best.*")
+    # The hub of a column is the row whose columns are the most common ones: copies with fewer changes than others.
+    hubs = first.groupBy("c").agg(F.max(F.struct("centre", "key", "n")).alias("hub"), F.count("*").alias("m")).where("m > 1")
+    first = materialised(first.join(hubs, "c").select("c", "key", "n", "hub"), "columns")
+    marked = rows.select("key", F.struct("key", "n", "sketch").alias("row"))
+    to_hubs = (
+        first.where("key != hub.key")
+        .select("key", F.col("hub.key").alias("to"), F.least("n", "hub.n").alias("shared"))  # at most
+        .distinct()
+        .join(marked.withColumnRenamed("row", "ra"), "key")
+        .join(marked.select(F.col("key").alias("to"), F.col("row").alias("rb")), "to")
+        .where(_may_link("ra", "rb", percent))
+        .select(*map(F.expr, PAIR), "shared")
     )
-    links = materialised(_linked(nearest, rows, percent), "links")
+    links = materialised(_linked(to_hubs, rows, percent), "links")
     groups = materialised(connected_components(links, "a", "b"), "groups")
-    # All pairs that share a column and aren't in one group yet.
-    placed = first.join(groups, first["key"] == groups["node"], "left").select(
-        "c", "key", "n", F.coalesce("component", "key").alias("g")
+    # All pairs that share a column and aren't in one group yet, from the group with fewer members there.
+    nodes = marked.join(groups, marked["key"] == groups["node"], "left").select(
+        "key", "row", F.coalesce("component", "key").alias("g")
     )
+    placed = first.select("c", "key").join(nodes, "key").select("c", "g", "row")
     open_columns = placed.groupBy("c").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
     placed = materialised(placed.join(open_columns.select("c"), "c"), "open-columns")
-    heads = placed.select("c", "g").distinct()
-    crossing = heads.select("c", F.col("g").alias("ga")).join(heads.select("c", F.col("g").alias("gb")), "c").where("ga < gb")
-    left = placed.select("c", F.col("g").alias("ga"), F.col("key").alias("a"), F.col("n").alias("na"))
-    right = placed.select("c", F.col("g").alias("gb"), F.col("key").alias("b"), F.col("n").alias("nb"))
-    near = f"na * 100 >= nb * {percent} AND nb * 100 >= na * {percent}"
+    heads = placed.groupBy("c", "g").agg(F.count("*").alias("m")).select("c", "g", F.struct("m", "g").alias("size"))
+    crossing = (
+        heads.select("c", F.col("g").alias("ga"), F.col("size").alias("sa"))
+        .join(heads.select("c", F.col("g").alias("gb"), F.col("size").alias("sb")), "c")
+        .where("sa < sb")
+        .select("c", "ga", "gb")
+    )
+    left = placed.select("c", F.col("g").alias("ga"), F.col("row").alias("ra"))
+    right = placed.select("c", F.col("g").alias("gb"), F.col("row").alias("rb"))
     others = (
         crossing.join(left, ["c", "ga"])
         .join(right, ["c", "gb"])
-        .where(near)
-        .groupBy("a", "na", "b", "nb")
+        .where(_may_link("ra", "rb", percent))
+        .select(F.least("ra", "rb").alias("ra"), F.greatest("ra", "rb").alias("rb"))  # a pair may meet both ways round
+        .groupBy(*map(F.expr, PAIR))
         .agg(F.count("*").alias("shared"))
     )
     return connected_components(links.unionByName(_linked(others, rows, percent)), "a", "b")
@@ -177,7 +213,7 @@ def near_duplicate_groups(
     rows = (
         texts.join(F.broadcast(wanted) if few else wanted.hint("shuffle_hash"), "doc_id", "left_semi")
         .select("text")
-        .transform(map_texts, lambda b: _rows(b, width), "key long, n long, shingles array<long>")
+        .transform(map_texts, lambda b: _rows(b, width), "key long, n long, sketch array<long>, shingles array<long>")
         .join(able.select("key"), "key", "left_semi")
         .dropDuplicates(["key"])
     )
