@@ -164,11 +164,12 @@ def _join_sets(rows: DataFrame, percent: int) -> DataFrame:
     placed = first.select("c", "key").join(nodes, "key").select("c", "g", "row")
     open_columns = placed.groupBy("c").agg(F.min("g").alias("low"), F.max("g").alias("high")).where("low < high")
     placed = materialised(placed.join(open_columns.select("c"), "c"), "open-columns")
-    heads = placed.groupBy("c", "g").agg(F.count("*").alias("m")).select("c", "g", F.struct("m", "g").alias("size"))
+    heads = placed.groupBy("c", "g").agg(F.count("*").alias("m"), F.any_value("row").alias("row"))
+    heads = heads.select("c", "g", F.struct("m", "g").alias("size"), "row")
     crossing = (
-        heads.select("c", F.col("g").alias("ga"), F.col("size").alias("sa"))
-        .join(heads.select("c", F.col("g").alias("gb"), F.col("size").alias("sb")), "c")
-        .where("sa < sb")
+        heads.select("c", F.col("g").alias("ga"), F.col("size").alias("sa"), F.col("row").alias("ra"))
+        .join(heads.select("c", F.col("g").alias("gb"), F.col("size").alias("sb"), F.col("row").alias("rb")), "c")
+        .where((F.col("sa") < F.col("sb")) & ((F.col("sb")["m"] > 1) | _may_link("ra", "rb", percent)))  # single rows at once
         .select("c", "ga", "gb")
     )
     left = placed.select("c", F.col("g").alias("ga"), F.col("row").alias("ra"))
