@@ -18,6 +18,7 @@ SQL_CASES = [
     ("longest_green_streak", Q.LONGEST_GREEN_STREAK_SQL),
     ("all_time_high_days", Q.ALL_TIME_HIGH_DAYS_SQL),
     ("gap_report", Q.GAP_REPORT_SQL),
+    ("signal_backtest", Q.SIGNAL_BACKTEST_SQL),
     ("range_pct_anomalies", Q.RANGE_PCT_ANOMALIES_SQL),
     ("volatility_transition_matrix", Q.VOLATILITY_TRANSITION_MATRIX_SQL),
     ("weekly_candles", Q.WEEKLY_CANDLES_SQL),

@@ -260,6 +260,33 @@ def gap_report(c: DataFrame) -> DataFrame:
     )
 
 
+def signal_backtest(c: DataFrame) -> DataFrame:
+    """One trade per Green, High-volatility row: bought at its close, sold at the symbol's next close.
+
+    ``equity`` compounds the symbol's trades so far; ``hold_equity`` is the
+    gain of holding since its first row. Rows without a close above 0 are left out.
+    """
+    w = _by_time()
+    buy = (M.candle_color("open", "close") == M.GREEN) & (M.volatility_level(M.price_range_pct("high", "low")) == "High")
+    trades = c.where("close > 0").select(
+        "symbol",
+        F.col("open_time").alias("entry_time"),
+        F.lead("open_time").over(w).alias("exit_time"),
+        F.col("close").alias("entry_price"),
+        F.lead("close").over(w).alias("exit_price"),
+        F.first("close").over(w).alias("_first"),
+        buy.alias("_buy"),
+    ).where(F.col("_buy") & F.col("exit_time").isNotNull())
+    growth = F.col("exit_price") / F.col("entry_price")
+    so_far = Window.partitionBy("symbol").orderBy("entry_time").rowsBetween(Window.unboundedPreceding, 0)
+    return trades.select(
+        "symbol", "entry_time", "exit_time", "entry_price", "exit_price",
+        (growth - 1).alias("trade_return"),
+        F.product(growth).over(so_far).alias("equity"),
+        (F.col("exit_price") / F.col("_first")).alias("hold_equity"),
+    )
+
+
 def range_pct_anomalies(c: DataFrame, baseline_rows: int = 90, min_rows: int = 30, k: float = 3.0) -> DataFrame:
     """Rows whose percentage range exceeds mean + k*sd of the previous ``baseline_rows`` rows."""
     x = c.select("symbol", "open_time", M.price_range_pct("high", "low").alias("pct")).where(

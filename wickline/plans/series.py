@@ -80,6 +80,11 @@ def gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.gap_report(_c(spark, data_dir))
 
 
+def signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades of the Green, High-volatility buy signal on every pair, beside simply holding it."""
+    return TS.signal_backtest(_c(spark, data_dir))
+
+
 def range_pct_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days whose percentage range is far above the pair's previous 90 days."""
     return TS.range_pct_anomalies(_c(spark, data_dir))
@@ -297,6 +302,19 @@ FROM (
 WHERE prev_day IS NOT NULL AND day - prev_day > 1
 """
 
+SIGNAL_BACKTEST_SQL = CLEAN_SERIES_SQL + """
+, N AS (
+  SELECT symbol, open_time AS entry_time, lead(open_time) OVER w AS exit_time, close AS entry_price,
+         lead(close) OVER w AS exit_price, first_value(close) OVER w AS first_close,
+         close > open AND coalesce((high - low) / NULLIF(low, 0) * 100 >= 7, true) AS buy
+  FROM C WHERE close > 0 WINDOW w AS (PARTITION BY symbol ORDER BY open_time)
+)
+SELECT symbol, entry_time, exit_time, entry_price, exit_price, exit_price / entry_price - 1 AS trade_return,
+       exp(sum(ln(exit_price / entry_price)) OVER (PARTITION BY symbol ORDER BY entry_time)) AS equity,
+       exit_price / first_close AS hold_equity
+FROM N WHERE buy AND exit_time IS NOT NULL
+"""
+
 RANGE_PCT_ANOMALIES_SQL = CLEAN_SERIES_SQL + """
 SELECT symbol, open_time, pct, baseline_mean, baseline_sd,
        (pct - baseline_mean) / NULLIF(baseline_sd, 0) AS z
