@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wickline.llm.words import LOWER, hash_strings, split_words
@@ -22,7 +23,9 @@ class TextEncoder:
 
     For tokenizers that give a text the ids of its white-space separated parts
     one after the other, each distinct part is encoded once and remembered by a
-    64-bit hash. Other tokenizers encode every text whole.
+    64-bit hash. Other tokenizers encode every text whole. Words are lower-cased
+    first if case makes no difference to their ids, but never where the name of
+    an added token stands, which counts in its own case only.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -32,6 +35,8 @@ class TextEncoder:
         letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
         self._by_word = self._ids([" ab  c\n d1 "])[0] == sum(self._ids(["ab", "c", "d1"]), [])
         self._table = LOWER if self._ids([letters]) == self._ids([letters.lower()]) else None
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._names = [token.content.encode().translate(LOWER).decode() for token in added]
         self._forget()
 
     def _forget(self) -> None:
@@ -80,6 +85,8 @@ class TextEncoder:
             each = self._ids([t or "" for t in texts.to_pylist()])
             return np.concatenate([np.empty(0, "<u4"), *each]).astype("<u4"), np.array(list(map(len, each)), np.int64)
         words = split_words(texts, self._table)
+        if self._table and any(pc.any(pc.match_substring(words.vocabulary, name)).as_py() for name in self._names):
+            words = split_words(texts)
         hashes = hash_strings(words.vocabulary)
         near = np.searchsorted(self._hashes, hashes)
         new = np.ones(len(hashes), bool)
