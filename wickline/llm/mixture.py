@@ -1,16 +1,16 @@
 """Packing of documents into training windows with a controlled mixture of sources.
 
-Every source is a queue of documents served by deficit round-robin. In each
-round a source earns its target share of one window in tokens and sends
-documents for as long as its credit covers them; what is left is carried to the
-next round. The documents that are sent are laid end to end and cut at every
-window's end, so windows are full and hold the target mixture, give or take the
-documents that wait for credit.
-
-A source that earns q tokens a round sends the document that ends at token b of
-its queue in round ceil(b / q). This rule gives the whole schedule from running
-totals, so no task has to play the rounds, and credit carries over all
-partitions.
+Every source is a queue of documents served by round-robin. In each round a
+source earns its target share of one window in tokens and sends as many of its
+queue; a document is cut where the credit ends and goes on in the next round.
+What is sent is laid end to end and cut at every window's end, so every window
+is full and holds the target mixture to within a few tokens for each source. The
+smaller a source's share of a window, the shorter are the pieces of its
+documents.
+
+A source that earns q tokens a round has sent floor(r * q) tokens of its queue
+after round r. This rule gives the whole schedule from running totals, so no
+task has to play the rounds, and credit carries over all partitions.
 """
 
 from __future__ import annotations
@@ -50,9 +50,10 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
 def round_robin_places(
     sizes: DataFrame, window: int, targets: Mapping[str, float] | None = None
 ) -> DataFrame:
-    """Add ``place``, the first position of each row's ``n`` tokens in the packed corpus.
+    """Cut each row's ``n`` tokens by rounds: ``row``, ``at``, ``size`` and ``place`` of every piece.
 
-    ``sizes`` has row, queue and n. ``targets`` gives the share of each queue in
+    ``at`` is the piece's first token in its row and ``place`` that token's
+    position in the packed corpus. ``sizes`` has row, queue and n. ``targets`` gives the share of each queue in
     a window; without it, and for queues that it leaves out, the shares are
     those of the corpus, so that all queues end together. A queue that ends
     early leaves its room to the others.
@@ -65,12 +66,21 @@ def round_robin_places(
         share = F.coalesce(given[F.col("queue")], share)
     credit = totals.select("queue", (share * window).alias("credit"))
     queued = with_total_before(sizes, ["queue"], F.pmod("row", F.lit(BLOCKS)), ["row"], F.col("n"), "before")
-    rounds = queued.join(credit, "queue").withColumn(
-        "round", F.ceil((F.col("before") + F.col("n")) / F.col("credit"))
+    end = F.col("before") + F.col("n")
+    # Division may be off by one round; such a round has no token of the row.
+    rounds = F.sequence(F.floor(F.col("before") / F.col("credit")), F.ceil(end / F.col("credit")) + 1)
+    begin = F.greatest("before", F.floor((F.col("round") - 1) * F.col("credit")))
+    size = F.least(end, F.floor(F.col("round") * F.col("credit"))) - begin
+    pieces = (
+        queued.join(credit, "queue")
+        .select("*", F.explode(rounds).alias("round"))
+        .select("row", "queue", "round", "before", (begin - F.col("before")).alias("at"), size.alias("size"))
+        .where("size > 0")
     )
     step = max(1, whole // window // BLOCKS)
     order = ["round", "queue", "before"]
-    return with_total_before(rounds, [], F.floor(F.col("round") / step), order, F.col("n"), "place")
+    placed = with_total_before(pieces, [], F.floor(F.col("round") / step), order, F.col("size"), "place")
+    return placed.select("row", "at", "size", "place")
 
 
 def pack_documents(
@@ -93,21 +103,22 @@ def pack_documents(
     )
     encoded = map_texts(rows, lambda batches: _encode(batches, tokenizer, end_id), ENCODED_SCHEMA)
     encoded = materialised(encoded, "ids")
-    places = round_robin_places(encoded.select("row", "queue", "n"), window, targets).select("row", "place")
-    first, last = F.expr(f"place DIV {window}"), F.expr(f"(place + n - 1) DIV {window}")
-    pieces = encoded.join(materialised(places, "places").hint("shuffle_hash"), "row").select(
-        "doc_id", "n", "ids", "place", F.explode(F.sequence(first, last)).alias("sequence_id")
+    places = materialised(round_robin_places(encoded.select("row", "queue", "n"), window, targets), "places")
+    first, last = F.expr(f"place DIV {window}"), F.expr(f"(place + size - 1) DIV {window}")
+    pieces = encoded.join(places.hint("shuffle_hash"), "row").select(
+        "doc_id", "n", "ids", "at", "size", "place", F.explode(F.sequence(first, last)).alias("sequence_id")
     )
     begin = F.col("sequence_id") * window - F.col("place")
-    start = F.greatest(begin, F.lit(0).cast("long"))
-    length = F.least(begin + window, F.col("n")) - start
+    skipped = F.greatest(begin, F.lit(0).cast("long"))
+    length = F.least(begin + window, F.col("size")) - skipped
+    start = F.col("at") + skipped
     return pieces.select(
         "doc_id",
         start.alias("start"),
         length.alias("length"),
         F.col("n").alias("doc_tokens"),
         "sequence_id",
-        (start - begin).alias("offset"),
+        (skipped - begin).alias("offset"),
         F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int")).alias("ids"),
     )
 
