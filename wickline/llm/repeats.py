@@ -1,11 +1,13 @@
-"""Removal of long passages that a corpus holds more than once, by seed and extend.
-
-Seeds are winnowed: of the short word runs inside each window of the least
-length, the one with the smallest hash is the window's anchor, so equal windows
-have equal anchors wherever they stand. Documents that share an anchor are
-extended from it in both directions to all windows around it, and every window
-is kept only where it comes first. Overlapping windows that are not first make
-up the maximal repeats, which are cut out.
+"""Removal of long passages that a corpus holds more than once.
+
+Every window of the least length is kept only where it comes first; windows are
+compared by their hashes. Overlapping windows that are not first make up the
+maximal repeats, which are cut out.
+
+Anchors spare most windows the comparison. Of the short word runs inside a
+window, the one with the smallest hash is its anchor, so equal windows have
+equal anchors wherever they stand. A window whose anchor stands in one document
+only can't be repeated in another.
 """
 
 from __future__ import annotations
