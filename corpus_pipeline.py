@@ -11,7 +11,7 @@ from wickline.llm.language import UNKNOWN, identify, train
 from wickline.llm.mixture import pack_documents
 from wickline.llm.near_duplicates import near_duplicate_groups
 from wickline.llm.secret_ledger import find_secrets, hide_secrets
-from wickline.llm.tables import materialised
+from wickline.llm.tables import materialised, with_full_key
 from wickline.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -28,9 +28,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keep the document with the smallest id."""
-    firsts = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi").select(*docs.columns)
+    """Of every group of near duplicates, keep the document with the smallest id; those without an id come last."""
+    placed = with_full_key(docs, "doc_id", "_place")
+    groups = near_duplicate_groups(placed, key="_place")
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_place")).distinct()
+    return placed.join(firsts.hint("shuffle_hash"), "_place", "left_semi").select(*docs.columns)
 
 
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

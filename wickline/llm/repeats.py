@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.tables import map_texts, materialised
+from wickline.llm.tables import map_texts, materialised, with_full_key
 from wickline.llm.words import Words, first_in_text, of_text, run_hashes, slices, split_words, whole_runs
 
 #: Words of a seed.
@@ -105,11 +105,14 @@ def remove_repeats(docs: DataFrame, width: int = 20, key: str = "doc_id", text:
     A word goes if a window around it also starts earlier: in a document with a
     smaller key, or further up in its own. ``kept`` joins the other words by
     single spaces. NULL texts have no words. Rows with equal keys count as one
-    document at the same place and don't remove each other's words. Windows are
+    document at the same place and don't remove each other's words. Rows without
+    a key are documents of their own and come after all others. Windows are
     compared by 64-bit hashes. Columns of the added names are replaced.
     """
     docs = docs.drop("n_words", "n_removed", "kept")
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    others = [c for c in docs.columns if c != text]
+    docs = with_full_key(docs, key, "_place")
+    texts = docs.select(F.col("_place").alias("doc_id"), F.col(text).alias("text"))
     own = (
         texts.transform(map_texts, lambda b: _seeds(b, width), "doc_id long, anchor long")
         .groupBy("anchor")
@@ -120,8 +123,8 @@ def remove_repeats(docs: DataFrame, width: int = 20, key: str = "doc_id", text:
     )
     own = materialised(own, "seeds")
     seeded = docs.select(
-        F.struct(*[c for c in docs.columns if c != text]).alias("row"),
-        F.col(key).cast("long").alias("doc_id"),
+        F.struct(*others).alias("row"),
+        F.col("_place").alias("doc_id"),
         F.col(text).alias("text"),
     ).join(own.hint("shuffle_hash"), "doc_id", "left")
     earliest = (

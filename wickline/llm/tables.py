@@ -58,3 +58,16 @@ def with_total_before(
         .withColumn(name, F.col("_offset") + F.col("_inside"))
         .drop("_block", "_value", "_inside", "_offset")
     )
+
+
+def with_full_key(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: ``key`` as a long or, where that is NULL, a number above all keys that no other row has."""
+    keyed = df.withColumn(name, F.col(key).cast("long"))
+    top, missing = keyed.agg(F.coalesce(F.max(name), F.lit(0)), F.count_if(F.col(name).isNull())).first()
+    if not missing:
+        return keyed
+    without = keyed.where(F.col(name).isNull()).withColumn("_row", F.monotonically_increasing_id())
+    without = materialised(without, "without-key")  # the numbers stay the same whenever they are read
+    part = F.shiftright("_row", 33)
+    numbered = with_total_before(without, [], part, ["_row"], F.lit(1), name).withColumn(name, F.col(name) + F.lit(top + 1))
+    return keyed.where(F.col(name).isNotNull()).unionByName(numbered.drop("_row"))

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -50,7 +51,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size
     """Encode sorted documents and cut their ids into blocks; the last one may be shorter."""
     encoder, part, block, first = task_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
     waiting = np.empty(0, "<u4")
-    docs = np.empty((0, 3), np.int64)  # id, first position in the part, number of ids
+    docs = np.empty((0, 4), np.int64)  # id, first position in the part, number of ids, whether it has no id
     schema = pa.schema(
         [("part", pa.int32()), ("block", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int32())]
         + [("planes", pa.list_(pa.binary()))]
@@ -59,14 +60,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size
 
     def cut(count: int) -> pa.RecordBatch:
         held = docs[(docs[:, 1] < first + count) & (docs[:, 1] + docs[:, 2] > first)]
-        row = [part, block, first, count, to_planes(waiting[:count]), *held.T.tolist()]
+        names = pa.array(held[:, 0], mask=held[:, 3] == 1).to_pylist()
+        row = [part, block, first, count, to_planes(waiting[:count]), names, *held[:, 1:3].T.tolist()]
         return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
     for batch in slices(batches):
         ids, counts = with_end_ids(*encoder.encode(batch["text"]), end_id)
         starts = first + len(waiting) + np.cumsum(counts) - counts
-        names = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-        docs = np.concatenate([docs, np.stack([names, starts, counts], axis=1)])
+        names = pc.fill_null(batch["doc_id"], 0).to_numpy()
+        nameless = batch["doc_id"].is_null().to_numpy(zero_copy_only=False)
+        docs = np.concatenate([docs, np.stack([names, starts, counts, nameless], axis=1)])
         waiting = np.concatenate([waiting, ids])
         while len(waiting) >= size:
             yield cut(size)
@@ -79,16 +82,17 @@ def _blocks(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, size
 def write_ids(docs: DataFrame, folder: str, tokenizer: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Encode ``docs`` (doc_id, text) and write the store to a new folder.
 
-    A NULL text counts as empty and a row without a doc_id is left out. Equal
-    ids keep together, in no particular order.
+    A NULL text counts as empty. Equal ids keep together and rows without a
+    doc_id come last, both in no particular order.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_id = F.col("doc_id").asc_nulls_last()
+    spread = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))  # rows without an id may fill several parts
     ordered = (
         docs.select(F.col("doc_id").cast("long"), "text")
-        .where("doc_id IS NOT NULL")
-        .repartitionByRange(parts, "doc_id")
-        .sortWithinPartitions("doc_id")
+        .repartitionByRange(parts, by_id, spread)
+        .sortWithinPartitions(by_id)
     )
     ordered.transform(map_texts, lambda batches: _blocks(batches, tokenizer, end_id, block_ids), BLOCK_SCHEMA).write.parquet(
         f"{folder}/blocks"
@@ -105,14 +109,15 @@ def _pieces(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.Recor
     for batch in batches:
         for row in batch.to_pylist():
             ids = from_planes(row["planes"]).tobytes()
-            name, start, size = (np.array(row[c], np.int64) for c in ("doc_id", "doc_first", "doc_ids"))
+            start, size = (np.array(row[c], np.int64) for c in ("doc_first", "doc_ids"))
             a = np.maximum(start - row["first"], 0)
             b = np.minimum(start + size - row["first"], row["n_ids"])
             pick = (b - a == size) == whole
-            name, start, size, a, b = (x[pick] for x in (name, start, size, a, b))
+            name = pa.array(row["doc_id"], pa.int64()).filter(pa.array(pick))
+            start, size, a, b = (x[pick] for x in (start, size, a, b))
             cut = pa.array([ids[4 * x : 4 * y] for x, y in zip(a.tolist(), b.tolist())], pa.binary())
             part = pa.array(np.full(len(name), row["part"], np.int32))
-            columns = [part, *map(pa.array, (name, start, size, row["first"] + a)), cut]
+            columns = [part, name, *map(pa.array, (start, size, row["first"] + a)), cut]
             yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "doc_first", "n_tokens", "at", "ids"])
 
 
