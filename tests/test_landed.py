@@ -36,6 +36,13 @@ MADE_UP_FILES = {
         "3,2026-06-01 12:00:00.000000 UTC,1,2,4",
     ],
     "raw/klines/1h/CCCUSDQ_1h_2026-07-01.csv": ["Open time,Open,High,Low,Close"],
+    "raw/klines/1h/DDDUSDQ_1h_2026-07-01.csv": [
+        'Open time,"Open, first",High,Low,Close',
+        "1780617600000,1,2,1,2",
+        '253402300800000,"1",2,1,2',
+        "178061760000,1,2,1,2",
+        "99999999999,1,2,1,2",
+    ],
 }
 
 
@@ -70,7 +77,7 @@ def _unquote(v):
 
 
 def _time(v):
-    """Epoch microseconds of a vendor time (years past 9999 are allowed), or None."""
+    """Epoch microseconds of a vendor time, or None; nothing lies after the year 9999."""
     if v is None:
         return None
     m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?(?: UTC)?", v)
@@ -83,14 +90,15 @@ def _time(v):
         micros = int(round(float(frac) * 1e6)) if frac else 0
         return int(t.timestamp()) * 1_000_000 + micros
     if re.fullmatch(r"\d+", v):
-        return int(v) * 1_000_000
+        micros = int(v) * (1_000 if len(v) >= 12 else 1_000_000)
+        return micros if micros < 253_402_300_800_000_000 else None
     return None
 
 
 def expected_status(files):
     out = {}
     for f, lines in files.items():
-        names = [n.strip() for n in _clean(lines[0], True).split(",")]
+        names = [n.strip() for n in _split(_clean(lines[0], True))]
         bad, rows = None, 0
         for n, line in enumerate(lines[1:], start=2):
             s = _clean(line, False)
@@ -106,7 +114,7 @@ def expected_status(files):
 def expected_profile(files):
     out = {}
     for f, lines in files.items():
-        names = [n.strip() for n in _clean(lines[0], True).split(",")]
+        names = [n.strip() for n in _split(_clean(lines[0], True))]
         data, blank, malformed, dup, bad_time, times, seen = 0, 0, 0, 0, 0, [], set()
         for line in lines[1:]:
             s = _clean(line, False)
@@ -159,6 +167,7 @@ def test_require_columns_and_drift_on_made_up_files(made_up):
         "raw/klines/1d/AAAUSDQ_1d_2026-07-01.csv": (None, 12),
         "raw/klines/4h/BBBORB_4h_2026-07-01.csv": ("High", 5),
         "raw/klines/1h/CCCUSDQ_1h_2026-07-01.csv": (None, 5),
+        "raw/klines/1h/DDDUSDQ_1h_2026-07-01.csv": ("Open", 6),
     }
     drift = {r.file: (r.missing, r.unexpected, r.reordered) for r in LD.schema_drift_report(made_up).collect()}
     assert drift["raw/klines/1d/AAAUSDQ_1d_2026-07-01.csv"] == ([], [], False)
@@ -200,6 +209,26 @@ def test_typed_rows_follow_each_header(made_up):
     assert rb.open_time == dt.datetime(2026, 6, 1, 4)
 
 
+@pytest.mark.parametrize(
+    ("text", "millis"),
+    [
+        ("99999999999", 99_999_999_999_000),
+        ("100000000000", 100_000_000_000),
+        ("1780617600123", 1_780_617_600_123),
+        ("253402300799999", 253_402_300_799_999),
+        ("253402300800000", None),
+        ("9" * 30, None),
+        ("-5", None),
+    ],
+)
+def test_epoch_numbers_are_seconds_or_milliseconds_by_their_digits(spark, text, millis):
+    from pyspark.sql import functions as F
+
+    from wickline.functions.timecols import parse_candle_time
+
+    assert spark.range(1).select(F.unix_millis(parse_candle_time(F.lit(text)))).first()[0] == millis
+
+
 def test_landed_content_empties_tokens_only(made_up):
     out = {(r.file, r.line_no): r.line for r in LD.landed_content(made_up).collect()}
     a = "raw/klines/1d/AAAUSDQ_1d_2026-07-01.csv"

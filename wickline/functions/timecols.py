@@ -14,8 +14,10 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
-# Largest epoch-second value whose microseconds still fit in a 64-bit integer.
-MAX_EPOCH_SECONDS = 9_223_372_036_854
+# The last epoch second of the year 9999; later instants can't be written as dates.
+MAX_EPOCH_SECONDS = 253_402_300_799
+# Digits from which a number counts as epoch milliseconds.
+MILLISECOND_DIGITS = 12
 
 
 def _c(x) -> Column:
@@ -74,13 +76,19 @@ def day_literal(day: str) -> Column:
 
 # A candle time as written in vendor files: a date, a date and time with
 # optional fractional seconds and an optional ' UTC' after it, or all digits
-# (epoch seconds).
+# (epoch seconds, or milliseconds from twelve digits on).
 _DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):(\d{2}(?:\.\d{1,9})?)(?: UTC)?)?$"
 _DIGITS = r"^\d+$"
 
 
+def epoch_time(number, is_millis) -> Column:
+    """An instant from epoch seconds or, where ``is_millis``, milliseconds; NULL after the year 9999."""
+    millis = F.when(is_millis, _c(number)).when(_c(number) <= MAX_EPOCH_SECONDS, _c(number) * 1000)
+    return F.when(millis < (MAX_EPOCH_SECONDS + 1) * 1000, F.timestamp_millis(millis))
+
+
 def parse_candle_time(text) -> Column:
-    """Parse a vendor candle time as UTC; anything unparseable gives NULL."""
+    """Parse a vendor candle time as UTC; anything unparseable or after the year 9999 gives NULL."""
     s = _c(text)
     is_dt = s.rlike(_DATE_TIME)
 
@@ -99,10 +107,7 @@ def parse_candle_time(text) -> Column:
         sec.cast("decimal(16,6)"),
         F.lit("UTC"),
     )
-    secs = s.try_cast("decimal(38,0)")
-    from_epoch = F.when(
-        secs <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(secs.cast("long"))
-    )
+    from_epoch = epoch_time(s.try_cast("long"), F.length(s) >= MILLISECOND_DIGITS)
     return (
         F.when(s.isNull(), F.lit(None).cast("timestamp"))
         .when(is_dt, from_text)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.functions import metrics as M
-from wickline.functions.timecols import parse_candle_time
+from wickline.functions.timecols import MILLISECOND_DIGITS, epoch_time, parse_candle_time
 from wickline.operators.joins import bounded
 from wickline.operators.validation import REQUIRED_SOURCE_COLUMNS, enforce_not_null, require_columns
 
@@ -180,15 +180,17 @@ def candle_time(df: DataFrame, name: str) -> Column:
     """A candle open-time column as a timestamp, whatever type it was read as.
 
     Text is parsed as vendor time (dates, date-times with optional fraction
-    and ' UTC', or epoch seconds); numbers are epoch seconds; dates and
-    timestamps are cast. Unparseable values become NULL.
+    and ' UTC', or an epoch number); numbers are epoch seconds, or
+    milliseconds from twelve digits on; dates and timestamps are cast.
+    Unparseable values become NULL.
     """
     col = F.col(f"`{name}`")
     dtype = df.schema[name].dataType
     if isinstance(dtype, T.StringType):
         return parse_candle_time(col)
     if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DecimalType, T.DoubleType, T.FloatType)):
-        return F.timestamp_seconds(col.cast("long"))
+        number = col.cast("long")
+        return epoch_time(number, F.abs(number) >= 10 ** (MILLISECOND_DIGITS - 1))
     return col.cast("timestamp")
 
 

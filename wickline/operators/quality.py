@@ -37,14 +37,15 @@ def duplicate_candles(ohlc: DataFrame) -> DataFrame:
 
 def snapshot_diff(ohlc: DataFrame) -> DataFrame:
     """Candles added, removed or revised between the two newest snapshots of each series."""
-    ranks = snapshot_ranks(ohlc).where(F.col("snapshot_rank") <= 2)
+    timed = ohlc.where(F.col("open_time").isNotNull())
+    ranks = snapshot_ranks(timed).where(F.col("snapshot_rank") <= 2)
     pairs = ranks.groupBy(*SERIES).agg(
         F.max("snapshot_date").alias("newer_snapshot"),
         F.min("snapshot_date").alias("older_snapshot"),
         F.count(F.lit(1)).alias("_snaps"),
     ).where(F.col("_snaps") == 2).drop("_snaps")
     pairs = bounded(pairs)
-    rows = ohlc.where(F.col("open_time").isNotNull()).join(pairs, list(SERIES), "inner")
+    rows = timed.join(pairs, list(SERIES), "inner")
     rows = rows.where((F.col("snapshot_date") == F.col("newer_snapshot")) | (F.col("snapshot_date") == F.col("older_snapshot")))
     rows = rows.withColumn("_new", F.col("snapshot_date") == F.col("newer_snapshot"))
     versions = rows.groupBy(*SERIES, "older_snapshot", "newer_snapshot", "open_time", *TUPLE).agg(

@@ -347,7 +347,7 @@ def quote_asset_daily_volume(distinct: DataFrame, markets: DataFrame) -> DataFra
     j = per_pair.join(bounded(listing), "symbol", "left")
     return j.groupBy("quote_asset", "day").agg(
         F.sum("trades").alias("trades"),
-        F.count(F.lit(1)).alias("pairs"),
+        F.count_distinct("symbol").alias("pairs"),
         F.coalesce(F.sum("quote_volume"), F.lit(0.0)).alias("quote_volume"),
     )
 

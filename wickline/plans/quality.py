@@ -37,7 +37,7 @@ SNAPSHOT_DIFF_SQL = """
 WITH snaps AS (
   SELECT symbol, interval, snapshot_date,
          row_number() OVER (PARTITION BY symbol, interval ORDER BY snapshot_date DESC) AS k
-  FROM (SELECT DISTINCT symbol, interval, snapshot_date FROM ohlc_rows)
+  FROM (SELECT DISTINCT symbol, interval, snapshot_date FROM ohlc_rows WHERE open_time IS NOT NULL)
 ), pairs AS (
   SELECT symbol, interval, max(snapshot_date) AS newer_snapshot, min(snapshot_date) AS older_snapshot
   FROM snaps WHERE k <= 2 GROUP BY 1, 2 HAVING count(*) = 2
