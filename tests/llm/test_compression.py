@@ -18,8 +18,8 @@ def test_unseen_texts_are_told_apart(spark):
         return " ".join(said) + "." if good else "!! ".join(said).upper()
 
     rows = [(i, text(i % 5 > 0), i % 5 > 0) for i in range(900)]
-    known = spark.createDataFrame(rows[:600] + [(1, None, True), (2, "x", None)], "doc_id long, text string, good boolean")
-    model = compression.train(known)
+    known = spark.createDataFrame(rows[:600] + [(700, None, True), (701, "x", None)], "doc_id long, text string, good boolean")
+    model = compression.train(known.select("doc_id", "text"), known.select("doc_id", "good"))
     odd = [(-1, None, True), (-2, "", True), (-3, "a" * 3_000_000, True)]
     docs = spark.createDataFrame(rows[600:] + odd, "doc_id long, text string, score boolean")
     scored = compression.score_quality(docs, model)
@@ -31,6 +31,7 @@ def test_unseen_texts_are_told_apart(spark):
 
 
 def test_without_labels_nothing_is_told(spark):
-    model = compression.train(spark.createDataFrame([], "text string, good boolean"))
+    none = spark.createDataFrame([], "doc_id long, text string, good boolean")
+    model = compression.train(none, none)
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     assert {r.score for r in compression.score_quality(docs, model).collect()} == {0.5}

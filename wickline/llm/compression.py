@@ -20,17 +20,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.tables import map_texts, materialised
 
 #: Bytes that are compressed together.
 PIECE_BYTES = 2048
-#: A dictionary is built from at most this many pieces of its class, chosen by a hash from all of them.
+#: A model is fitted on about this many labelled texts of each class, chosen by a hash of their ids.
+SAMPLE_TEXTS = 6000
+#: A dictionary is built from about this many pieces of these texts, chosen by a hash of the piece.
 SAMPLE_PIECES = 4000
-#: The curve is fitted to at most this many texts of a class, chosen in the same way.
-SAMPLE_TEXTS = 10_000
 DICTIONARY_BYTES = 1 << 16
 LEVEL = 3
 #: About what zstandard adds to every text, which would make short ones look hard to compress.
@@ -99,10 +99,11 @@ def fit_curve(measures: np.ndarray, good: np.ndarray) -> tuple[tuple[float, ...]
     return tuple(slopes.tolist()), float(weights[-1] - slopes @ centre)
 
 
-def _sampled(rows: DataFrame, order: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each class, those with the smallest hashes."""
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("good").orderBy(order)))
-    return ranked.where(F.col("_rank") <= most).drop("_rank")
+def _sampled(rows: DataFrame, most: int, sizes: dict[bool, int], by: str) -> DataFrame:
+    """About ``most`` rows of each class, of which there are ``sizes``; a hash of column ``by`` decides before any shuffle."""
+    shares = F.create_map(*[F.lit(x) for good in (True, False) for x in (good, most / max(1, sizes.get(good, 0)))])
+    place = F.pmod(F.xxhash64(by, F.lit("sample")), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    return rows.where(place < shares[F.col("good")])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,24 +113,28 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([good] * len(pieces)), pa.array(pieces, pa.binary())], ["good", "piece"])
 
 
-def train(labelled: DataFrame) -> QualityModel:
-    """Fit a model to ``labelled`` (text, good); rows with a NULL in either are left out.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> QualityModel:
+    """Fit a model to the texts of ``docs`` (key, text) that ``labels`` (key, good) marks; NULLs are left out.
 
-    Of two thirds of the texts the dictionaries are built, to the rest the curve
-    is fitted. Equal texts fall on the same side. Samples of bounded size reach
-    one task each, dictionaries and measures the driver.
+    Two thirds of the sampled texts go into the dictionaries, the curve is
+    fitted to the rest. Equal texts fall on the same side. Only the sample's ids
+    are broadcast; pieces of a bounded number reach one task for each class, and
+    dictionaries and measures reach the driver.
     """
-    rows = labelled.select(F.col("good").cast("boolean"), "text").dropna()
-    rows = rows.withColumn("hash", F.xxhash64("text"))
+    labels = labels.select(key, F.col("good").cast("boolean")).dropna()
+    found = {r["good"]: r["n"] for r in labels.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    chosen = _sampled(labels, SAMPLE_TEXTS, found, key)
+    rows = docs.select(key, "text").dropna().join(F.broadcast(chosen), key).select("good", "text")
     rows = materialised(rows, "labelled-texts")
-    for_curve = F.pmod("hash", F.lit(3)) == 0
+    for_curve = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
-        pieces = frame.sort_values(["hash", "piece"])["piece"].tolist()
-        return pd.DataFrame({"good": frame["good"].iloc[:1].tolist(), "dictionary": [build_dictionary(pieces)]})
+        dictionary = build_dictionary(frame["piece"].sort_values().tolist())
+        return pd.DataFrame({"good": frame["good"].iloc[:1].tolist(), "dictionary": [dictionary]})
 
-    pieces = map_texts(rows.where(~for_curve).select("good", "text"), _cut, "good boolean, piece binary")
-    pieces = _sampled(pieces.withColumn("hash", F.xxhash64("piece")), "hash", SAMPLE_PIECES)
+    pieces = map_texts(rows.where(~for_curve), _cut, "good boolean, piece binary")
+    pieces_found = {r["good"]: r["n"] for r in pieces.groupBy("good").agg(F.count("*").alias("n")).collect()}
+    pieces = _sampled(pieces, SAMPLE_PIECES, pieces_found, "piece")
     built = pieces.groupBy("good").applyInPandas(build, "good boolean, dictionary binary").collect()
     dictionaries = {r["good"]: bytes(r["dictionary"]) for r in built}
     model = QualityModel(dictionaries.get(True, b""), dictionaries.get(False, b""))
@@ -139,8 +144,7 @@ def train(labelled: DataFrame) -> QualityModel:
             difference, size = map(pa.array, model.measure(batch["text"]).T)
             yield pa.RecordBatch.from_arrays([batch["good"], difference, size], ["good", "difference", "size"])
 
-    rest = _sampled(rows.where(for_curve), "hash", SAMPLE_TEXTS).select("good", "text")
-    seen = map_texts(rest, measure, "good boolean, difference double, size double").collect()
+    seen = map_texts(rows.where(for_curve), measure, "good boolean, difference double, size double").collect()
     seen = np.array([(r["difference"], r["size"], r["good"]) for r in seen], float).reshape(-1, 3)
     model.slopes, model.offset = fit_curve(seen[:, :2], seen[:, 2])
     return model
@@ -168,6 +172,6 @@ def score_documents(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", (F.col("quality") == 1).alias("good"))
     held_out = F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(5)) == 0
-    model = train(docs.where(~held_out).join(labels, "doc_id"))
+    model = train(docs.where(~held_out), labels)
     scored = score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
