@@ -22,8 +22,8 @@ def test_daily_run_command(spark, tmp_path):
     raw = Warehouse(spark, wh).read("raw_prices")
     # The first made-up file has NULL prices after landing, so its series is
     # rejected; the second file is rejected at landing (an extra field); the
-    # third has a header only.
-    assert raw.count() == 5
+    # third has a header only; the fourth names no column Open.
+    assert raw.count() == 9
     assert published.count() == 0
     assert sorted(os.listdir(tmp_path / "raw" / "raw" / "klines")) == ["1d", "1h"]
     # Rerunning the same run id skips every finished stage.

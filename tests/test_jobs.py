@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
 from wickline.plans import daily_job as J
-from wickline.sources.warehouse import Warehouse
+from wickline.sources.warehouse import ChangeableTable, Warehouse
 
 
 def stored_levels(folder):
@@ -131,19 +131,34 @@ def test_quarantine_matches_sql(spark, data_root, folder, wh_root):
     assert_same(J.quarantine_invalid_candles(spark, d, wh_root), duck(d), J.QUARANTINE_INVALID_CANDLES_SQL)
 
 
-def test_incremental_merge_equals_full_and_repeats_nothing(spark, sf001, wh_root):
-    out = J.incremental_refresh_merge(spark, sf001, wh_root)
-    assert_same(out, duck(sf001), J.DAILY_RANGE_SQL)
-    from wickline.sources.warehouse import CellTable
+def test_incremental_merge_writes_changes_only_and_repeats_nothing(spark, sf001, wh_root):
+    assert_same(J.incremental_refresh_merge(spark, sf001, wh_root), duck(sf001), J.DAILY_RANGE_SQL)
+    table = ChangeableTable(spark, wh_root)
+    base, changes = table.current("daily_range"), table.current("daily_range_changes")
+    assert 0 < table.changes("daily_range").count() < table.read("daily_range").count()
+    assert J.merge_newest(table, spark.read.parquet(f"{sf001}/ohlc_rows.parquet")) == 0
+    assert table.current("daily_range_changes").path == changes.path and table.current("daily_range").path == base.path
+
 
-    table = CellTable(spark, wh_root)
-    before = table.current("daily_range").cells
-    from wickline.operators.candles import daily_range, newest_snapshot
-    from wickline.sources.tables import ohlc_rows
+def test_incremental_merge_of_odd_candles(spark, odd_dir, wh_root):
+    assert_same(J.incremental_refresh_merge(spark, odd_dir, wh_root), duck(odd_dir), J.DAILY_RANGE_SQL)
 
-    target, _ = daily_range(newest_snapshot(ohlc_rows(spark, sf001)))
-    stats = J.merge_metrics(table, "daily_range", target)
-    assert stats["written"] == 0 and table.current("daily_range").cells == before
+
+def test_merges_in_a_row_equal_the_last_rows(spark, wh_root):
+    table, schema = ChangeableTable(spark, wh_root), "k long, v double"
+    states = [
+        [(1, 1.0), (2, 2.0), (2, 2.0), (3, None)],
+        [(1, 1.0), (2, 2.0), (3, 3.0), (4, float("nan"))],
+        [(1, 5.0), (2, 2.0), (2, 2.0), (4, float("nan"))],
+        [],
+        [(3, 3.0)],
+    ]
+    table.replace("t", spark.createDataFrame(states[0], schema))
+    for rows, changed in zip(states[1:], [3, 3, 3, 1]):
+        assert table.merge("t", spark.createDataFrame(rows, schema), ("k",)) == changed
+        assert sorted(map(str, table.read_changed("t", ("k",)).collect())) == sorted(map(str, spark.createDataFrame(rows, schema).collect()))
+    table.replace("t", spark.createDataFrame(states[0], schema))
+    assert table.changes("t") is None and table.read_changed("t", ("k",)).count() == 4
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

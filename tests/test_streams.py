@@ -1,4 +1,4 @@
-"""Streaming jobs: several batches, a crash before a commit, and a restart give the batch result."""
+"""Streaming jobs: several batches, a stop within one, and a restart give the batch result."""
 
 from __future__ import annotations
 
@@ -31,62 +31,42 @@ def _split_feed(src: str, folder: str, parts: int) -> list[str]:
     return paths
 
 
-class CrashOnce(TS.TradeStreamJob):
-    """Fails once, after writing a batch's files and before committing it."""
-
-    def __init__(self, spark, root, crash_batch):
-        super().__init__(spark, root)
-        self.crash_batch = crash_batch
-
-    def process(self, batch, batch_id):
-        if batch_id == self.crash_batch:
-            commit = self.state.commit
-
-            def fail(state):
-                self.state.commit = commit
-                raise RuntimeError("stopped before the commit")
-
-            self.state.commit = fail
-        return super().process(batch, batch_id)
+def _offer(files: list[str], folder) -> None:
+    """Make feed files visible to the stream, with their times."""
+    for path in files:
+        os.link(path, folder / os.path.basename(path))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_batches_crash_and_restart(spark, data_root, folder, tmp_path):
+@pytest.mark.parametrize("after_write", [False, True])
+def test_batches_crash_and_restart(spark, data_root, folder, after_write, tmp_path, monkeypatch):
     d = f"{data_root}/{folder}"
-    feed = tmp_path / "feed"
+    feed, staged, work = tmp_path / "feed", tmp_path / "staged", str(tmp_path / "work")
     feed.mkdir()
-    files = _split_feed(f"{d}/trades.parquet", str(feed), 4)
-    staged = tmp_path / "staged"
     staged.mkdir()
-    work = str(tmp_path / "work")
-    for p in files[:2]:
-        os.link(p, staged / os.path.basename(p))
-        os.utime(staged / os.path.basename(p), (os.path.getmtime(p),) * 2)
-    job = CrashOnce(spark, f"{work}/state", crash_batch=1)
-    q = (
-        TS.read_trade_stream(spark, str(staged), 1)
-        .writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", f"{work}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    with pytest.raises(Exception):
-        q.awaitTermination()
-    for p in files[2:]:
-        os.link(p, staged / os.path.basename(p))
-        os.utime(staged / os.path.basename(p), (os.path.getmtime(p),) * 2)
-    state = S.consume_trades(spark, str(staged), work, max_files_per_trigger=1)
-    assert state.load()["last_batch"] >= 3
+    files = _split_feed(f"{d}/trades.parquet", str(feed), 4)
+    _offer(files[:2], staged)
+    add = TS.TradeTables.add
+
+    def stop_in_second_batch(self, trades, batch):
+        if batch == 1 and not after_write:
+            self.trade_log.write(trades, batch)
+            raise RuntimeError("stopped before the candles were written")
+        add(self, trades, batch)
+        if batch == 1:
+            raise RuntimeError("stopped before the batch was committed")
+
+    monkeypatch.setattr(TS.TradeTables, "add", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped before"):
+        S.consume_trades(spark, str(staged), work, max_files_per_trigger=1)
+    monkeypatch.setattr(TS.TradeTables, "add", add)
+    _offer(files[2:], staged)
+    tables = S.consume_trades(spark, str(staged), work, max_files_per_trigger=1)
     con = duck(d)
-    assert_same(TS.candles_view(state), con, HOURLY_SQL)
-    assert_same(TS.dedup_view(state), con, T.DEDUPE_TRADES_SQL)
-    alerts_sql = T.INTRADAY_METRICS_SQL + ""
-    expected = con.execute(
-        f"SELECT symbol, date AS open_time, price_range_pct FROM ({alerts_sql}) "
-        "WHERE interval = '1h' AND candle_color = 'Green' AND volatility_level = 'High'"
-    ).fetchall()
-    got = TS.alerts_view(state).collect()
-    assert len(got) == len(expected)
+    assert_same(tables.candles(), con, HOURLY_SQL)
+    assert_same(tables.trades(), con, T.DEDUPE_TRADES_SQL)
+    assert_same(tables.alerts(), con, S.LIVE_GREEN_HIGH_ALERTS_SQL)
+    assert {r.batch for r in tables.trade_log.read().select("batch").distinct().collect()} == {0, 1, 2, 3}
 
 
 def test_registered_stream_queries(spark, sf001):
@@ -99,60 +79,40 @@ def test_alert_log_raises_each_alert_once(spark, sf001, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
     _split_feed(f"{sf001}/trades.parquet", str(feed), 3)
-    state = S.consume_trades(spark, str(feed), str(tmp_path / "work"), max_files_per_trigger=1)
-    log = TS.alert_log_view(state).collect()
+    tables = S.consume_trades(spark, str(feed), str(tmp_path / "work"), max_files_per_trigger=1)
+    log = tables.alert_log().collect()
     keys = [(r.symbol, r.open_time) for r in log]
     assert len(keys) == len(set(keys))
-    final = {(r.symbol, r.open_time) for r in TS.alerts_view(state).collect()}
+    final = {(r.symbol, r.open_time) for r in tables.alerts().collect()}
     # Every alert still standing was raised once; a raised alert may later be
     # withdrawn from the keyed table when late trades change its candle.
     assert final <= set(keys)
-    assert {r.batch_id for r in log} <= set(range(state.load()["last_batch"] + 1))
-
-
-def test_compaction_keeps_results(spark, sf001, tmp_path):
-    feed = tmp_path / "feed"
-    feed.mkdir()
-    _split_feed(f"{sf001}/trades.parquet", str(feed), 5)
-    work = str(tmp_path / "work")
-    state = TS.run_trade_stream(spark, str(feed), f"{work}/state", f"{work}/progress", 1, compact_after=1)
-    cells = state.load()["trades"]
-    days = [k.split("/")[0] for k in cells]
-    assert len(days) == len(set(days))
-    con = duck(sf001)
-    assert_same(TS.dedup_view(state), con, T.DEDUPE_TRADES_SQL)
-    assert_same(TS.candles_view(state), con, HOURLY_SQL)
+    assert len({r.batch_id for r in log}) > 1
 
 
 def test_continuous_trigger_picks_up_new_files(spark, sf001, tmp_path):
     import threading
-    import time as clock
 
-    feed = tmp_path / "feed"
+    feed, live, work = tmp_path / "feed", tmp_path / "live", tmp_path / "work"
     feed.mkdir()
-    files = _split_feed(f"{sf001}/trades.parquet", str(feed), 2)
-    live = tmp_path / "live"
     live.mkdir()
-    os.link(files[0], live / os.path.basename(files[0]))
-    work = str(tmp_path / "work")
-    state = TS.TradeStreamState(spark, f"{work}/state")
-    runner = threading.Thread(target=S.consume_trades, args=(spark, str(live), work, 1, 1), daemon=True)
+    files = _split_feed(f"{sf001}/trades.parquet", str(feed), 2)
+    _offer(files[:1], live)
+    runner = threading.Thread(target=S.consume_trades, args=(spark, str(live), str(work), 1, 1), daemon=True)
     runner.start()
 
     def wait_for(batch):
-        deadline = clock.time() + 120
-        while clock.time() < deadline:
-            if state.load()["last_batch"] >= batch:
-                return
-            clock.sleep(0.5)
-        raise AssertionError(f"batch {batch} never committed")
+        deadline = time.time() + 120
+        while not (work / "progress" / "commits" / str(batch)).exists():
+            assert time.time() < deadline, f"batch {batch} never committed"
+            time.sleep(0.5)
 
     wait_for(0)
-    os.link(files[1], live / os.path.basename(files[1]))
+    _offer(files[1:], live)
     wait_for(1)
     for q in spark.streams.active:
         q.stop()
     runner.join(timeout=60)
-    con = duck(sf001)
-    assert_same(TS.dedup_view(state), con, T.DEDUPE_TRADES_SQL)
-    assert_same(TS.candles_view(state), con, HOURLY_SQL)
+    con, tables = duck(sf001), TS.TradeTables(spark, f"{work}/tables")
+    assert_same(tables.trades(), con, T.DEDUPE_TRADES_SQL)
+    assert_same(tables.candles(), con, HOURLY_SQL)

@@ -55,8 +55,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         from wickline.plans.streams import consume_trades
 
-        state = consume_trades(spark, args.source, args.work, args.max_files, args.every)
-        logging.getLogger("wickline").info("committed through batch %d", state.load()["last_batch"])
+        tables = consume_trades(spark, args.source, args.work, args.max_files, args.every)
+        logging.getLogger("wickline").info("%d distinct trades so far", tables.trades().count())
     return 0
 
 

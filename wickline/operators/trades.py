@@ -80,10 +80,11 @@ def merge_aggs() -> list[Column]:
     ]
 
 
-def distinct_trades(trades: DataFrame, with_copies: bool = False) -> DataFrame:
+def distinct_trades(trades: DataFrame, with_copies: bool = False, extra: tuple[Column, ...] = ()) -> DataFrame:
     """One row per trade_id: symbol upper-cased, earliest ingest_time of its copies.
 
     With ``with_copies`` a ``copies`` column counts the raw rows of the trade.
+    ``extra`` are more aggregates over the copies, which follow the other columns.
     """
     # Copies agree on the upper-cased symbol, so it is part of the key: every
     # remaining buffer is fixed-width and Spark can hash-aggregate.
@@ -97,8 +98,8 @@ def distinct_trades(trades: DataFrame, with_copies: bool = False) -> DataFrame:
     ]
     if with_copies:
         aggs.append(F.count(F.lit(1)).alias("copies"))
-    out = trades.groupBy("trade_id", F.upper("symbol").alias("symbol")).agg(*aggs)
-    return out.select(*TRADE_COLUMNS, *(["copies"] if with_copies else []))
+    out = trades.groupBy("trade_id", F.upper("symbol").alias("symbol")).agg(*aggs, *extra)
+    return out.select(*TRADE_COLUMNS, *out.columns[len(TRADE_COLUMNS) :])
 
 
 def _taker_buy(qty: Column, is_buyer_maker: Column) -> Column:

@@ -32,7 +32,7 @@ from wickline.operators.joins import bounded
 from wickline.operators.validation import require_columns
 from wickline.plans import ingest
 from wickline.sources.tables import ohlc_rows
-from wickline.sources.warehouse import CellTable, Warehouse, _read_text, _write_text_atomically
+from wickline.sources.warehouse import ChangeableTable, Warehouse, _read_text, _write_text_atomically
 from wickline.session import work_folder
 
 log = logging.getLogger(__name__)
@@ -330,21 +330,6 @@ WHERE open_time IS NULL OR open IS NULL OR high IS NULL OR low IS NULL OR close
 """
 
 
-def metrics_cells(m: DataFrame, grain: str = "year") -> DataFrame:
-    """Metrics rows with the period column that, with symbol and interval, keys their storage cell."""
-    return m.withColumn("_period", F.trunc(utc_day("date"), grain))
-
-
-def merge_metrics(table, name: str, m: DataFrame, grain: str = "year") -> dict:
-    """Bring the cell-stored metrics table ``name`` to exactly ``m`` by rewriting changed cells only.
-
-    Cells are (symbol, interval, period of ``grain``): a year of hourly
-    candles of one series is under 9,000 rows, so a changed cell is cheap to
-    rewrite, while the table stays at a few files per series.
-    """
-    return table.merge_cells(name, metrics_cells(m, grain), ("symbol", "interval", "_period"), ("symbol", "interval", "date"))
-
-
 def second_newest_snapshot(ohlc: DataFrame) -> DataFrame:
     """Rows of each series' second-newest snapshot, or its newest where it has only one."""
     ranks = snapshot_ranks(ohlc)
@@ -355,26 +340,32 @@ def second_newest_snapshot(ohlc: DataFrame) -> DataFrame:
     return ohlc.join(bounded(chosen), ["symbol", "interval", "snapshot_date"], "left_semi")
 
 
+#: What tells one candle's metrics from another's.
+CANDLE_KEY = ("symbol", "interval", "date")
+
+
+def merge_newest(table: ChangeableTable, ohlc: DataFrame, name: str = "daily_range") -> int:
+    """Bring the metrics table up to the newest snapshots; returns how many candles were added, revised or removed."""
+    target, _ = metrics_of(newest_snapshot(ohlc))
+    changed = table.merge(name, target, CANDLE_KEY)
+    log.info("merge changed %d candles of %s", changed, name)
+    return changed
+
+
 def incremental_refresh_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Start from metrics of the previous snapshots, then merge in only what the newest snapshot changed.
 
-    The table is stored in (symbol, interval, year) cells. The merge
-    rewrites cells whose rows changed (added, revised or removed candles, or
-    a series accepted or rejected anew), drops cells that no longer exist,
-    and leaves all other cells' files untouched. Merging the same snapshot
-    again finds no changed cell and writes nothing.
+    Candles that were added, revised or removed, and those of series that are
+    accepted or rejected anew, go into the table's changes; all other rows stay
+    where they are. Merging the same snapshot again finds no difference and
+    writes nothing.
     """
-    table = CellTable(spark, warehouse or work_folder(spark, "warehouse"))
+    table = ChangeableTable(spark, warehouse or work_folder(spark, "warehouse"))
     ohlc = ohlc_rows(spark, data_dir)
     start, _ = metrics_of(second_newest_snapshot(ohlc))
-    merge_metrics(table, "daily_range", start)
-    target, report = metrics_of(newest_snapshot(ohlc))
-    first = merge_metrics(table, "daily_range", target)
-    again = merge_metrics(table, "daily_range", target)
-    log.info("merge wrote %s; repeated merge %s", first, again)
-    if again["written"] or again["dropped"]:
-        raise RuntimeError("repeating the merge changed the table")
-    return declare_non_nullable(table.read("daily_range").drop("_period"))
+    table.replace("daily_range", start)
+    merge_newest(table, ohlc)
+    return declare_non_nullable(table.read_changed("daily_range", CANDLE_KEY))
 
 
 def rejected_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Each reads the feed's files as a stream, consumes everything available
 (resuming from saved progress if the same folders are reused) and returns
-the committed table.
+the table.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from wickline.plans.trade_feed import (
 )
 from wickline.session import work_folder
 from wickline.sources.tables import table_path
-from wickline.streaming import trade_stream as TS
+from wickline.streaming.trade_stream import TradeTables, run_trade_stream
 
 
 def consume_trades(
@@ -26,36 +26,36 @@ def consume_trades(
     work: str | None = None,
     max_files_per_trigger: int | None = None,
     every_seconds: int | None = None,
-):
-    """Run the trade stream job over ``source`` into ``work`` (state and progress folders).
+) -> TradeTables:
+    """Run the trade stream over ``source`` into the tables and progress folders of ``work``.
 
     Without ``every_seconds`` it consumes what is available and returns;
     with it, it keeps running on that trigger interval.
     """
     work = work or work_folder(spark, "trade-stream")
-    return TS.run_trade_stream(
-        spark, source, f"{work}/state", f"{work}/progress", max_files_per_trigger, every_seconds=every_seconds
-    )
+    tables = TradeTables(spark, f"{work}/tables")
+    run_trade_stream(spark, source, tables, f"{work}/progress", max_files_per_trigger, every_seconds)
+    return tables
 
 
 def streaming_trade_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles maintained from the trade stream."""
-    return TS.candles_view(consume_trades(spark, table_path(data_dir, "trades")))
+    return consume_trades(spark, table_path(data_dir, "trades")).candles()
 
 
 def streaming_dedupe_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trade stream deduplicated, each trade written once at its first arrival."""
-    return TS.dedup_view(consume_trades(spark, table_path(data_dir, "trades")))
+    return consume_trades(spark, table_path(data_dir, "trades")).trades()
 
 
 def live_green_high_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per hourly candle that is Green with High volatility."""
-    return TS.alerts_view(consume_trades(spark, table_path(data_dir, "trades")))
+    return consume_trades(spark, table_path(data_dir, "trades")).alerts()
 
 
 def live_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts in the order a trading bot receives them: each at the batch it was first raised."""
-    return TS.alert_log_view(consume_trades(spark, table_path(data_dir, "trades")))
+    return consume_trades(spark, table_path(data_dir, "trades")).alert_log()
 
 
 # DuckDB SQL: the stream tables equal these batch results.

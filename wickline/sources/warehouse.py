@@ -33,6 +33,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wickline.operators.joins import bounded
+
 POINTER = "_current"
 
 
@@ -42,7 +44,6 @@ class TableVersion:
     path: str
     schema: T.StructType
     partition_by: tuple[str, ...]
-    cells: dict | None = None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -94,7 +95,6 @@ class Warehouse:
             path=f"{self._table_dir(name)}/{meta['version']}",
             schema=T.StructType.fromJson(meta["schema"]),
             partition_by=tuple(meta.get("partition_by", ())),
-            cells=meta.get("cells"),
         )
 
     def exists(self, name: str) -> bool:
@@ -145,11 +145,6 @@ class Warehouse:
         if v is None:
             raise FileNotFoundError(f"table {name!r} does not exist under {self.root}")
         reader = self.spark.read.schema(v.schema)
-        if v.cells is not None:
-            paths = [f"{self._table_dir(name)}/{rel}" for rel in sorted(v.cells.values())]
-            if not paths:
-                return self.spark.createDataFrame([], v.schema)
-            return reader.parquet(*paths).select(*[f.name for f in v.schema.fields])
         if v.partition_by:
             reader = reader.option("basePath", v.path)
         return reader.parquet(v.path).select(*[f.name for f in v.schema.fields])
@@ -159,98 +154,46 @@ class Warehouse:
         return json.loads(text).get("properties", {}) if text else {}
 
 
-CELL = "cell"
-
-
-def _cell_key(cols: tuple[str, ...]):
-    return F.sha2(F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]), 256).substr(1, 24)
-
+class ChangeableTable(Warehouse):
+    """Tables that take up changes without being rewritten.
 
-def _checksums(df: DataFrame) -> DataFrame:
-    """Per cell: row count and two independent order-free hash sums of the rows."""
-    cols = [F.col(c) for c in df.columns if c != CELL]
-    return df.groupBy(CELL).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"),
-    )
-
-
-class CellTable(Warehouse):
-    """A table stored as independent cells (for example one per series and month).
-
-    The pointer file lists the folder and a content checksum (row count and
-    two order-free hash sums) of every cell. Replacing writes all cells;
-    merging computes the checksums of the new content only, compares them
-    with the stored ones, writes the cells that changed, drops cells that
-    vanished, and keeps every other cell's files untouched. The current
-    table is never re-read for a merge, and a merge with nothing to change
-    writes nothing.
+    Beside the table ``name`` lies ``name_changes``: for every key whose rows have
+    changed since the table was written, all rows that it has now, or one row that
+    is not ``present`` if it has none. Readers take these in place of the table's
+    own rows for the key. Replacing the table makes its changes void.
     """
 
-    def _commit(self, name, schema: T.StructType, version: str, cells: dict, sums: dict, cell_cols) -> None:
-        meta = {
-            "version": version,
-            "schema": json.loads(schema.json()),
-            "partition_by": [],
-            "cells": cells,
-            "sums": sums,
-            "cell_columns": list(cell_cols),
-        }
-        _write_text_atomically(self.spark, f"{self._table_dir(name)}/{POINTER}", json.dumps(meta))
+    def changes(self, name: str) -> DataFrame | None:
+        """The changes since the table was last replaced, if any."""
+        table = f"{name}_changes"
+        if not self.exists(table) or self.properties(table)["since"] != self.current(name).path:
+            return None
+        return self.read(table)
 
-    def stored_sums(self, name: str) -> dict | None:
-        text = _read_text(self.spark, f"{self._table_dir(name)}/{POINTER}")
-        return json.loads(text).get("sums") if text else None
+    def read_changed(self, name: str, keys: tuple[str, ...]) -> DataFrame:
+        """The table's rows with all changes."""
+        base, changes = self.read(name), self.changes(name)
+        if changes is None:
+            return base
+        kept = base.join(bounded(changes.select(*keys).distinct()), list(keys), "left_anti")
+        return kept.unionByName(changes.where("present").select(*base.columns))
 
-    @staticmethod
-    def _sums(keyed: DataFrame) -> dict:
-        """Checksum of every cell: one small row per cell reaches the Spark driver, like the cell list."""
-        return {r[CELL]: f"{r['n']}:{r['h1']}:{r['h2']}" for r in _checksums(keyed).collect()}
+    def merge(self, name: str, rows: DataFrame, keys: tuple[str, ...]) -> int:
+        """Make the table hold exactly ``rows``, repeats included, by writing the changed keys' rows; returns their number.
 
-    def _write_cells(self, name: str, keyed: DataFrame, sort_within: tuple[str, ...]) -> str:
-        version = f"v-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._table_dir(name)}/{version}"
-        out = keyed.repartition(CELL).sortWithinPartitions(CELL, *sort_within)
-        out.write.mode("errorifexists").partitionBy(CELL).parquet(path)
-        return version
-
-    def replace_cells(self, name: str, df: DataFrame, cell_cols: tuple[str, ...], sort_within: tuple[str, ...] = ()) -> None:
-        """Write ``df`` as a new version made of cells keyed by ``cell_cols``."""
-        keyed = df.withColumn(CELL, _cell_key(cell_cols)).persist()
-        try:
-            sums = self._sums(keyed)
-            version = self._write_cells(name, keyed, sort_within)
-        finally:
-            keyed.unpersist()
-        cells = {c: f"{version}/{CELL}={c}" for c in sums}
-        self._commit(name, df.schema, version, cells, sums, cell_cols)
-
-    def merge_cells(self, name: str, df: DataFrame, cell_cols: tuple[str, ...], sort_within: tuple[str, ...] = ()) -> dict:
-        """Make ``name`` hold exactly ``df``, rewriting only the cells whose content differs.
-
-        Returns counts of cells written, dropped and kept.
+        Without a difference nothing is written. Key columns must not hold NULL.
         """
-        v = self.current(name)
-        if v is None or v.cells is None:
-            self.replace_cells(name, df, cell_cols, sort_within)
-            return {"written": -1, "dropped": 0, "kept": 0}
-        old = self.stored_sums(name)
-        if old is None:
-            old = self._sums(self.read(name).withColumn(CELL, _cell_key(cell_cols)))
-        keyed = df.withColumn(CELL, _cell_key(cell_cols)).persist()
-        try:
-            new = self._sums(keyed)
-            changed = sorted(c for c, h in new.items() if old.get(c) != h)
-            dropped = sorted(c for c in old if c not in new)
-            if not changed and not dropped:
-                return {"written": 0, "dropped": 0, "kept": len(v.cells)}
-            cells = {c: p for c, p in v.cells.items() if c in new and c not in set(changed)}
-            version = v.path.rsplit("/", 1)[-1]
-            if changed:
-                version = self._write_cells(name, keyed.where(F.col(CELL).isin(changed)), sort_within)
-                cells.update({c: f"{version}/{CELL}={c}" for c in changed})
-        finally:
-            keyed.unpersist()
-        self._commit(name, df.schema, version, cells, new, cell_cols)
-        return {"written": len(changed), "dropped": len(dropped), "kept": len(cells) - len(changed)}
+        columns, on = self.read(name).columns, list(keys)
+        sides = self.read_changed(name, keys).withColumn("_n", F.lit(-1)).unionByName(rows.select(*columns).withColumn("_n", F.lit(1)))
+        differing = sides.groupBy(*columns).agg(F.sum("_n").alias("_n")).where("_n != 0").select(*keys).distinct()
+        differing = bounded(differing)
+        count = differing.count()
+        if not count:
+            return 0
+        new = rows.select(*columns).join(differing, on, "left_semi").withColumn("present", F.lit(True))
+        found = differing.join(new, on, "left").withColumn("present", F.coalesce("present", F.lit(False)))
+        earlier = self.changes(name)
+        if earlier is not None:
+            found = found.unionByName(earlier.join(differing, on, "left_anti"))
+        self.replace(f"{name}_changes", found, properties={"since": self.current(name).path})
+        return count

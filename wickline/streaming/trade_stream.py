@@ -1,47 +1,30 @@
-"""Structured Streaming over the trade feed: deduplicated trades, hourly candles, alerts.
-
-The feed is read with the file stream source and every micro-batch goes
-through ``foreachBatch``. Four tables are kept under one state folder:
-
-- ``trades``: each trade_id once, at its first arrival, stored in cells of
-  (trade day, batch);
-- ``candles``: hourly partial candles (with the keys of their first and last
-  trade, so later trades can still be merged in), stored in cells of trade
-  day;
-- ``alerts``: the hourly candles that are Green with High volatility,
-  stored in cells of trade day;
-- ``alert_log``: append-only, one row per alert at the batch in which its
-  candle first became Green and High, the feed a trading bot reads.
-
-A batch reads the committed state, drops trades whose trade_id is already
-stored for the same trade day (copies of a trade share its trade time, so
-only the cells of the batch's days are read), folds the new trades into the
-candle cells of the days they touch, recomputes those days' alerts, writes
-new cell folders, and commits all four tables at once with an atomic swap
-of the state pointer that also records the batch id. Late trades fold into
-their own window however late they arrive. A batch that Spark replays after
-a restart (its id is not above the committed one) is skipped, and a batch
-that died before its commit is redone from the same committed state, so no
-trade is lost or counted twice.
+"""Structured Streaming over the trade feed: distinct trades, hourly candles, alerts.
+
+One streaming query reads the feed. Spark's state store holds the trades seen so far
+and passes each on in the batch in which it first arrives. The batch appends its new
+trades to one table and the hourly candles of these trades to another. A candle is
+the sum of its parts, so late trades find their own hour however late they come.
+
+A batch that Spark repeats after a stop is written once more as a new attempt, and
+readers take the last attempt of every batch. So trades are neither lost nor counted
+twice, and no file is ever changed or removed.
+
+Alerts need no state of their own: adding up a candle's parts batch by batch tells
+whether it is Green with High volatility now, and in which batch it first was.
 """
 
 from __future__ import annotations
 
-import json
-import logging
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wickline.functions import metrics as M
-from wickline.functions.timecols import utc_day
 from wickline.operators.joins import bounded
-from wickline.operators.trades import distinct_trades, finish_candles, hourly_partials, merge_aggs
-from wickline.sources.warehouse import _read_text, _write_text_atomically
-
-log = logging.getLogger(__name__)
+from wickline.operators.trades import TRADE_COLUMNS, distinct_trades, finish_candles, hourly_partials, merge_partials
 
 TRADES_SCHEMA = T.StructType(
     [
@@ -56,44 +39,6 @@ TRADES_SCHEMA = T.StructType(
     ]
 )
 
-DEDUP_COLUMNS = ("trade_id", "symbol", "price", "qty", "quote_qty", "trade_time", "is_buyer_maker", "ingest_time")
-
-_KEY_T = T.DecimalType(38, 0)
-CANDLE_PARTS_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("open_time", T.TimestampType()),
-        T.StructField("first_key", _KEY_T),
-        T.StructField("open", T.DoubleType()),
-        T.StructField("last_key", _KEY_T),
-        T.StructField("close", T.DoubleType()),
-        T.StructField("high", T.DoubleType()),
-        T.StructField("low", T.DoubleType()),
-        T.StructField("volume", T.DoubleType()),
-        T.StructField("quote_volume", T.DoubleType()),
-        T.StructField("trade_count", T.LongType()),
-        T.StructField("taker_buy_volume", T.DoubleType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-ALERTS_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("open_time", T.TimestampType()),
-        T.StructField("price_range_pct", T.DoubleType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-ALERT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("symbol", T.StringType()),
-        T.StructField("open_time", T.TimestampType()),
-        T.StructField("price_range_pct", T.DoubleType()),
-        T.StructField("day", T.DateType()),
-    ]
-)
-
 
 def source_glob(path: str) -> str:
     """A glob matching exactly ``path``: the file stream source needs a folder or a pattern."""
@@ -111,228 +56,99 @@ def read_trade_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-class TradeStreamState:
-    """The committed state of the stream tables: cell folders and the last batch id."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def pointer(self) -> str:
-        return f"{self.root}/_state"
-
-    def load(self) -> dict:
-        text = _read_text(self.spark, self.pointer)
-        if text is None:
-            return {"last_batch": -1, "trades": {}, "candles": {}, "alerts": {}, "alert_log": {}}
-        state = json.loads(text)
-        state.setdefault("alert_log", {})
-        return state
-
-    def commit(self, state: dict) -> None:
-        _write_text_atomically(self.spark, self.pointer, json.dumps(state, sort_keys=True))
-
-    def _read(self, cells: dict, schema: T.StructType, keys=None) -> DataFrame:
-        paths = [f"{self.root}/{p}" for k, p in sorted(cells.items()) if keys is None or k in keys]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def trades(self, state: dict | None = None, days: set[str] | None = None) -> DataFrame:
-        state = state or self.load()
-        cells = state["trades"]
-        if days is not None:
-            cells = {k: v for k, v in cells.items() if k.split("/")[0] in days}
-        schema = T.StructType([f for f in TRADES_SCHEMA.fields] + [T.StructField("day", T.DateType())])
-        return self._read(cells, schema)
-
-    def candle_parts(self, state: dict | None = None, days: set[str] | None = None) -> DataFrame:
-        state = state or self.load()
-        return self._read(state["candles"], CANDLE_PARTS_SCHEMA, days)
-
-    def alerts(self, state: dict | None = None, days: set[str] | None = None) -> DataFrame:
-        state = state or self.load()
-        return self._read(state["alerts"], ALERTS_SCHEMA, days)
-
-    def alert_log(self, state: dict | None = None, days: set[str] | None = None) -> DataFrame:
-        state = state or self.load()
-        cells = state["alert_log"]
-        if days is not None:
-            cells = {k: v for k, v in cells.items() if k.split("/")[0] in days}
-        return self._read(cells, ALERT_LOG_SCHEMA)
-
-    def write_cells(self, df: DataFrame, table: str, key_col: str = "day", one_file_per_cell: bool = False) -> dict:
-        """Write ``df`` under a new folder, one sub-folder per value of ``key_col``; return value -> path.
-
-        The files keep ``key_col`` itself; the sub-folders are keyed by a copy.
-        ``one_file_per_cell`` gathers each cell into one task first, which suits
-        small aggregated tables; trade rows are written by the tasks that hold
-        them, so a busy day is never funnelled through one task.
-        """
-        folder = f"{table}/{uuid.uuid4().hex[:16]}"
-        keyed = df.withColumn("cell", F.col(key_col).cast("string"))
-        out = keyed.repartition("cell") if one_file_per_cell else keyed
-        out.write.mode("errorifexists").partitionBy("cell").parquet(f"{self.root}/{folder}")
-        return {d: f"{folder}/cell={d}" for d in self._written_cells(f"{self.root}/{folder}")}
-
-    def _written_cells(self, path: str) -> list[str]:
-        """Cell values of the sub-folders a write produced, from the folder listing."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-        return sorted(n[len("cell="):] for n in names if n.startswith("cell="))
-
-
-def green_high(candles: DataFrame) -> DataFrame:
-    """Hourly candles that are Green with High volatility, as alert rows."""
-    pct = M.price_range_pct("high", "low")
-    flagged = candles.where(
-        (M.candle_color("open", "close") == "Green") & (M.volatility_level(pct) == "High")
-    )
-    return flagged.select("symbol", "open_time", pct.alias("price_range_pct"), utc_day("open_time").alias("day"))
-
-
-class TradeStreamJob:
-    """The foreachBatch handler keeping the stream tables."""
-
-    def __init__(self, spark: SparkSession, state_root: str, compact_after: int = 64):
-        """``compact_after``: a trade day with more stored cells than this is
-        rewritten as one cell within the batch commit, so the state and the
-        per-day probe stay small however many batches arrive."""
-        self.spark = spark
-        self.state = TradeStreamState(spark, state_root)
-        self.compact_after = compact_after
-
-    def _compact_trades(self, state: dict, days: set[str], batch_id: int) -> None:
-        """Rewrite the trade cells of each crowded day as one cell (files of the old cells are kept)."""
-        crowded = sorted(
-            d for d in days if sum(1 for k in state["trades"] if k.split("/")[0] == d) > self.compact_after
-        )
-        if not crowded:
-            return
-        merged = self.state.trades(state, set(crowded))
-        cells = self.state.write_cells(merged, "trades")
-        for d in crowded:
-            for k in [k for k in state["trades"] if k.split("/")[0] == d]:
-                del state["trades"][k]
-            state["trades"][f"{d}/{batch_id:012d}-compact"] = cells[d]
-        log.info("batch %d: compacted trade cells of %d days", batch_id, len(crowded))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.state.load()
-        if batch_id <= state["last_batch"]:
-            log.info("batch %d already committed, skipped", batch_id)
-            return
-        # The batch is read several times below; keep it for this handler only.
-        batch.persist()
+def new_trades(feed: DataFrame) -> DataFrame:
+    """Each trade in the batch in which it first arrives, with the earliest arrival of its copies there."""
+    # All rows of a batch have one current time, also when the batch is repeated.
+    seen = feed.withColumn("seen", F.current_timestamp())
+    return distinct_trades(seen, extra=(F.min("seen").alias("seen"),)).where(F.col("seen") == F.current_timestamp()).select(*TRADE_COLUMNS)
+
+
+class StreamTable:
+    """Rows of a stream by batch and attempt."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+        self.spark, self.path = spark, path
+        self.schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        attempt = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+        named = rows.withColumns({"batch": F.lit(batch).cast("long"), "attempt": F.lit(attempt)})
+        named.write.mode("append").partitionBy("batch", "attempt").parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """All rows with their ``batch``."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        return rows.join(bounded(last), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+class TradeTables:
+    """The tables that the stream maintains under one folder."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        root, parts = root.rstrip("/"), hourly_partials(spark.createDataFrame([], TRADES_SCHEMA)).schema
+        self.trade_log = StreamTable(spark, f"{root}/trades", TRADES_SCHEMA)
+        self.candle_parts = StreamTable(spark, f"{root}/candle_parts", parts)
+
+    def add(self, trades: DataFrame, batch: int) -> None:
+        """Append a batch of new trades and their hourly candles."""
+        trades.persist()  # for both tables
         try:
-            self._process(batch, batch_id, state)
+            self.trade_log.write(trades, batch)
+            self.candle_parts.write(hourly_partials(trades), batch)
         finally:
-            batch.unpersist()
-
-    def _process(self, batch: DataFrame, batch_id: int, state: dict) -> None:
-        # Copies of a trade share its trade time, so the raw rows name the same days.
-        days = {str(r[0]) for r in batch.select(utc_day("trade_time")).distinct().collect()}
-        if not days:
-            state["last_batch"] = batch_id
-            self.state.commit(state)
-            return
-        fresh = distinct_trades(batch).withColumn("day", utc_day("trade_time"))
-        # Stored trades of the batch's days are only scanned (trade_id column)
-        # against the batch's keys, broadcast after a size check; the few ids
-        # already stored come back as a small table for the anti-join.
-        if any(k.split("/")[0] in days for k in state["trades"]):
-            keys = bounded(fresh.select("day", "trade_id"))
-            seen = self.state.trades(state, days).select("day", "trade_id")
-            already = bounded(seen.join(keys, ["day", "trade_id"], "left_semi"))
-            new = fresh.join(already, ["day", "trade_id"], "left_anti")
-        else:
-            new = fresh
-        trade_cells = self.state.write_cells(new.select(*DEDUP_COLUMNS, "day"), "trades")
-        new_trade_cells = {f"{d}/{batch_id:012d}": p for d, p in trade_cells.items()}
-        written = self.state._read(trade_cells, TRADES_SCHEMA)
-        touched = set(trade_cells)
-        parts = hourly_partials(written).withColumn("day", utc_day("open_time"))
-        old = self.state.candle_parts(state, touched)
-        merged = (
-            old.unionByName(parts.select(*[f.name for f in CANDLE_PARTS_SCHEMA.fields]))
-            .groupBy("symbol", "open_time", "day")
-            .agg(*merge_aggs())
-            .select(*[f.name for f in CANDLE_PARTS_SCHEMA.fields])
-        )
-        candle_cells = self.state.write_cells(merged, "candles", one_file_per_cell=True)
-        finished = finish_candles(self.state._read(candle_cells, CANDLE_PARTS_SCHEMA), "1h")
-        alert_cells = self.state.write_cells(green_high(finished), "alerts", one_file_per_cell=True)
-        raised = self.state._read(alert_cells, ALERTS_SCHEMA).join(
-            self.state.alert_log(state, touched).select("symbol", "open_time"), ["symbol", "open_time"], "left_anti"
+            trades.unpersist()
+
+    def trades(self) -> DataFrame:
+        """Every trade once."""
+        return self.trade_log.read().select(*TRADE_COLUMNS)
+
+    def candles(self) -> DataFrame:
+        """Hourly candles over all trades so far."""
+        return finish_candles(merge_partials(self.candle_parts.read(), 3_600), "1h")
+
+    def alerts(self) -> DataFrame:
+        """One row per hourly candle that is Green with High volatility."""
+        return green_high(self.candles())
+
+    def alert_log(self) -> DataFrame:
+        """Every alert at the batch in which its candle first was Green and High."""
+        so_far = Window.partitionBy("symbol", "open_time").orderBy("batch")  # a row for each batch that touched the candle
+        prices = (
+            F.min_by("open", "first_key").over(so_far).alias("open"),
+            F.max_by("close", "last_key").over(so_far).alias("close"),
+            F.max("high").over(so_far).alias("high"),
+            F.min("low").over(so_far).alias("low"),
         )
-        log_cells = self.state.write_cells(
-            raised.select(F.lit(batch_id).cast("long").alias("batch_id"), *[c for c in ALERTS_SCHEMA.names]),
-            "alert_log",
-            one_file_per_cell=True,
-        )
-        state["alert_log"].update({f"{d}/{batch_id:012d}": p for d, p in log_cells.items()})
-        state["trades"].update(new_trade_cells)
-        self._compact_trades(state, touched, batch_id)
-        state["candles"].update(candle_cells)
-        for d in touched:
-            state["alerts"].pop(d, None)
-        state["alerts"].update(alert_cells)
-        state["last_batch"] = batch_id
-        self.state.commit(state)
-        log.info("batch %d: %d trade days touched", batch_id, len(touched))
+        versions = self.candle_parts.read().select("symbol", "open_time", "batch", *prices)
+        raised = green_high(versions, "batch").groupBy("symbol", "open_time")
+        raised = raised.agg(F.min("batch").alias("batch_id"), F.min_by("price_range_pct", "batch").alias("price_range_pct"))
+        return raised.select("batch_id", "symbol", "open_time", "price_range_pct")
+
+
+def green_high(candles: DataFrame, *others: str) -> DataFrame:
+    """Candles that are Green with High volatility, as alert rows."""
+    pct = M.price_range_pct("high", "low")
+    flagged = candles.where((M.candle_color("open", "close") == "Green") & (M.volatility_level(pct) == "High"))
+    return flagged.select("symbol", "open_time", pct.alias("price_range_pct"), *others)
 
 
 def run_trade_stream(
     spark: SparkSession,
     source: str,
-    state_root: str,
-    checkpoint: str,
+    tables: TradeTables,
+    progress: str,
     max_files_per_trigger: int | None = None,
-    compact_after: int = 64,
     every_seconds: int | None = None,
-) -> TradeStreamState:
-    """Consume ``source`` into the stream tables and return the committed state.
+) -> None:
+    """Consume ``source`` into the stream tables.
 
     By default everything available is consumed and the call returns. With
     ``every_seconds`` the stream keeps running, starting a batch at that
-    interval, until it is stopped or fails. Progress is saved in
-    ``checkpoint``: a later call with the same folders resumes where this
-    one stopped.
+    interval, until it is stopped or fails. State and progress are saved in
+    ``progress``: a later call with the same folders goes on where this one stopped.
     """
-    job = TradeStreamJob(spark, state_root, compact_after)
-    writer = (
-        read_trade_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(job.process)
-        .option("checkpointLocation", checkpoint)
-    )
-    if every_seconds:
-        writer = writer.trigger(processingTime=f"{every_seconds} seconds")
-    else:
-        writer = writer.trigger(availableNow=True)
-    writer.start().awaitTermination()
-    return job.state
-
-
-def candles_view(state: TradeStreamState) -> DataFrame:
-    """The committed hourly candle table in the columns of candles built from trades."""
-    return finish_candles(state.candle_parts(), "1h")
-
-
-def dedup_view(state: TradeStreamState) -> DataFrame:
-    """The committed deduplicated trades."""
-    return state.trades().select(*DEDUP_COLUMNS)
-
-
-def alerts_view(state: TradeStreamState) -> DataFrame:
-    """The committed alert table: one row per Green, High hourly candle."""
-    return state.alerts().select("symbol", "open_time", "price_range_pct")
-
-
-def alert_log_view(state: TradeStreamState) -> DataFrame:
-    """Every alert at the batch in which its candle first became Green and High."""
-    return state.alert_log().select("batch_id", "symbol", "open_time", "price_range_pct")
+    trigger = {"processingTime": f"{every_seconds} seconds"} if every_seconds else {"availableNow": True}
+    trades = new_trades(read_trade_stream(spark, source, max_files_per_trigger))
+    writer = trades.writeStream.outputMode("update").foreachBatch(tables.add).option("checkpointLocation", progress)
+    writer.trigger(**trigger).start().awaitTermination()
