@@ -20,7 +20,6 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wickline.llm.encoding import read_tokenizer
-from wickline.llm.tables import map_texts, materialised
+from wickline.llm.tables import kept_in_stage, map_texts, materialised
 from wickline.llm.words import slices
 
 #: Partitions that pairs are dealt into by the second tokenizer's id.
@@ -125,9 +124,8 @@ class PieceTokens(ByteTokens):
         return [self._space if word == " " else f for word, f in zip(words, found)]
 
 
-@lru_cache(maxsize=1)
-def _task_sides(a: str, b: bytes) -> tuple[ByteTokens, ByteTokens, np.ndarray]:
-    """Both tokenizers and the written form of every id with what may follow it, kept by a worker between tasks."""
+def _sides(a: str, b: bytes) -> tuple[ByteTokens, ByteTokens, np.ndarray]:
+    """Both tokenizers and the written form of every id with what may follow it."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
     sides = ByteLevelTokens(a), PieceTokens(b)
     top = max(len(s.lengths) for s in sides)
@@ -193,7 +191,7 @@ def _gather(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.n
 
 def _align(batches: Iterator[pa.RecordBatch], a: str, b: bytes) -> Iterator[pa.RecordBatch]:
     """A row for each document, and the runs with its links."""
-    side_a, side_b, written = _task_sides(a, b)
+    side_a, side_b, written = kept_in_stage((a, b), lambda: _sides(a, b))
     top, task = len(written) // 3, TaskContext.get().partitionId()
     row = task << 33
     links = _Links(row, row)

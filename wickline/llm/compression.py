@@ -22,8 +22,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wickline.llm.tables import map_texts, materialised
+from wickline.llm.tables import column, map_texts, materialised
 
 #: Bytes that are compressed together.
 PIECE_BYTES = 2048
@@ -156,14 +157,15 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     NULL and empty texts get the score of a text that neither dictionary
     shrinks. A column named ``score`` is replaced.
     """
-    rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("score", text))).alias("row"), F.col(text).alias("text"))
+    others = [column(c) for c in docs.columns if c not in ("score", text)]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = pa.array(model.chances(model.measure(batch["text"])))
             yield pa.RecordBatch.from_arrays([batch["row"], scores], ["row", "score"])
 
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, score double"
+    schema = T.StructType([rows.schema["row"]]).add("score", "double")
     return map_texts(rows, score, schema).select("row.*", "score")
 
 

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from wickline.llm.tables import kept_in_stage
 from wickline.llm.words import LOWER, hash_strings, split_words
 
-#: Words remembered by a task (about 40 bytes each); beyond that it starts afresh, which bounds its memory.
-MEMORY_WORDS = 4_000_000
+#: Words remembered by a task; beyond that it starts afresh. At about 40 bytes each, twice while new ones join, this is 160 MB.
+MEMORY_WORDS = 2_000_000
 #: New words encoded in one call.
 CHUNK = 256
 
@@ -108,11 +108,10 @@ def with_end_ids(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.n
     return np.insert(ids, np.cumsum(counts), end_id).astype("<u4"), counts + 1
 
 
-@lru_cache(maxsize=1)
 def task_encoder(tokenizer_json: str) -> TextEncoder:
-    """The encoder of this worker process, kept from one task to the next."""
+    """The encoder of this worker process, kept from one task of a stage to the next."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-    return TextEncoder(tokenizer_json)
+    return kept_in_stage(tokenizer_json, lambda: TextEncoder(tokenizer_json))
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:

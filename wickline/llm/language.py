@@ -17,8 +17,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wickline.llm.tables import map_texts, materialised
+from wickline.llm.tables import column, map_texts, materialised
 
 #: Features that n-grams of one to three characters are hashed to.
 FEATURES = 1 << 16
@@ -190,9 +191,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text", keep_tex
     added names are replaced.
     """
     columns = [c for c in docs.columns if c not in ("lang_pred", "score") and (keep_text or c != text)]
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(text).alias("text"))
+    rows = docs.select(F.struct(*map(column, columns)).alias("row"), F.col(text).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double"
+    schema = T.StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double")
     return rows.transform(map_texts, lambda b: _predict(b, shared.value), schema).select("row.*", "lang_pred", "score")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +16,46 @@ from wickline.session import work_folder
 #: Texts go to Python workers in batches of about this many bytes, however long they are.
 BATCH_BYTES = 8 << 20
 
+#: What this worker process keeps from one task of a stage to the next, and the stage.
+_kept: dict[Hashable, Any] = {}
+_stage: list[int] = []
+
+
+def kept_in_stage(key: Hashable, make: Callable[[], Any]) -> Any:
+    """An object that the worker's tasks of one stage share; the next stage's first task lets it go."""
+    if key not in _kept:
+        _kept[key] = make()
+    return _kept[key]
+
+
+def _begin_task() -> None:
+    stage = [TaskContext.get().stageId()]
+    if stage != _stage:
+        _kept.clear()
+        _stage[:] = stage
+
 
 def map_texts(df: DataFrame, function: Callable, schema: object) -> DataFrame:
     """``df.mapInArrow``, with batches bounded by bytes and not only by rows.
 
-    The bound is a setting of the session, which this sets.
+    The bound is a setting of the session, which this sets. Workers live on for
+    other stages, so a task gives back what memory it can when it ends.
     """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin_task()
+        try:
+            yield from function(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(run, schema)
+
+
+def column(name: str) -> Column:
+    """The column of exactly this name, also if it holds dots."""
+    return F.col(f"`{name.replace('`', '``')}`")
 
 
 def materialised(df: DataFrame, purpose: str) -> DataFrame:
