@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from wickline.llm.language import UNKNOWN, identify, train
 from wickline.llm.mixture import pack_documents
 from wickline.llm.near_duplicates import near_duplicate_groups
 from wickline.llm.secret_ledger import find_secrets, hide_secrets
-from wickline.llm.tables import materialised, with_full_key
+from wickline.llm.tables import column, materialised, with_full_key
 from wickline.session import work_folder
 
 TOKENIZER = "word_bpe_49k.json"
@@ -20,6 +23,27 @@ END_ID = 1
 MIN_LANGUAGE_SCORE = 0.4
 
 
+#: Columns that the steps know. Any others ride along out of their sight, whatever their names.
+KNOWN = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Make a step return the columns it was given, with those it doesn't know untouched."""
+
+    @wraps(stage)
+    def whole(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        names = {c: column(c) for c in docs.columns}
+        others = [found for c, found in names.items() if c not in KNOWN]
+        packed = docs.select(*(c for c in names if c in KNOWN), *([F.struct(*others).alias("others")] if others else []))
+        found = stage(spark, packed, sf_dir)
+        return found.select(*(c if c in KNOWN else F.col("others")[c].alias(c) for c in names))
+
+    return whole
+
+
+@keeps_columns
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in none of the languages that the corpus is labelled with."""
     found = identify(docs, train(docs), keep_text=True)
@@ -27,6 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return found.where(kept).select(*docs.columns)
 
 
+@keeps_columns
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of every group of near duplicates, keep the document with the smallest id; those without an id come last."""
     placed = with_full_key(docs, "doc_id", "_place")
@@ -35,6 +60,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return placed.join(firsts.hint("shuffle_hash"), "_place", "left_semi").select(*docs.columns)
 
 
+@keeps_columns
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the documents; drop documents of which nothing is left."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -45,6 +71,7 @@ def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return changed.where(~hit | F.col("text").rlike(r"[\p{L}\p{N}]")).select(*docs.columns)
 
 
+@keeps_columns
 def hide_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a mark in the place of every secret."""
     found = find_secrets(docs, work_folder(spark, "secret-ledger"))
