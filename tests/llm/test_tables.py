@@ -53,6 +53,14 @@ def test_block_spreads_to_aliases_but_not_over_an_allow(spark):
     assert (got[7].host, got[7].path, got[7].rule) == ("", "", None)
 
 
+def test_every_link_of_a_page_counts(spark):
+    html = '<link rel="canonical" href="http://a.net/"><link rel="canonical" href="/b">'
+    html += '<meta http-equiv="refresh" content="0; url=http://c.net/d">'
+    pages = spark.createDataFrame([(1, "http://shop.com/x", html)], "page_id long, url string, html string")
+    links = {tuple(r) for r in url_rules.alias_links(pages).collect()}
+    assert links == {("shop.com/x", to) for to in ("a.net", "shop.com/b", "c.net/d")}
+
+
 def test_language_of_held_out_documents(spark, sf001, no_docs):
     found = language.identify_documents(spark, sf001)
     right = found.where("held_out").join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")

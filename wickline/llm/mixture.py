@@ -4,13 +4,13 @@ Every source is a queue of documents served by round-robin. In each round a
 source earns its target share of one window in tokens and sends as many of its
 queue; a document is cut where the credit ends and goes on in the next round.
 What is sent is laid end to end and cut at every window's end, so every window
-is full and holds the target mixture to within a few tokens for each source. The
-smaller a source's share of a window, the shorter are the pieces of its
-documents.
+is full and holds the target mixture to within a few tokens for each source.
 
-A source that earns q tokens a round has sent floor(r * q) tokens of its queue
-after round r. This rule gives the whole schedule from running totals, so no
-task has to play the rounds, and credit carries over all partitions.
+A source whose share of a window is small would send its documents in shreds. It
+saves its credit up instead until that covers a least piece, and sits out the rounds
+before. A source that then earns q tokens every p rounds has sent floor(r * q) tokens
+of its queue after round r * p. This rule gives the whole schedule from running
+totals, so no task has to play the rounds, and credit carries over all partitions.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from wickline.llm.words import slices
 
 #: Parts in which a queue, and the schedule, are summed up; each is sorted in one task.
 BLOCKS = 1024
+#: Tokens that a source with a small share sends at once, when a corpus is packed.
+LEAST_PIECE = 64
 
 ENCODED_SCHEMA = "doc_id long, queue string, row long, n long, ids binary"
 
@@ -48,7 +50,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> I
 
 
 def round_robin_places(
-    sizes: DataFrame, window: int, targets: Mapping[str, float] | None = None
+    sizes: DataFrame, window: int, targets: Mapping[str, float] | None = None, least_piece: int = 1
 ) -> DataFrame:
     """Cut each row's ``n`` tokens by rounds: ``row``, ``at``, ``size`` and ``place`` of every piece.
 
@@ -56,7 +58,9 @@ def round_robin_places(
     position in the packed corpus. ``sizes`` has row, queue and n. ``targets`` gives the share of each queue in
     a window; without it, and for queues that it leaves out, the shares are
     those of the corpus, so that all queues end together. A queue that ends
-    early leaves its room to the others.
+    early leaves its room to the others. Queues that earn fewer than
+    ``least_piece`` tokens a round save up for that many, so a document of n tokens
+    is cut into about n / ``least_piece`` pieces at most, however rare its queue is.
     """
     totals = sizes.groupBy("queue").agg(F.sum("n").alias("tokens"))
     whole = totals.agg(F.coalesce(F.sum("tokens"), F.lit(1))).first()[0]
@@ -64,7 +68,9 @@ def round_robin_places(
     if targets:
         given = F.create_map(*[F.lit(x) for pair in targets.items() for x in pair])
         share = F.coalesce(given[F.col("queue")], share)
-    credit = totals.select("queue", (share * window).alias("credit"))
+    earned = F.greatest(share * window, F.lit(1e-12))  # so that a share of nothing comes last, not never
+    pause = F.greatest(F.ceil(F.lit(least_piece) / earned), F.lit(1))
+    credit = totals.select("queue", (earned * pause).alias("credit"), pause.alias("pause"))
     queued = with_total_before(sizes, ["queue"], F.pmod("row", F.lit(BLOCKS)), ["row"], F.col("n"), "before")
     end = F.col("before") + F.col("n")
     # Division may be off by one round; such a round has no token of the row.
@@ -74,7 +80,7 @@ def round_robin_places(
     pieces = (
         queued.join(credit, "queue")
         .select("*", F.explode(rounds).alias("round"))
-        .select("row", "queue", "round", "before", (begin - F.col("before")).alias("at"), size.alias("size"))
+        .select("row", "queue", (F.col("round").cast("double") * F.col("pause")).alias("round"), "before", (begin - F.col("before")).alias("at"), size.alias("size"))
         .where("size > 0")
     )
     step = max(1, whole // window // BLOCKS)
@@ -90,6 +96,7 @@ def pack_documents(
     window: int = 2048,
     source: str = "source",
     targets: Mapping[str, float] | None = None,
+    least_piece: int = 1,
 ) -> DataFrame:
     """Pack ``docs`` (doc_id, text and the source column) into windows; one row for each piece of a document.
 
@@ -103,7 +110,7 @@ def pack_documents(
     )
     encoded = map_texts(rows, lambda batches: _encode(batches, tokenizer, end_id), ENCODED_SCHEMA)
     encoded = materialised(encoded, "ids")
-    places = materialised(round_robin_places(encoded.select("row", "queue", "n"), window, targets), "places")
+    places = materialised(round_robin_places(encoded.select("row", "queue", "n"), window, targets, least_piece), "places")
     first, last = F.expr(f"place DIV {window}"), F.expr(f"(place + size - 1) DIV {window}")
     pieces = encoded.join(places.hint("shuffle_hash"), "row").select(
         "doc_id", "n", "ids", "at", "size", "place", F.explode(F.sequence(first, last)).alias("sequence_id")
@@ -128,7 +135,7 @@ def pack_corpus(
 ) -> DataFrame:
     """All documents in windows of 2048 tokens, each with the corpus's own mixture of sources."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = pack_documents(docs, read_tokenizer(name, tokenizer_dir), end_id)
+    pieces = pack_documents(docs, read_tokenizer(name, tokenizer_dir), end_id, least_piece=LEAST_PIECE)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -65,9 +65,11 @@ def fitting_rule(host: str, path: str, rules: Sequence[tuple[str, str, str]] = R
 def alias_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Pairs of addresses (``left``, ``right``) that canonical links and redirects in pages make aliases.
 
-    Targets without a scheme are taken as paths of the page's own host.
+    All links of a page count. Targets without a scheme are taken as paths of the
+    page's own host.
     """
-    targets = F.array(*[F.regexp_extract(F.coalesce(html, F.lit("")), p, 1) for p in (CANONICAL_LINK, REDIRECT)])
+    every = [F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(p), F.lit(1)) for p in (CANONICAL_LINK, REDIRECT)]
+    targets = F.array_distinct(F.concat(*every))
     found = pages.select(F.col(url).alias("_url"), F.explode(targets).alias("_to")).where("_to != ''")
     own = F.concat(F.lit("http://"), url_host("_url"), F.lit("/"), F.ltrim(F.col("_to"), F.lit("/")))
     full = (
