@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wickline.llm.contamination import find_contamination, remove_spans
 from wickline.llm.encoding import read_tokenizer
 from wickline.llm.language import UNKNOWN, identify, train
-from wickline.llm.mixture import pack_documents
+from wickline.llm.mixture import LEAST_PIECE, pack_documents
 from wickline.llm.near_duplicates import near_duplicate_groups
 from wickline.llm.secret_ledger import find_secrets, hide_secrets
 from wickline.llm.tables import column, materialised, with_full_key
@@ -83,7 +83,7 @@ def hide_all_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay the documents out in training windows, each with the corpus's mixture of sources."""
-    return pack_documents(docs, read_tokenizer(TOKENIZER), END_ID)
+    return pack_documents(docs, read_tokenizer(TOKENIZER), END_ID, least_piece=LEAST_PIECE)
 
 
 STAGES = [
