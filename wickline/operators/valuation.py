@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.timecols import epoch_micros, utc_day, utc_floor
+from wickline.functions.timecols import utc_day, utc_floor
 from wickline.operators.joins import bounded
 from wickline.operators.trades import trade_order_key
 from wickline.session import checkpoint_dir
