@@ -13,7 +13,7 @@ bounds that follow from set sizes keep the product small without losing a pair:
 
 Documents with equal sets are one row. Large groups of near copies are first
 joined through the members that are most like the rest, and then only pairs from
-different groups are multiplied. A parity sketch of each row, a few words long,
+different groups are multiplied. A parity sketch of each row, 128 bytes long,
 gives a least size of two rows' difference, so most of these pairs are dropped
 where they arise.
 """
@@ -34,8 +34,9 @@ from wickline.operators.joins import BROADCAST_ROW_LIMIT
 
 #: Share of the columns, of 1024, in which rows are searched for columns of their own.
 PROBED = 300
-#: Bits of a row's sketch. Each holds whether an odd number of the row's columns falls on it.
-SKETCH = 256
+#: Bits of a row's sketch. Each holds whether an odd number of the row's columns falls on it. With too
+#: few bits, changed copies of one text that are just too different to link all pass for near ones.
+SKETCH = 1024
 #: Columns of a pair of rows ``ra`` and ``rb``.
 PAIR = ("ra.key AS a", "ra.n AS na", "rb.key AS b", "rb.n AS nb")
 
