@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
 
 from tests.compare import assert_same, duck
+from wickline.operators.trades import TRADE_COLUMNS, value_areas
 from wickline.plans import trade_feed as Q
 
 SQL_CASES = [
@@ -20,6 +22,7 @@ SQL_CASES = [
     ("hourly_activity_profile", Q.HOURLY_ACTIVITY_PROFILE_SQL),
     ("top_symbols_by_quote_volume", Q.TOP_SYMBOLS_BY_QUOTE_VOLUME_SQL),
     ("largest_trades_per_symbol", Q.LARGEST_TRADES_PER_SYMBOL_SQL),
+    ("daily_value_area", Q.DAILY_VALUE_AREA_SQL),
     ("bad_tick_detection", Q.BAD_TICK_DETECTION_SQL),
     ("symbol_coverage", Q.SYMBOL_COVERAGE_SQL),
     ("quote_asset_daily_volume", Q.QUOTE_ASSET_DAILY_VOLUME_SQL),
@@ -68,3 +71,14 @@ def test_active_symbols_within_five_percent(spark, odd_dir):
 def test_largest_trades_uses_partial_group_limit(spark, sf001):
     plan = Q.largest_trades_per_symbol(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_value_area_is_the_lowest_of_equally_narrow_ranges(spark):
+    # Made-up trades: exactly 70% lies in 1..2 and in 2..3; a huge quantity and one that rounds to nothing also count.
+    trades = [("A", 1.0, 3.0), ("A", 2.0, 4.0), ("A", 3.0, 3.0), ("B", 5.0, 1e13), ("B", 4.0, 1e-9), ("C", None, 1.0), ("C", 1.0, 0.0)]
+    start = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, s, p, q, None, start + dt.timedelta(seconds=i), None, start) for i, (s, p, q) in enumerate(trades)]
+    types = ["long", "string", "double", "double", "double", "timestamp", "boolean", "timestamp"]
+    feed = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in zip(TRADE_COLUMNS, types)))
+    found = {r.symbol: tuple(r)[2:] for r in value_areas(feed).collect()}
+    assert found == {"A": (10.0, 1.0, 2.0, 7.0, "above"), "B": (1e13, 5.0, 5.0, 1e13, "below")}

@@ -366,3 +366,43 @@ def reconcile_with_vendor(vendor_daily: DataFrame, trade_candles: DataFrame) ->
     return j.select(
         "symbol", "open_time", "vendor_close", "trade_close", diff.alias("close_diff_pct"), "vendor_volume", "trade_volume"
     )
+
+
+def value_areas(distinct: DataFrame, percent: int = 70) -> DataFrame:
+    """The narrowest price range that holds ``percent`` of each pair's daily quantity, and where the day ended.
+
+    Trades are summed by price first, so a busy pair's day is as long as its
+    list of prices. Every price starts one range. Its end is the lowest price at
+    which the running quantity reaches the share, found by one sort of starts and
+    ends together. Quantities are decimals of 8 places, so sums don't depend on
+    the order of trades. Of equally narrow ranges the lowest counts. Trades with
+    no price or quantity above 0 are left out.
+    """
+    group = ["symbol", "day"]
+    sound = distinct.where("price > 0 AND qty > 0 AND NOT isnan(price)")
+    levels = (
+        sound.groupBy("symbol", utc_day("trade_time").alias("day"), "price")
+        .agg(F.sum(F.round("qty", 8).cast("decimal(24,8)")).alias("qty"), F.max(trade_order_key()).alias("last_key"))
+    )
+    days = levels.groupBy(*group).agg(F.sum("qty").cast("decimal(28,8)").alias("total"), F.max_by("price", "last_key").alias("last_price"))
+    upward = Window.partitionBy(*group).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    running = levels.withColumn("upto", F.sum("qty").over(upward).cast("decimal(28,8)")).join(days, group)
+    need = (F.col("upto") - F.col("qty") + F.col("total") * F.lit(percent) / F.lit(100)).cast("decimal(38,10)")
+    end = F.struct(F.col("upto").cast("decimal(38,10)").alias("at"), F.lit(1).alias("is_end"))
+    start = F.struct(need.alias("at"), F.lit(0).alias("is_end"))
+    marks = running.select(*group, "price", "qty", "upto", "total", "last_price", F.inline(F.array(end, start)))
+    # From the top down, the last end seen is the lowest that reaches what a start needs.
+    downward = Window.partitionBy(*group).orderBy(F.desc("at"), F.desc("is_end"), F.desc("price"))
+    reached = F.last(F.when(F.col("is_end") == 1, F.struct("price", "upto")), ignorenulls=True)
+    ranges = marks.withColumn("high", reached.over(downward.rowsBetween(Window.unboundedPreceding, 0))).where("is_end = 0")
+    inside = F.col("high.upto") - F.col("upto") + F.col("qty")
+    best = F.min(F.struct((F.col("high.price") - F.col("price")).alias("width"), F.col("price").alias("low"), F.col("high.price").alias("high"), inside.alias("held")))
+    found = ranges.where("high IS NOT NULL").groupBy(*group, "total", "last_price").agg(best.alias("area"))
+    return found.select(
+        *group,
+        F.col("total").cast("double").alias("volume"),
+        F.col("area.low").alias("value_low"),
+        F.col("area.high").alias("value_high"),
+        F.col("area.held").cast("double").alias("value_volume"),
+        F.when(F.col("last_price") > F.col("area.high"), "above").when(F.col("last_price") < F.col("area.low"), "below").otherwise("inside").alias("day_end"),
+    )

@@ -65,6 +65,11 @@ def largest_trades_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.largest_trades(dedupe_trades(spark, data_dir), 10)
 
 
+def daily_value_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price range that held 70% of each pair's daily volume."""
+    return T.value_areas(dedupe_trades(spark, data_dir))
+
+
 def approx_trade_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of trade value per pair."""
     return T.approx_trade_size_quantiles(dedupe_trades(spark, data_dir))
@@ -239,3 +244,33 @@ SELECT V.symbol, V.open_time, V.close AS vendor_close, T.close AS trade_close,
        V.volume AS vendor_volume, T.volume AS trade_volume
 FROM V JOIN T ON V.symbol = T.symbol AND V.open_time = T.open_time
 """
+
+DAILY_VALUE_AREA_SQL = """
+WITH levels AS (
+    SELECT symbol, day, price, sum(qty) AS qty, max(last) AS last
+    FROM (
+        SELECT upper(any_value(symbol)) AS symbol, CAST(any_value(trade_time) AS DATE) AS day,
+               max(price) AS price, CAST(round(max(qty), 8) AS DECIMAL(24, 8)) AS qty, max(qty) AS raw_qty,
+               (any_value(trade_time), trade_id) AS last
+        FROM trades GROUP BY trade_id
+    )
+    WHERE price > 0 AND raw_qty > 0 AND NOT isnan(price)
+    GROUP BY symbol, day, price
+),
+running AS (
+    SELECT *, sum(qty) OVER (PARTITION BY symbol, day ORDER BY price) AS upto,
+           sum(qty) OVER (PARTITION BY symbol, day) AS total,
+           first_value(price) OVER (PARTITION BY symbol, day ORDER BY last DESC) AS last_price
+    FROM levels
+),
+ranges AS (
+    SELECT a.symbol, a.day, a.total, a.last_price, a.price AS low, b.price AS high, b.upto - a.upto + a.qty AS held
+    FROM running a JOIN running b ON a.symbol = b.symbol AND a.day = b.day AND b.price >= a.price
+    WHERE 10 * (b.upto - a.upto + a.qty) >= 7 * a.total
+    QUALIFY row_number() OVER (PARTITION BY a.symbol, a.day ORDER BY b.price - a.price, a.price) = 1
+)
+SELECT symbol, day, CAST(total AS DOUBLE) AS volume, low AS value_low, high AS value_high,
+       CAST(held AS DOUBLE) AS value_volume,
+       CASE WHEN last_price > high THEN 'above' WHEN last_price < low THEN 'below' ELSE 'inside' END AS day_end
+FROM ranges
+"""
