@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from wickline.operators import candles
 from wickline.plans import dashboard, series, trade_feed
+from wickline.sources.tables import ohlc_rows
 
 
 def _plan(df) -> str:
@@ -65,3 +67,12 @@ def test_trade_order_key_orders_like_time_then_id(spark):
     df = spark.createDataFrame(rows, "trade_time timestamp, trade_id long").withColumn("k", trade_order_key())
     got = [(r.trade_time, r.trade_id) for r in df.orderBy("k").collect()]
     assert got == sorted(rows)
+
+
+def test_one_pass_accepts_and_rejects_like_two(spark, odd_dir):
+    rows = ohlc_rows(spark, odd_dir)
+    one, two = candles.daily_range_latest(rows), candles.daily_range(candles.newest_snapshot(rows))
+    assert one[1].count() > 0
+    for a, b in zip(one, two):
+        assert a.columns == b.columns
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()

@@ -107,15 +107,31 @@ def declare_non_nullable(m: DataFrame) -> DataFrame:
     return enforce_not_null(m, METRICS_SCHEMA, "daily_range")
 
 
-def daily_range_latest(ohlc: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """daily_range over the newest snapshot of every (symbol, interval) series."""
+def daily_range_latest(ohlc: DataFrame, keys=SERIES_KEYS) -> tuple[DataFrame, DataFrame]:
+    """daily_range over the newest snapshot of every (symbol, interval) series.
+
+    One pass over the candles finds both the newest snapshot of each series and
+    the NULLs in its metrics; a second one reads the accepted rows.
+    """
     require_columns(ohlc, REQUIRED_TABLE_COLUMNS)
-    return daily_range(newest_snapshot(ohlc))
+    m = ohlc.select("snapshot_date", *keys, *M.metric_columns())
+    names = F.array(*[F.lit(c) for c in M.METRIC_COLUMNS])
+    snapshots = (
+        m.withColumn("_null", F.array_position(names, _first_null_column(m)))
+        .groupBy(*keys, "snapshot_date")
+        .agg(F.min("_null").alias("first_null"), F.count("_null").alias("null_rows"))
+        .groupBy(*keys)
+        .agg(F.max(F.struct("snapshot_date", "first_null", "null_rows")).alias("newest"))
+    )
+    newest = bounded(snapshots.select(*keys, "newest.*").dropna(subset=[*keys, "snapshot_date"]))
+    report = newest.where("null_rows > 0").select(*keys, names[F.col("first_null").cast("int") - 1].alias("null_column"), "null_rows")
+    latest = m.join(newest, [*keys, "snapshot_date"], "left_semi").drop("snapshot_date")
+    return latest.join(report.select(*keys), list(keys), "left_anti"), report
 
 
 def daily_metrics(ohlc: DataFrame) -> DataFrame:
     """The daily ('1d') rows of daily_range, the table the dashboard screens read."""
-    m, _ = daily_range(newest_snapshot(ohlc.where(F.col("interval") == "1d")))
+    m, _ = daily_range_latest(ohlc.where(F.col("interval") == "1d"))
     return m
 
 
