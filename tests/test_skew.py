@@ -6,10 +6,13 @@ pair, with redelivered copies, lower-case symbols, NULL prices and bad ticks.
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck
+from wickline.operators import trades
 from wickline.plans import trade_feed as T
 
 
@@ -73,3 +76,17 @@ def test_hot_pair_is_reduced_before_its_shuffle(spark, skewed_dir):
     assert "partial_max" in candles and "partial_sum" in candles
     ticks = T.bad_tick_detection(spark, skewed_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in ticks
+
+
+def test_value_area_of_a_busy_day_is_found_in_blocks(spark, skewed_dir, monkeypatch):
+    monkeypatch.setattr(trades, "BLOCK_PRICES", 50)
+    found = T.daily_value_area(spark, skewed_dir)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with large tables
+    try:
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    sorted_by = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)
+    assert any("block#" in keys for keys in sorted_by) and any("cell#" in keys for keys in sorted_by)
+    assert_same(found, duck(skewed_dir), T.DAILY_VALUE_AREA_SQL)

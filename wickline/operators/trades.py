@@ -54,6 +54,11 @@ ORDER_KEY_TYPE = "decimal(38,0)"
 _ID_SPAN = 10**20
 _ID_SHIFT = 2**63
 
+# Value areas: prices of one cell differ by a ten-thousandth at most, and a day's
+# quantity is cut into a block for each so many prices.
+PRICE_CELLS = 10_000
+BLOCK_PRICES = 10_000
+
 
 def trade_order_key(ts: str = "trade_time", trade_id: str = "trade_id") -> Column:
     """Decimal key ordering trades like (trade_time, trade_id) within one UTC day."""
@@ -371,38 +376,76 @@ def reconcile_with_vendor(vendor_daily: DataFrame, trade_candles: DataFrame) ->
 def value_areas(distinct: DataFrame, percent: int = 70) -> DataFrame:
     """The narrowest price range that holds ``percent`` of each pair's daily quantity, and where the day ended.
 
-    Trades are summed by price first, so a busy pair's day is as long as its
-    list of prices. Every price starts one range. Its end is the lowest price at
-    which the running quantity reaches the share, found by one sort of starts and
-    ends together. Quantities are decimals of 8 places, so sums don't depend on
-    the order of trades. Of equally narrow ranges the lowest counts. Trades with
-    no price or quantity above 0 are left out.
+    Trades are summed by price first. Every price starts one range. Its end is
+    the lowest price at which the running quantity reaches the share, found by a
+    sort of starts and ends together. A busy pair's day is never sorted whole:
+    running quantities are summed within cells of near prices and then over the
+    cells, and starts meet ends in blocks of the day's quantity. An end stands in
+    every block that it reaches over. Quantities are decimals of 8 places, so sums
+    don't depend on the order of trades. Of equally narrow ranges the lowest
+    counts. Trades with no price or quantity above 0 are left out.
     """
     group = ["symbol", "day"]
-    sound = distinct.where("price > 0 AND qty > 0 AND NOT isnan(price)")
-    levels = (
-        sound.groupBy("symbol", utc_day("trade_time").alias("day"), "price")
-        .agg(F.sum(F.round("qty", 8).cast("decimal(24,8)")).alias("qty"), F.max(trade_order_key()).alias("last_key"))
+    sound = distinct.where("price > 0 AND qty > 0 AND NOT isnan(price)").select(
+        "symbol",
+        utc_day("trade_time").alias("day"),
+        "price",
+        F.round("qty", 8).cast("decimal(24,8)").alias("qty"),
+        trade_order_key().alias("key"),
+    )
+    days = sound.groupBy(*group).agg(
+        F.sum("qty").cast("decimal(28,8)").alias("total"),
+        F.max_by("price", "key").alias("last_price"),
+    )
+    share = F.col("total") * F.lit(percent) / F.lit(100)
+
+    levels = sound.groupBy(*group, "price").agg(F.sum("qty").alias("qty"))
+    levels = levels.withColumn("cell", F.floor(F.ln("price") * F.lit(PRICE_CELLS)))
+    day = Window.partitionBy(*group)
+    lower = day.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = levels.groupBy(*group, "cell").agg(F.sum("qty").alias("held"), F.count("*").alias("prices")).select(
+        *group,
+        "cell",
+        F.coalesce(F.sum("held").over(lower), F.lit(0)).cast("decimal(28,8)").alias("below"),
+        F.sum("held").over(day).cast("decimal(28,8)").alias("total"),
+        F.ceil(F.sum("prices").over(day) / F.lit(BLOCK_PRICES)).alias("blocks"),
     )
-    days = levels.groupBy(*group).agg(F.sum("qty").cast("decimal(28,8)").alias("total"), F.max_by("price", "last_key").alias("last_price"))
-    upward = Window.partitionBy(*group).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    running = levels.withColumn("upto", F.sum("qty").over(upward).cast("decimal(28,8)")).join(days, group)
-    need = (F.col("upto") - F.col("qty") + F.col("total") * F.lit(percent) / F.lit(100)).cast("decimal(38,10)")
-    end = F.struct(F.col("upto").cast("decimal(38,10)").alias("at"), F.lit(1).alias("is_end"))
-    start = F.struct(need.alias("at"), F.lit(0).alias("is_end"))
-    marks = running.select(*group, "price", "qty", "upto", "total", "last_price", F.inline(F.array(end, start)))
+    upward = Window.partitionBy(*group, "cell").orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    upto = (F.col("below") + F.col("inner")).cast("decimal(28,8)")
+    running = (
+        levels.withColumn("inner", F.sum("qty").over(upward).cast("decimal(28,8)"))
+        .join(cells, [*group, "cell"])
+        .select(*group, "price", "total", "blocks", upto.alias("upto"), (upto - F.col("qty")).alias("before"))
+    )
+
+    def block(at: Column) -> Column:
+        part = F.try_divide(at.cast("double"), F.col("total").cast("double"))
+        return F.coalesce(F.floor(part * F.col("blocks")), F.lit(0).cast("long"))
+
+    def mark(place: Column, at: Column, is_end: int) -> Column:
+        return F.struct(place.alias("block"), at.cast("decimal(38,10)").alias("at"), F.lit(is_end).alias("is_end"))
+
+    need = (F.col("before") + share).cast("decimal(38,10)")
+    reach = F.sequence(block(F.col("before")), block(F.col("upto")))
+    ends = F.transform(reach, lambda place: mark(place, F.col("upto"), 1))
+    marks = running.select(*group, "price", "total", F.inline(F.concat(ends, F.array(mark(block(need), need, 0)))))
     # From the top down, the last end seen is the lowest that reaches what a start needs.
-    downward = Window.partitionBy(*group).orderBy(F.desc("at"), F.desc("is_end"), F.desc("price"))
-    reached = F.last(F.when(F.col("is_end") == 1, F.struct("price", "upto")), ignorenulls=True)
-    ranges = marks.withColumn("high", reached.over(downward.rowsBetween(Window.unboundedPreceding, 0))).where("is_end = 0")
-    inside = F.col("high.upto") - F.col("upto") + F.col("qty")
-    best = F.min(F.struct((F.col("high.price") - F.col("price")).alias("width"), F.col("price").alias("low"), F.col("high.price").alias("high"), inside.alias("held")))
-    found = ranges.where("high IS NOT NULL").groupBy(*group, "total", "last_price").agg(best.alias("area"))
+    downward = Window.partitionBy(*group, "block").orderBy(F.desc("at"), F.desc("is_end"), F.desc("price"))
+    reached = F.last(F.when(F.col("is_end") == 1, F.struct("price", "at")), ignorenulls=True)
+    ranges = (
+        marks.where("at <= total")
+        .drop("total")
+        .withColumn("high", reached.over(downward.rowsBetween(Window.unboundedPreceding, 0)))
+        .where("is_end = 0")
+    )
+    width, beyond = F.col("high.price") - F.col("price"), F.col("high.at") - F.col("at")
+    best = F.min(F.struct(width.alias("width"), F.col("price").alias("low"), F.col("high.price").alias("high"), beyond.alias("beyond")))
+    found = ranges.groupBy(*group).agg(best.alias("area")).join(days, group)
     return found.select(
         *group,
         F.col("total").cast("double").alias("volume"),
         F.col("area.low").alias("value_low"),
         F.col("area.high").alias("value_high"),
-        F.col("area.held").cast("double").alias("value_volume"),
+        (F.col("area.beyond") + share).cast("decimal(28,8)").cast("double").alias("value_volume"),
         F.when(F.col("last_price") > F.col("area.high"), "above").when(F.col("last_price") < F.col("area.low"), "below").otherwise("inside").alias("day_end"),
     )
