@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -28,3 +30,11 @@ def test_pipeline_of_no_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_no_step_holds_two_python_workers_in_a_task(spark, odd_docs, tmp_path):
+    benchmark = spark.createDataFrame([("b1", "words that no document has")], "item_id string, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        plan = stage(spark, odd_docs.drop("row"), str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert len(re.findall("MapInArrow|EvalPython", plan)) <= 1, name
