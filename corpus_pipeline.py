@@ -64,10 +64,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the documents; drop documents of which nothing is left."""
     found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    found = materialised(found, "found-passages")  # else search and cut hold a Python worker each, for every core
     hit = F.size("found.spans") > 0
-    cut_once = remove_spans.asNondeterministic()  # or the filter below would cut each text again
-    cut = cut_once(F.when(hit, F.col("text")), F.col("found.spans"))
+    cut = remove_spans(F.col("text"), F.col("found.spans"))
     changed = found.withColumn("text", F.when(hit, cut).otherwise(F.col("text")))
     changed = changed.withColumn("n_chars", F.when(hit, F.length("text").cast("long")).otherwise(F.col("n_chars")))
     return changed.where(~hit | F.col("text").rlike(r"[\p{L}\p{N}]")).select(*docs.columns)

@@ -7,12 +7,10 @@ merged into the spans of words to remove.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from wickline.llm.words import LOWER_ALNUM, slices, split_words, whole_runs
 #: Benchmark texts are searched in blocks of about this size, each sent to all tasks.
 BLOCK_BYTES = 32 << 20
 #: A word of the original text; case is ignored when words are compared.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 FOUND = T.StructType(
     [
@@ -86,15 +84,6 @@ def _occurrences(codes: np.ndarray, first: np.ndarray, phrases: Phrases) -> Iter
         yield item[phrase], at - places[run] + starts[run], np.full(len(at), windows.shape[1])
 
 
-def _without(text: str, spans: list[list[int]]) -> str:
-    """The text without its words in ``spans`` and what stands between them."""
-    places, kept, at = [m.span() for m in WORD.finditer(text)], [], 0
-    for a, b in spans:
-        kept.append(text[at : places[a][0]])
-        at = places[b - 1][1]
-    return "".join([*kept, text[at:]])
-
-
 def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases, keep_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         words = split_words(batch["text"], LOWER_ALNUM)
@@ -173,10 +162,25 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10, t
     return marked.select("row.*", found.alias("found"))
 
 
-@F.pandas_udf(T.StringType())
-def remove_spans(text: pd.Series, spans: pd.Series) -> pd.Series:
-    """Texts without the words in ``spans`` and what stands between them; NULL stays NULL."""
-    return pd.Series([None if t is None else _without(t, s) for t, s in zip(text, spans)], dtype=object)
+def remove_spans(text: Column, spans: Column) -> Column:
+    """The text without the words in ``spans`` and what stands between them; NULL stays NULL.
+
+    ``spans`` are in order and don't overlap, as ``find_contamination`` gives them.
+    """
+    gaps, words = F.split(text, WORD, -1), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    pieces = F.flatten(F.zip_with(gaps, words, lambda gap, word: F.array(gap, F.coalesce(word, F.lit("")))))
+    # Word k is piece 2k + 1, counted from 0. What is kept begins after a span's last word and ends before the next span.
+    begins = F.concat(F.array(F.lit(0)), F.transform(spans, lambda s: (2 * s[1]).cast("int")))
+    ends = F.transform(spans, lambda s: (2 * s[0] + 1).cast("int"))
+
+    def kept(own: Column) -> Column:
+        parts = F.zip_with(
+            begins, F.concat(ends, F.array(F.size(own))), lambda a, b: F.array_join(F.slice(own, a + 1, b - a), "")
+        )
+        return F.array_join(parts, "")
+
+    # As the only element of an array, the pieces are made once and not again for each span.
+    return F.when(text.isNotNull(), F.transform(F.array(pieces), kept)[0])
 
 
 def mark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
