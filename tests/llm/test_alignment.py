@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -68,6 +69,24 @@ def test_every_link_is_counted(spark, odd_rows, monkeypatch):
     assert alignment.align_documents(docs.limit(0), read_tokenizer("byte_bpe_50k.json"), model).count() == 0
 
 
+def test_words_are_encoded_in_lines():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        sides = alignment.ByteLevelTokens(read_tokenizer("byte_bpe_50k.json")), alignment.PieceTokens(file.read())
+    # Made-up words: thousands of plain ones, and some that end in odd characters or that no pieces give back.
+    texts = [" ".join(f"word{k}" for k in range(3000)), *ODD, None, "", "a▁b c", "the end ", "日本", "tab\t", " x"]
+    words = alignment.spaced_words(pa.array(texts))[0].dictionary_encode().dictionary
+    for side in sides:
+        calls, ids = [], side.ids
+        each = [ids([word])[0] for word in words.to_pylist()]
+        side.ids = lambda texts: calls.extend(texts) or ids(texts)
+        found, starts, sizes, same = side.encode(words)
+        assert [found[a : a + n].tolist() for a, n in zip(starts, sizes)] == each
+        back = [b"".join(side._pool[side._starts[i] : side._starts[i] + side.lengths[i]].tobytes() for i in e) for e in each]
+        assert same.tolist() == [b == w.encode() for b, w in zip(back, words.to_pylist())]
+        assert len(calls) < len(words) / 10
+        assert [len(x) for x in side.encode(words[:0])] == [0, 0, 0, 0]
+
+
 def test_merged_runs_add_up():
     runs = [(np.array([1, 4, 9]), np.array([2, 1, 5])), (np.array([4, 9]), np.array([7, 1])), (np.array([0]), np.array([3]))]
     pairs, sums = alignment.merge_runs(runs)

Token alignment: encode words in lines, not one by one

Symptom: token_alignment spent nearly all of its time in Python, 1,505 CPU seconds a GB of documents.
Evidence: in a profile of one worker, three quarters of the time went into encoding words: a tokenizer call result for each word, then a Python loop that compared each word's bytes.
Fix: words are encoded in lines of about 1 KB and cut apart again by the lengths of their tokens; bytes are compared by Arrow. Lines that tokens don't give back are encoded word by word as before. Word starts are found with a mask in place of a sorted union.
Effect: at 0.6 GB of input CPU 1393 -> 863 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 104 -> 61 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 11529 -> 6693 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 7.16 GB, longest task 276 -> 143 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 516 -> 339 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ from wickline.llm.encoding import read_tokenizer
 from wickline.llm.tables import kept_in_stage, map_texts, materialised
 from wickline.llm.words import slices
 
+#: Words are encoded in lines of about this many bytes.
+LINE_BYTES = 1024
 #: Partitions that pairs are dealt into by the second tokenizer's id.
 RADIX = 16
 #: Links that a task gathers before it spills them.
@@ -65,6 +68,12 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def places_and_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text starts, with the end of the last, and the bytes up to there."""
+    places = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return places, np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: places[-1]]
+
+
 class ByteTokens:
     """Token ids of words, and the bytes that each id stands for."""
 
@@ -78,15 +87,41 @@ class ByteTokens:
     def ids(self, words: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all words end to end, how many each has, and whether their bytes are the word's."""
-        found = self.ids(words.to_pylist())
+    def _encode_each(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, how many each has, and whether their bytes are the text's."""
+        found = self.ids(texts.to_pylist())
         sizes = np.array([len(f) for f in found], np.int64)
-        ids = np.fromiter((i for f in found for i in f), np.int64, sizes.sum())
-        ends = np.concatenate([[0], np.cumsum(self.lengths[ids])])[np.concatenate([[0], np.cumsum(sizes)])]
-        data = self._pool[spread(self._starts[ids], self.lengths[ids])].tobytes()
-        same = [data[a:b] == word.as_buffer().to_pybytes() for a, b, word in zip(ends[:-1].tolist(), ends[1:].tolist(), words)]
-        return ids, sizes, np.array(same, bool)
+        ids = np.fromiter(chain.from_iterable(found), np.int64, sizes.sum())
+        ends = np.append(0, np.cumsum(self.lengths[ids]))[np.append(0, np.cumsum(sizes))]
+        data = self._pool[spread(self._starts[ids], self.lengths[ids])]
+        back = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+        return ids, sizes, pc.equal(back, texts.cast(pa.large_binary())).to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, where those of each start, how many it has, and whether their bytes are the word's.
+
+        A call for each word costs more than finding its tokens, so words are
+        encoded in lines. No token reaches from a visible character into the space
+        before the next word; after any other character a new line begins. Where
+        the tokens don't give back a line, its words are encoded one by one.
+        """
+        places, data = places_and_bytes(words)
+        last = data[places[1:-1] - 1]
+        full = np.diff(places[:-1] // LINE_BYTES) > 0
+        first = np.append(0, np.flatnonzero(full | (last <= 32) | (last >= 127)) + 1)
+        line_places = places[np.append(first, len(words))]
+        lines = pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(line_places), words.buffers()[2])
+        ids, line_sizes, same = self._encode_each(lines)
+        whole = np.repeat(same, np.diff(first, append=len(words)))
+        ids = ids[np.repeat(same, line_sizes)]
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum(np.diff(places)[whole]), "right")
+        more, more_sizes, more_same = self._encode_each(words.filter(pa.array(~whole)))
+        order = np.concatenate([np.flatnonzero(whole), np.flatnonzero(~whole)])
+        starts, sizes, same = np.empty(len(words), np.int64), np.empty(len(words), np.int64), whole.copy()
+        sizes[order] = np.append(np.diff(ends, prepend=0), more_sizes)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+        same[~whole] = more_same
+        return np.append(ids, more), starts, sizes, same
 
 
 class ByteLevelTokens(ByteTokens):
@@ -140,11 +175,12 @@ def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(pa.scalar(" ", pa.large_string()), texts, pa.scalar("", pa.large_string())))
-    places = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[: places[-1]]
+    places, data = places_and_bytes(texts)
     # White space beyond ASCII ends in a byte from 128 on, so a word is cut only after an ASCII character.
-    cut = np.flatnonzero((data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)) + 1
-    cut = np.union1d(cut[cut > places[0]], places).astype(np.int64)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = (data[1:] == 32) & (data[:-1] > 32) & (data[:-1] < 127)
+    starts[places] = True
+    cut = np.flatnonzero(starts[places[0] :]) + places[0]
     words = pa.LargeStringArray.from_buffers(len(cut) - 1, pa.py_buffer(cut), texts.buffers()[2])
     return words, np.searchsorted(places, cut[:-1], "right") - 1
 
@@ -184,9 +220,9 @@ def _both_schema() -> pa.Schema:
     return pa.schema([(c.split()[0], types[c.split()[1]]) for c in f"{DOCUMENT}, {RUN}".split(", ")])
 
 
-def _gather(ids: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a sequence of known words, and how many each word has."""
-    return ids[spread((np.cumsum(sizes) - sizes)[words], sizes[words])], sizes[words]
+    return ids[spread(starts[words], sizes[words])], sizes[words]
 
 
 def _align(batches: Iterator[pa.RecordBatch], a: str, b: bytes) -> Iterator[pa.RecordBatch]:
@@ -199,11 +235,12 @@ def _align(batches: Iterator[pa.RecordBatch], a: str, b: bytes) -> Iterator[pa.R
         words, doc = spaced_words(batch["text"])
         coded = words.dictionary_encode()
         word = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        (ids_a, sizes_a, same_a), (ids_b, sizes_b, same_b) = side_a.encode(coded.dictionary), side_b.encode(coded.dictionary)
+        *tokens_a, same_a = side_a.encode(coded.dictionary)
+        *tokens_b, same_b = side_b.encode(coded.dictionary)
         lost = np.bincount(doc, ~(same_a & same_b)[word], batch.num_rows) > 0
         word, doc = word[~lost[doc]], doc[~lost[doc]]
-        ids_a, per_word_a = _gather(ids_a, sizes_a, word)
-        ids_b, per_word_b = _gather(ids_b, sizes_b, word)
+        ids_a, per_word_a = _gather(*tokens_a, word)
+        ids_b, per_word_b = _gather(*tokens_b, word)
         doc_a, doc_b = np.repeat(doc, per_word_a), np.repeat(doc, per_word_b)
         ends_a, ends_b = np.cumsum(side_a.lengths[ids_a]), np.cumsum(side_b.lengths[ids_b])
         last_a, last_b = (np.flatnonzero(np.isin(x, y, assume_unique=True)) for x, y in ((ends_a, ends_b), (ends_b, ends_a)))
