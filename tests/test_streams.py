@@ -7,6 +7,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tests.compare import assert_same, duck
 from wickline.plans import streams as S
@@ -116,3 +117,16 @@ def test_continuous_trigger_picks_up_new_files(spark, sf001, tmp_path):
     con, tables = duck(sf001), TS.TradeTables(spark, f"{work}/tables")
     assert_same(tables.trades(), con, T.DEDUPE_TRADES_SQL)
     assert_same(tables.candles(), con, HOURLY_SQL)
+
+
+def test_last_attempts_are_found_without_reading_rows(spark, tmp_path, monkeypatch):
+    table = TS.StreamTable(spark, str(tmp_path / "table"), StructType([StructField("n", LongType())]))
+    table.write(spark.range(0).toDF("n"), 0)
+    assert table.read().count() == 0
+    for batch, start in ((1, 10), (2, 20), (1, 30)):
+        table.write(spark.range(start, start + 3).toDF("n"), batch)
+        time.sleep(1.1)  # attempts are told apart by the second
+    lookups = []
+    monkeypatch.setattr(TS, "bounded", lambda last: lookups.append(last) or last)
+    assert sorted(map(tuple, table.read().collect())) == [(1, 30), (1, 31), (1, 32), (2, 20), (2, 21), (2, 22)]
+    assert "Format: Parquet" not in lookups[0]._jdf.queryExecution().executedPlan().toString()

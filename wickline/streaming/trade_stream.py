@@ -78,7 +78,10 @@ class StreamTable:
     def read(self) -> DataFrame:
         """All rows with their ``batch``."""
         rows = self.spark.read.schema(self.schema).parquet(self.path)
-        last = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        # A row for each file, which is not opened: its folders name the batch and the attempt.
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        batch, attempt = (F.regexp_extract("path", "/batch=([^/]+)/attempt=([^/]+)/[^/]+$", k) for k in (1, 2))
+        last = files.groupBy(batch.cast("long").alias("batch")).agg(F.max(attempt).alias("attempt"))
         return rows.join(bounded(last), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
